@@ -88,7 +88,12 @@ def reads_with_users_and_articles(
 
 def versions(spark: SparkSession, data_dir: str, name: str, key_as: str, names: Sequence[str]) -> DataFrame:
     """Every record of a JSON log as a table version: live unless a tombstone or undecodable."""
-    log = logs(spark, data_dir, name).filter(F.col("record_key").isNotNull())
+    return versions_of(logs(spark, data_dir, name), key_as, names)
+
+
+def versions_of(log: DataFrame, key_as: str, names: Sequence[str]) -> DataFrame:
+    """Table versions of a JSON log (batch or stream) with the named field texts."""
+    log = log.filter(F.col("record_key").isNotNull())
     doc = decode(F.col("record_value"))
     return log.select(
         F.col("record_key").alias(key_as),

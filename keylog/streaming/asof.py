@@ -1,0 +1,119 @@
+"""Streaming as-of enrichment: a record stream joined to a changing table.
+
+The table's records and the stream's records arrive in one stream, grouped by
+key. A stateful processor keeps, per key, the table version current so far
+(RocksDB-backed state). Within a micro-batch it orders the key's rows by
+``(record_ts, table before stream, topic_partition, log_offset)``, so each
+stream record sees the version current at its time; the last version carries
+over to the next batch and across restarts.
+
+All of one key's rows for a micro-batch are held together, so bound the batch
+size (``maxFilesPerTrigger``) when a key can be very hot.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+ORDER = ["record_ts", "asof_side", "topic_partition", "log_offset"]
+
+
+def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schema: StructType):
+    """Build the processor class in a closure, so executors need not import this package."""
+    from pyspark.sql.streaming import StatefulProcessor
+
+    version_cols = list(version_cols)
+    row_cols = list(row_cols)
+
+    class AsOfProcessor(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.current = handle.getValueState("current", state_schema)
+
+        def handleInputRows(self, key, rows, timerValues):
+            pdf = pd.concat(list(rows), ignore_index=True)
+            pdf = pdf.sort_values(ORDER, kind="stable").reset_index(drop=True)
+            is_version = (pdf["asof_side"] == 0).to_numpy()
+            # Version table: slot 0 is the state carried in, then each version row in order.
+            seed = self.current.get() if self.current.exists() else None
+            live = np.concatenate([[bool(seed[0]) if seed else False], pdf.loc[is_version, "asof_live"].to_numpy(dtype=bool)])
+            fields = {
+                c: np.concatenate(
+                    [[seed[i + 1] if seed else None], pdf.loc[is_version, c].to_numpy(dtype=object)]
+                )
+                for i, c in enumerate(version_cols)
+            }
+            slot = np.cumsum(is_version)
+            reads = ~is_version
+            chosen = slot[reads]
+            keep = live[chosen]
+            out = pdf.loc[reads, row_cols].reset_index(drop=True)[keep]
+            for c in version_cols:
+                out[c] = fields[c][chosen][keep]
+            if is_version.any():
+                last = len(live) - 1
+                self.current.update(tuple([bool(live[last])] + [fields[c][last] for c in version_cols]))
+            yield out.reset_index(drop=True)
+
+        def close(self) -> None:
+            pass
+
+    return AsOfProcessor()
+
+
+def stream_as_of_join(
+    stream: DataFrame,
+    versions: DataFrame,
+    stream_key: str,
+    version_key: str,
+    version_cols: Sequence[str],
+    live: str = "_live",
+) -> DataFrame:
+    """Inner as-of join of two streaming DataFrames (see module docstring).
+
+    ``versions`` carries ``version_key``, ``record_ts``, ``topic_partition``,
+    ``log_offset``, ``live`` and ``version_cols`` (strings); ``stream`` carries
+    ``stream_key``, ``record_ts``, ``topic_partition``, ``log_offset`` and its
+    own columns, which are all returned with ``version_cols`` added.
+    """
+    row_cols = stream.columns
+    v_schema = versions.select(*version_cols).schema
+    s_schema = stream.schema
+    union = versions.select(
+        F.col(version_key).alias("asof_key"),
+        F.lit(0).alias("asof_side"),
+        "record_ts",
+        "topic_partition",
+        "log_offset",
+        F.col(live).alias("asof_live"),
+        *version_cols,
+        *[F.lit(None).cast(s_schema[c].dataType).alias(f"row_{c}") for c in row_cols],
+    ).unionByName(
+        stream.select(
+            F.col(stream_key).alias("asof_key"),
+            F.lit(1).alias("asof_side"),
+            "record_ts",
+            "topic_partition",
+            "log_offset",
+            F.lit(False).alias("asof_live"),
+            *[F.lit(None).cast(v_schema[c].dataType).alias(c) for c in version_cols],
+            *[F.col(c).alias(f"row_{c}") for c in row_cols],
+        )
+    ).filter(F.col("asof_key").isNotNull())
+    state_schema = StructType([StructField("live", BooleanType())] + list(v_schema.fields))
+    out_schema = StructType(
+        [StructField(f"row_{c}", s_schema[c].dataType) for c in row_cols] + list(v_schema.fields)
+    )
+    processor = _processor(version_cols, [f"row_{c}" for c in row_cols], state_schema)
+    joined = union.groupBy("asof_key").transformWithStateInPandas(
+        statefulProcessor=processor,
+        outputStructType=out_schema,
+        outputMode="Append",
+        timeMode="None",
+    )
+    return joined.select(*[F.col(f"row_{c}").alias(c) for c in row_cols], *version_cols)
