@@ -1,9 +1,11 @@
 """Jobs run as Structured Streaming queries over the logs read as streams.
 
-Each job reads its logs from the earliest record, runs until everything
-available is processed, and returns what it wrote, read back. A call uses a
-fresh checkpoint and output folder under ``spark.checkpoint.dir``; the
-``keylog.streaming`` functions take stable ones for jobs that stop and resume.
+Each job reads its logs from the earliest record and runs until everything
+available is processed. The ``*_run`` functions take a run folder holding the
+job's checkpoint and outputs: calling one again with the same folder resumes
+from the saved position and state and processes only new records; a new folder
+replays from the start. The ``(spark, data_dir)`` functions use a fresh run
+folder under ``spark.checkpoint.dir`` and return the outputs read back.
 """
 
 from __future__ import annotations
@@ -22,6 +24,12 @@ from keylog.streaming.jobs import append_to_files, count_updates, fan_out, lates
 from keylog.streaming.runner import ensure_streaming_settings
 from keylog.streaming.sinks import last_per_key, read_batches
 
+LATEST_SCHEMA = "record_key STRING, record_value STRING, topic_partition INT, log_offset BIGINT, op STRING"
+ENRICHED_SCHEMA = (
+    "topic_partition INT, log_offset BIGINT, user_id STRING, article_id STRING, "
+    "country STRING, site STRING, title STRING"
+)
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_settings(spark)
@@ -29,8 +37,15 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, data_dir, name)
 
 
-def _copy(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    run = fresh_dir(spark, f"{name}-copy")
+def final_counts(spark: SparkSession, run: str, key: str, count_name: str) -> DataFrame:
+    """The last total per key written by a count job's update batches."""
+    return last_per_key(read_batches(spark, f"{run}/updates", f"{key} STRING, {count_name} BIGINT"), key)
+
+
+# --- copies -----------------------------------------------------------------
+
+
+def copy_log_run(spark: SparkSession, data_dir: str, name: str, run: str) -> DataFrame:
     append_to_files(_stream(spark, data_dir, name), f"{run}/out", f"{run}/checkpoint")
     back = read_output(spark, f"{run}/out", LOG_SCHEMA)
     return back.select("record_key", "record_value", "topic_partition", "log_offset", "record_ts")
@@ -38,55 +53,66 @@ def _copy(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan_articles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles log read as a stream from its earliest record, every record kept as stored."""
-    return _copy(spark, data_dir, ARTICLES)
+    return copy_log_run(spark, data_dir, ARTICLES, fresh_dir(spark, "articles-copy"))
 
 
 def scan_reads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads log read as a stream of plain string records from its earliest record."""
-    return _copy(spark, data_dir, READS)
+    return copy_log_run(spark, data_dir, READS, fresh_dir(spark, "reads-copy"))
 
 
-def _final_counts(spark: SparkSession, output: str, key: str, count_name: str) -> DataFrame:
-    updates = read_batches(spark, output, f"{key} STRING, {count_name} BIGINT")
-    return last_per_key(updates, key)
+# --- counts -----------------------------------------------------------------
 
 
-def reads_per_reader_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads per reader as an incremental count; returns the last total per reader."""
-    run = fresh_dir(spark, "reads-per-reader")
+def reads_per_reader_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     reads = _stream(spark, data_dir, READS)
     counted = reads.filter(F.col("record_value").isNotNull()).select(F.col("record_key").alias("user_id"))
     count_updates(counted, "user_id", "reads", f"{run}/updates", f"{run}/checkpoint")
-    return _final_counts(spark, f"{run}/updates", "user_id", "reads")
+    return final_counts(spark, run, "user_id", "reads")
 
 
-def articles_by_site_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article records per site, counted continuously; returns the last total per site."""
-    run = fresh_dir(spark, "articles-by-site")
+def reads_per_reader_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads per reader as an incremental count; returns the last total per reader."""
+    return reads_per_reader_run(spark, data_dir, fresh_dir(spark, "reads-per-reader"))
+
+
+def articles_by_site_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     sites = counted_sites(_stream(spark, data_dir, ARTICLES)).select("site")
     count_updates(sites, "site", "articles", f"{run}/updates", f"{run}/checkpoint")
-    return _final_counts(spark, f"{run}/updates", "site", "articles")
+    return final_counts(spark, run, "site", "articles")
 
 
-def site_titles_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """bbc titles written incrementally, each exactly once; returns the written rows."""
-    run = fresh_dir(spark, "BBC-Titles")
+def articles_by_site_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article records per site, counted continuously; returns the last total per site."""
+    return articles_by_site_run(spark, data_dir, fresh_dir(spark, "articles-by-site"))
+
+
+# --- titles, routes, fan-out ------------------------------------------------
+
+
+def site_titles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     append_to_files(bbc_titles(_stream(spark, data_dir, ARTICLES)), f"{run}/out", f"{run}/checkpoint")
     return read_output(spark, f"{run}/out", TITLES_SCHEMA)
 
 
-def route_articles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article records routed continuously to the four site outputs; returns them read back."""
-    run = fresh_dir(spark, "article-routes")
+def site_titles_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """bbc titles written incrementally, each exactly once; returns the written rows."""
+    return site_titles_run(spark, data_dir, fresh_dir(spark, "BBC-Titles"))
+
+
+def route_articles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     routed = routed_articles(_stream(spark, data_dir, ARTICLES))
     append_to_files(routed, f"{run}/out", f"{run}/checkpoint", partition_by=["route"])
     back = read_output(spark, f"{run}/out", ROUTED_SCHEMA)
     return back.select("route", *RECORD_ID, "record_key", "record_value")
 
 
-def fan_out_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """bbc titles delivered to a text output and the console; one row per sink and record."""
-    run = fresh_dir(spark, "bbc-titles-fan-out")
+def route_articles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article records routed continuously to the four site outputs; returns them read back."""
+    return route_articles_run(spark, data_dir, fresh_dir(spark, "article-routes"))
+
+
+def fan_out_titles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     titles = bbc_titles(_stream(spark, data_dir, ARTICLES))
     fan_out(titles, f"{run}/text", f"{run}/console", f"{run}/checkpoint", "bbc-titles", "article_id", "title")
     text = read_batches(spark, f"{run}/text", TITLES_SCHEMA).withColumn("sink", F.lit("text"))
@@ -97,17 +123,29 @@ def fan_out_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.select(*cols).unionByName(console.select(*cols))
 
 
-def table_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest article per id, maintained from the stream; returns the final table."""
-    run = fresh_dir(spark, "articles-latest")
+def fan_out_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """bbc titles delivered to a text output and the console; one row per sink and record."""
+    return fan_out_titles_run(spark, data_dir, fresh_dir(spark, "bbc-titles-fan-out"))
+
+
+# --- latest-value table ------------------------------------------------------
+
+
+def table_latest_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     latest_updates(_stream(spark, data_dir, ARTICLES), f"{run}/updates", f"{run}/checkpoint")
-    updates = read_batches(
-        spark, f"{run}/updates", "record_key STRING, record_value STRING, topic_partition INT, log_offset BIGINT, op STRING"
-    )
+    updates = read_batches(spark, f"{run}/updates", LATEST_SCHEMA)
     final = last_per_key(updates, "record_key").filter(F.col("op") == "upsert")
     return final.select("record_key", "record_value", *RECORD_ID)
 
 
+def table_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest article per id, maintained from the stream; returns the final table."""
+    return table_latest_run(spark, data_dir, fresh_dir(spark, "articles-latest"))
+
+
+# --- enrichment against changing tables -------------------------------------
+
+
 def _reads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = _stream(spark, data_dir, READS)
     return reads.filter(F.col("record_key").isNotNull() & F.col("record_value").isNotNull()).select(
@@ -115,42 +153,47 @@ def _reads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _enriched_stream(spark: SparkSession, data_dir: str, article_names: list[str]) -> DataFrame:
+def _with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     users = versions_of(_stream(spark, data_dir, USERS), "_user_key", ["country"])
-    with_users = stream_as_of_join(_reads_stream(spark, data_dir), users, "user_id", "_user_key", ["country"])
+    return stream_as_of_join(_reads_stream(spark, data_dir), users, "user_id", "_user_key", ["country"])
+
+
+def _enriched_stream(spark: SparkSession, data_dir: str, article_names: list[str]) -> DataFrame:
     articles = versions_of(_stream(spark, data_dir, ARTICLES), "_article_key", article_names)
-    return stream_as_of_join(with_users, articles, "article_id", "_article_key", article_names)
+    return stream_as_of_join(_with_users(spark, data_dir), articles, "article_id", "_article_key", article_names)
+
+
+def reads_by_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    joined = _with_users(spark, data_dir)
+    count_updates(joined.select("country"), "country", "reads", f"{run}/updates", f"{run}/checkpoint")
+    return final_counts(spark, run, "country", "reads")
 
 
 def reads_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads per country of the user current when each read is processed, counted continuously."""
-    run = fresh_dir(spark, "reads-by-country")
-    users = versions_of(_stream(spark, data_dir, USERS), "_user_key", ["country"])
-    joined = stream_as_of_join(_reads_stream(spark, data_dir), users, "user_id", "_user_key", ["country"])
-    count_updates(joined.select("country"), "country", "reads", f"{run}/updates", f"{run}/checkpoint")
-    return _final_counts(spark, f"{run}/updates", "country", "reads")
+    return reads_by_country_run(spark, data_dir, fresh_dir(spark, "reads-by-country"))
 
 
-def reads_by_site_and_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship count over the three logs as streams; returns the last total per key."""
-    run = fresh_dir(spark, "reads-by-site-and-country")
+def reads_by_site_and_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     joined = _enriched_stream(spark, data_dir, ["site"])
     keyed = joined.select(composite_key(F.col("site"), F.col("country")).alias("site_country"))
     count_updates(keyed, "site_country", "reads", f"{run}/updates", f"{run}/checkpoint")
-    return _final_counts(spark, f"{run}/updates", "site_country", "reads")
+    return final_counts(spark, run, "site_country", "reads")
 
 
-ENRICHED_SCHEMA = (
-    "topic_partition INT, log_offset BIGINT, user_id STRING, article_id STRING, "
-    "country STRING, site STRING, title STRING"
-)
+def reads_by_site_and_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship count over the three logs as streams; returns the last total per key."""
+    return reads_by_site_and_country_run(spark, data_dir, fresh_dir(spark, "reads-by-site-and-country"))
 
 
-def reads_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each read enriched with the country, site and title current when it arrives, appended to files."""
-    run = fresh_dir(spark, "reads-enriched")
+def reads_enriched_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     joined = _enriched_stream(spark, data_dir, ["site", "title"]).select(
         *RECORD_ID, "user_id", "article_id", "country", "site", "title"
     )
     append_to_files(joined, f"{run}/out", f"{run}/checkpoint")
     return read_output(spark, f"{run}/out", ENRICHED_SCHEMA)
+
+
+def reads_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each read enriched with the country, site and title current when it arrives, appended to files."""
+    return reads_enriched_run(spark, data_dir, fresh_dir(spark, "reads-enriched"))

@@ -1,14 +1,17 @@
 """Streaming as-of enrichment: a record stream joined to a changing table.
 
-The table's records and the stream's records arrive in one stream, grouped by
-key. A stateful processor keeps, per key, the table version current so far
-(RocksDB-backed state). Within a micro-batch it orders the key's rows by
-``(record_ts, table before stream, topic_partition, log_offset)``, so each
-stream record sees the version current at its time; the last version carries
-over to the next batch and across restarts.
-
-All of one key's rows for a micro-batch are held together, so bound the batch
-size (``maxFilesPerTrigger``) when a key can be very hot.
+The table's records and the stream's records arrive in one stream. Rows are
+grouped by a fixed hash bucket of their key, and a stateful processor keeps,
+per key, the table version current so far in RocksDB-backed map state. For each
+bucket and micro-batch it orders the rows by key and
+``(record_ts, table before stream, topic_partition, log_offset)``, so every
+stream record sees the version current at its time; the last version of each
+key carries over to the next batch and across restarts.
+
+One Python call serves a whole bucket, so the per-key cost is a state lookup,
+not a call. The bucket count is part of the state layout: keep it fixed for a
+checkpoint. All rows of one bucket for a micro-batch are held together, so
+bound the batch size (``maxFilesPerTrigger``) when a key can be very hot.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-ORDER = ["record_ts", "asof_side", "topic_partition", "log_offset"]
+SORT = ["asof_key", "record_ts", "asof_side", "topic_partition", "log_offset"]
+DEFAULT_BUCKETS = 1024
 
 
 def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schema: StructType):
@@ -30,35 +34,54 @@ def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schem
 
     version_cols = list(version_cols)
     row_cols = list(row_cols)
+    key_schema = StructType([StructField("key", StringType())])
 
     class AsOfProcessor(StatefulProcessor):
         def init(self, handle) -> None:
-            self.current = handle.getValueState("current", state_schema)
+            self.current = handle.getMapState("current", key_schema, state_schema)
 
         def handleInputRows(self, key, rows, timerValues):
             pdf = pd.concat(list(rows), ignore_index=True)
-            pdf = pdf.sort_values(ORDER, kind="stable").reset_index(drop=True)
+            pdf = pdf.sort_values(SORT, kind="stable").reset_index(drop=True)
+            keys = pdf["asof_key"].to_numpy(dtype=object)
             is_version = (pdf["asof_side"] == 0).to_numpy()
-            # Version table: slot 0 is the state carried in, then each version row in order.
-            seed = self.current.get() if self.current.exists() else None
-            live = np.concatenate([[bool(seed[0]) if seed else False], pdf.loc[is_version, "asof_live"].to_numpy(dtype=bool)])
-            fields = {
-                c: np.concatenate(
-                    [[seed[i + 1] if seed else None], pdf.loc[is_version, c].to_numpy(dtype=object)]
-                )
-                for i, c in enumerate(version_cols)
-            }
-            slot = np.cumsum(is_version)
+            position = np.where(is_version, np.arange(len(pdf), dtype=float), np.nan)
+            # Per row, the last version row of the same key at or before it in this batch.
+            last_version = pd.Series(position).groupby(keys).ffill().to_numpy()
             reads = ~is_version
-            chosen = slot[reads]
-            keep = live[chosen]
-            out = pdf.loc[reads, row_cols].reset_index(drop=True)[keep]
+            in_batch = reads & ~np.isnan(last_version)
+            from_state = reads & np.isnan(last_version)
+
+            n_reads = int(reads.sum())
+            live = np.zeros(len(pdf), dtype=bool)
+            values = {c: np.full(len(pdf), None, dtype=object) for c in version_cols}
+            idx = last_version[in_batch].astype(int)
+            live[in_batch] = pdf["asof_live"].to_numpy(dtype=bool)[idx]
             for c in version_cols:
-                out[c] = fields[c][chosen][keep]
+                values[c][in_batch] = pdf[c].to_numpy(dtype=object)[idx]
+            if from_state.any():
+                seeds = {}
+                for k in pd.unique(keys[from_state]):
+                    seeds[k] = self.current.getValue((k,))
+                rows_from_state = np.flatnonzero(from_state)
+                for i in rows_from_state:
+                    seed = seeds[keys[i]]
+                    if seed is not None:
+                        live[i] = bool(seed[0])
+                        for j, c in enumerate(version_cols):
+                            values[c][i] = seed[j + 1]
+
             if is_version.any():
-                last = len(live) - 1
-                self.current.update(tuple([bool(live[last])] + [fields[c][last] for c in version_cols]))
-            yield out.reset_index(drop=True)
+                versions = pdf.loc[is_version, ["asof_key", "asof_live", *version_cols]]
+                for row in versions.groupby("asof_key", sort=False).tail(1).itertuples(index=False):
+                    self.current.updateValue((row[0],), (bool(row[1]), *row[2:]))
+
+            keep = reads & live
+            out = pdf.loc[keep, row_cols].reset_index(drop=True)
+            for c in version_cols:
+                out[c] = values[c][keep]
+            if n_reads:
+                yield out
 
         def close(self) -> None:
             pass
@@ -73,6 +96,7 @@ def stream_as_of_join(
     version_key: str,
     version_cols: Sequence[str],
     live: str = "_live",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Inner as-of join of two streaming DataFrames (see module docstring).
 
@@ -105,12 +129,13 @@ def stream_as_of_join(
             *[F.col(c).alias(f"row_{c}") for c in row_cols],
         )
     ).filter(F.col("asof_key").isNotNull())
+    union = union.withColumn("asof_bucket", F.pmod(F.xxhash64("asof_key"), F.lit(buckets)))
     state_schema = StructType([StructField("live", BooleanType())] + list(v_schema.fields))
     out_schema = StructType(
         [StructField(f"row_{c}", s_schema[c].dataType) for c in row_cols] + list(v_schema.fields)
     )
     processor = _processor(version_cols, [f"row_{c}" for c in row_cols], state_schema)
-    joined = union.groupBy("asof_key").transformWithStateInPandas(
+    joined = union.groupBy("asof_bucket").transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=out_schema,
         outputMode="Append",
