@@ -110,16 +110,19 @@ def reads_as_of_users(
     """Each read joined to the user record current at the read's time."""
     reads = counted_reads(spark, data_dir, ts=True) if reads is None else reads
     users = versions(spark, data_dir, USERS, "_user_key", names)
-    return as_of_join(reads, users, "user_id", "_user_key", names, how=how)
+    return as_of_join(reads, users, "user_id", "_user_key", names, how=how, hot=hot_keys(reads, "user_id"))
 
 
 def reads_as_of_users_and_articles(
     spark: SparkSession, data_dir: str, user_names: Sequence[str], article_names: Sequence[str]
 ) -> DataFrame:
     """Each read joined to the user and the article records current at the read's time."""
-    with_users = reads_as_of_users(spark, data_dir, user_names)
+    reads = counted_reads(spark, data_dir, ts=True)
+    with_users = reads_as_of_users(spark, data_dir, user_names, reads=reads)
     articles = versions(spark, data_dir, ARTICLES, "_article_key", article_names)
-    return as_of_join(with_users, articles, "article_id", "_article_key", article_names)
+    return as_of_join(
+        with_users, articles, "article_id", "_article_key", article_names, hot=hot_keys(reads, "article_id")
+    )
 
 
 def site_country(df: DataFrame) -> DataFrame:

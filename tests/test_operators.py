@@ -60,12 +60,15 @@ def test_as_of_join_matches_brute_force(spark, reads, changes):
     vdf = spark.createDataFrame(
         versions, "vkey STRING, record_ts TIMESTAMP, topic_partition INT, log_offset BIGINT, _live BOOLEAN, val STRING"
     )
-    # Five-second buckets, so most keys cross buckets and the carried version is exercised.
-    joined = as_of_join(sdf, vdf, "skey", "vkey", ["val"], how="left", bucket_seconds=5)
-    got = {r["sid"]: r["val"] for r in joined.collect()}
-    assert got == _brute_as_of(stream, versions)
-    inner = {r["sid"] for r in as_of_join(sdf, vdf, "skey", "vkey", ["val"], bucket_seconds=5).collect()}
-    assert inner == {k for k, v in got.items() if v is not None}
+    expected = _brute_as_of(stream, versions)
+    # Every key hot with five-second buckets (carried versions exercised), then no key hot.
+    none_hot = spark.createDataFrame([], "_jk STRING, _splits INT")
+    for hot in (None, none_hot):
+        joined = as_of_join(sdf, vdf, "skey", "vkey", ["val"], how="left", bucket_seconds=5, hot=hot)
+        got = {r["sid"]: r["val"] for r in joined.collect()}
+        assert got == expected
+        inner = {r["sid"] for r in as_of_join(sdf, vdf, "skey", "vkey", ["val"], bucket_seconds=5, hot=hot).collect()}
+        assert inner == {k for k, v in got.items() if v is not None}
 
 
 def test_as_of_join_deletes_and_misses(spark):
