@@ -1,11 +1,34 @@
-"""Stream-to-table enrichment joins against a latest-value snapshot."""
+"""Stream-to-table enrichment joins against a latest-value snapshot.
+
+A latest-value table is never larger than the log it is reduced from, so the
+log's file size is a proven bound on it. When that bound is small the table is
+broadcast and the stream is not shuffled at all, which also makes hot stream
+keys harmless. Otherwise both sides are shuffled on the key, with hot stream
+keys salted (see ``keylog.operators.skew``).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keylog.operators.skew import salted_join
 
+# Largest source size, in bytes of input files, of a table that is broadcast.
+BROADCAST_SOURCE_BYTES = 8 * 1024 * 1024
+
+
+def source_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads; a bound on any aggregate of them.
+
+    Only file lengths are listed; no content is read.
+    """
+    files = df.inputFiles()
+    if not files:
+        return 0
+    total = df.sparkSession.read.format("binaryFile").load(files).select(F.sum("length")).first()[0]
+    return int(total or 0)
+
 
 def lookup_join(
     stream: DataFrame,
@@ -15,12 +38,17 @@ def lookup_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
+    broadcast_bytes: int = BROADCAST_SOURCE_BYTES,
 ) -> DataFrame:
     """Enrich each stream record with its key's table row.
 
     ``inner`` drops records whose key is not in the table; ``left`` keeps them
     with NULL table columns. Only stream records produce output, once each.
-    Hot stream keys are salted (see ``keylog.operators.skew``); a small table is
-    still broadcast by Spark's size-checked join selection.
+    ``table`` has one row per key and no column names in common with
+    ``stream``.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    if source_bytes(table) <= broadcast_bytes:
+        return stream.join(F.broadcast(table), F.col(stream_key) == F.col(table_key), how)
     return salted_join(stream, table, stream_key, table_key, how=how, hot=hot, salt_by=salt_by)

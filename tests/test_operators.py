@@ -124,3 +124,16 @@ def test_branch_index_first_match_wins(spark):
     df = spark.createDataFrame([("bbc", "a:b"), ("cnn", "a:b"), ("cnn", "ab"), (None, None)], "site STRING, title STRING")
     preds = [F.col("site") == "bbc", F.col("title").contains(":"), F.col("site") == "cnn", F.lit(True)]
     assert [r[0] for r in df.select(branch_index(preds)).collect()] == [0, 1, 2, 3]
+
+
+def test_lookup_join_takes_either_path(spark, tmp_path):
+    from keylog.operators.joins import lookup_join, source_bytes
+
+    spark.createDataFrame([(f"k{i}", f"v{i}") for i in range(50)], "tk STRING, v STRING").write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    stream = spark.createDataFrame([(i, "k1" if i % 2 else f"k{i % 60}") for i in range(200)], "id INT, k STRING")
+    assert source_bytes(table) > 0
+    expected = rows_of(stream.join(table, stream.k == table.tk, "left").select("id", "v"))
+    for limit in (10**9, 0):
+        got = rows_of(lookup_join(stream, table, "k", "tk", how="left", broadcast_bytes=limit).select("id", "v"))
+        assert same_bag(got, expected)
