@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keylog.functions.payloads import decodes
@@ -35,3 +35,83 @@ def payload_quality_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def running_max_before(
+    df: DataFrame, group: str, order: str, value: str, name: str, chunk: int = 100_000
+) -> DataFrame:
+    """Per row, the largest ``value`` among earlier rows (lower ``order``) of its group.
+
+    Rows are cut into chunks of ``chunk`` order values; a running max within
+    ``(group, chunk)`` is combined with the max of the group's earlier chunks,
+    so one large group still spreads over many tasks.
+    """
+    rows = df.withColumn("_c", F.floor(F.col(order) / F.lit(chunk)))
+    prior = (
+        rows.groupBy(group, "_c")
+        .agg(F.max(value).alias("_m"))
+        .withColumn(
+            "_prior",
+            F.max("_m").over(Window.partitionBy(group).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .drop("_m")
+    )
+    within = F.max(value).over(Window.partitionBy(group, "_c").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rows.withColumn("_within", within)
+        .join(prior, [group, "_c"])
+        .withColumn(name, F.greatest("_within", "_prior"))
+        .drop("_c", "_within", "_prior")
+    )
+
+
+def late_records_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and partition: records whose producer time is earlier than an earlier offset's.
+
+    ``late_records`` counts records older than the newest time seen before them
+    in the partition, and ``max_lateness_seconds`` is the largest such gap.
+    """
+    parts = []
+    for topic, name, _ in PROFILED:
+        log = logs(spark, data_dir, name).select("topic_partition", "log_offset", "record_ts")
+        seen = running_max_before(log, "topic_partition", "log_offset", "record_ts", "_newest_before")
+        lateness = F.unix_micros("_newest_before") - F.unix_micros("record_ts")
+        parts.append(
+            seen.groupBy("topic_partition").agg(
+                F.lit(topic).alias("topic"),
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(lateness > 0).alias("late_records"),
+                (F.coalesce(F.max(F.when(lateness > 0, lateness)), F.lit(0)) / 1e6).alias("max_lateness_seconds"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("topic", "topic_partition", "records", "late_records", "max_lateness_seconds")
+
+
+def producer_retries_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log: records repeating the key, value and producer time of an earlier record.
+
+    Such copies come from producer retries. Repeat reads of the same article at
+    a later time are not copies. ``retried_records`` counts the extra copies,
+    ``retried_keys`` the distinct records that were copied.
+    """
+    parts = []
+    for topic, name, _ in PROFILED:
+        log = logs(spark, data_dir, name)
+        copies = log.groupBy("topic_partition", "record_key", "record_value", "record_ts").agg(
+            F.count(F.lit(1)).alias("_n")
+        )
+        parts.append(
+            copies.agg(
+                F.lit(topic).alias("topic"),
+                F.sum("_n").alias("records"),
+                F.sum(F.col("_n") - 1).alias("retried_records"),
+                F.count_if(F.col("_n") > 1).alias("retried_keys"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

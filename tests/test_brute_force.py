@@ -139,3 +139,38 @@ def test_snapshot_joins(spark, case):
         if r["record_key"] not in u or r["record_value"] not in a
     }
     assert by_id(rows_of(enrich.unresolved_reads(spark, path)), 4) == missing
+
+
+def test_log_profiles(spark, case):
+    from keylog.plans import quality
+
+    path, R, U, A = case
+    logs = {"articles": A, "users": U, "reads": R}
+    retries = {}
+    late = {}
+    profile = {}
+    for topic, rows in logs.items():
+        copies = Counter((r["topic_partition"], r["record_key"], r["record_value"], r["record_ts"]) for r in rows)
+        retries[topic] = (len(rows), sum(n - 1 for n in copies.values()), sum(1 for n in copies.values() if n > 1))
+        for p in {r["topic_partition"] for r in rows}:
+            newest, count, worst = None, 0, 0.0
+            for r in sorted((r for r in rows if r["topic_partition"] == p), key=lambda r: r["log_offset"]):
+                if newest is not None and r["record_ts"] < newest:
+                    count += 1
+                    worst = max(worst, (newest - r["record_ts"]).total_seconds())
+                newest = r["record_ts"] if newest is None else max(newest, r["record_ts"])
+            late[(topic, p)] = (sum(1 for r in rows if r["topic_partition"] == p), count, round(worst, 6))
+        values = [r["record_value"] for r in rows]
+        profile[topic] = (
+            len(rows),
+            sum(r["record_key"] is None for r in rows),
+            sum(v is None for v in values),
+            None if topic == "reads" else sum(v is not None and not bf.decodes(v) for v in values),
+            len({r["record_key"] for r in rows if r["record_key"] is not None}),
+        )
+    got = {r[0]: (r[1], r[2], r[3]) for r in rows_of(quality.producer_retries_by_topic(spark, path))}
+    assert got == retries
+    got = {(r[0], r[1]): (r[2], r[3], round(r[4], 6)) for r in rows_of(quality.late_records_by_topic(spark, path))}
+    assert got == late
+    got = {r[0]: tuple(r[1:]) for r in rows_of(quality.payload_quality_by_topic(spark, path))}
+    assert got == profile
