@@ -59,7 +59,7 @@ def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schem
             live[in_batch] = pdf["asof_live"].to_numpy(dtype=bool)[idx]
             for c in version_cols:
                 values[c][in_batch] = pdf[c].to_numpy(dtype=object)[idx]
-            if from_state.any():
+            if from_state.any() and self.current.exists():
                 seeds = {}
                 for k in pd.unique(keys[from_state]):
                     seeds[k] = self.current.getValue((k,))
@@ -89,6 +89,9 @@ def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schem
     return AsOfProcessor()
 
 
+SHARED = ("record_ts", "topic_partition", "log_offset")
+
+
 def stream_as_of_join(
     stream: DataFrame,
     versions: DataFrame,
@@ -106,39 +109,37 @@ def stream_as_of_join(
     own columns, which are all returned with ``version_cols`` added.
     """
     row_cols = stream.columns
+    extra = [c for c in row_cols if c not in SHARED and c != stream_key]
     v_schema = versions.select(*version_cols).schema
     s_schema = stream.schema
     union = versions.select(
         F.col(version_key).alias("asof_key"),
         F.lit(0).alias("asof_side"),
-        "record_ts",
-        "topic_partition",
-        "log_offset",
+        *SHARED,
         F.col(live).alias("asof_live"),
         *version_cols,
-        *[F.lit(None).cast(s_schema[c].dataType).alias(f"row_{c}") for c in row_cols],
+        *[F.lit(None).cast(s_schema[c].dataType).alias(f"row_{c}") for c in extra],
     ).unionByName(
         stream.select(
             F.col(stream_key).alias("asof_key"),
             F.lit(1).alias("asof_side"),
-            "record_ts",
-            "topic_partition",
-            "log_offset",
+            *SHARED,
             F.lit(False).alias("asof_live"),
             *[F.lit(None).cast(v_schema[c].dataType).alias(c) for c in version_cols],
-            *[F.col(c).alias(f"row_{c}") for c in row_cols],
+            *[F.col(c).alias(f"row_{c}") for c in extra],
         )
     ).filter(F.col("asof_key").isNotNull())
     union = union.withColumn("asof_bucket", F.pmod(F.xxhash64("asof_key"), F.lit(buckets)))
     state_schema = StructType([StructField("live", BooleanType())] + list(v_schema.fields))
-    out_schema = StructType(
-        [StructField(f"row_{c}", s_schema[c].dataType) for c in row_cols] + list(v_schema.fields)
-    )
-    processor = _processor(version_cols, [f"row_{c}" for c in row_cols], state_schema)
+    out_cols = ["asof_key", *SHARED, *[f"row_{c}" for c in extra]]
+    union_schema = union.schema
+    out_schema = StructType([StructField(c, union_schema[c].dataType) for c in out_cols] + list(v_schema.fields))
+    processor = _processor(version_cols, out_cols, state_schema)
     joined = union.groupBy("asof_bucket").transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=out_schema,
         outputMode="Append",
         timeMode="None",
     )
-    return joined.select(*[F.col(f"row_{c}").alias(c) for c in row_cols], *version_cols)
+    named = {stream_key: F.col("asof_key"), **{c: F.col(c) for c in SHARED}, **{c: F.col(f"row_{c}") for c in extra}}
+    return joined.select(*[named[c].alias(c) for c in row_cols], *version_cols)
