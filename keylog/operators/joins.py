@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from keylog.operators.skew import salted_join
 
-# Largest source size, in bytes of input files, of a table that is broadcast.
+# Largest source size, in bytes of input files, of a table that is broadcast;
+# the session setting BROADCAST_SOURCE_BYTES_CONF overrides it.
 BROADCAST_SOURCE_BYTES = 8 * 1024 * 1024
+BROADCAST_SOURCE_BYTES_CONF = "spark.keylog.join.broadcastSourceBytes"
 
 
 def source_bytes(df: DataFrame) -> int:
@@ -38,7 +40,7 @@ def lookup_join(
     how: str = "inner",
     hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
-    broadcast_bytes: int = BROADCAST_SOURCE_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Enrich each stream record with its key's table row.
 
@@ -49,6 +51,9 @@ def lookup_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if broadcast_bytes is None:
+        conf = table.sparkSession.conf.get(BROADCAST_SOURCE_BYTES_CONF, None)
+        broadcast_bytes = int(conf) if conf is not None else BROADCAST_SOURCE_BYTES
     if source_bytes(table) <= broadcast_bytes:
         return stream.join(F.broadcast(table), F.col(stream_key) == F.col(table_key), how)
     return salted_join(stream, table, stream_key, table_key, how=how, hot=hot, salt_by=salt_by)

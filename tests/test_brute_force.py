@@ -174,3 +174,29 @@ def test_log_profiles(spark, case):
     assert got == late
     got = {r[0]: tuple(r[1:]) for r in rows_of(quality.payload_quality_by_topic(spark, path))}
     assert got == profile
+
+
+def test_salted_path_gives_the_same_results(spark, case):
+    """With broadcasting disabled, the jobs take the salted shuffle join path."""
+    from keylog.operators.joins import BROADCAST_SOURCE_BYTES_CONF
+
+    path, R, U, A = case
+    spark.conf.set(BROADCAST_SOURCE_BYTES_CONF, "0")
+    try:
+        flagship = enrich.reads_by_site_and_country(spark, path, echo=False)
+        got = {r[0]: r[1] for r in rows_of(flagship)}
+        joined = enrich.join_users_then_articles(spark, path)
+        joined_plan = joined._jdf.queryExecution().executedPlan().toString()
+        got_site = {r[0]: r[1] for r in rows_of(enrich.reads_by_site(spark, path))}
+    finally:
+        spark.conf.unset(BROADCAST_SOURCE_BYTES_CONF)
+    assert got == bf.reads_by_site_and_country(R, U, A)
+    assert "_salt" in joined_plan
+    a = bf.present(A)
+    expected_site = Counter(
+        bf.field_text(a[r["record_value"]]["record_value"], "site")
+        for r in R
+        if r["record_value"] is not None and r["record_value"] in a
+    )
+    expected_site.pop(None, None)
+    assert got_site == dict(expected_site)
