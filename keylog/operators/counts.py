@@ -40,10 +40,14 @@ def running_totals(
     many tasks.
     """
     b = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    rows = df.withColumn("_b", b)
+    numbered = df.withColumn("_b", b).withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts, *tiebreak))
+    )
+    # Bucket sizes come from the numbered rows themselves, so the input is
+    # shuffled once and both branches read the same shuffle output.
     before = (
-        rows.groupBy(key, "_b")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        numbered.groupBy(key, "_b")
+        .agg(F.max("_rn").alias("_n"))
         .withColumn(
             "_before",
             F.coalesce(
@@ -53,7 +57,6 @@ def running_totals(
         )
         .drop("_n")
     )
-    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts, *tiebreak)))
     return numbered.join(before, [key, "_b"]).withColumn(total, (F.col("_before") + F.col("_rn")).cast("long")).drop(
         "_b", "_rn", "_before"
     )

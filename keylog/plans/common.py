@@ -121,7 +121,13 @@ def reads_as_of_users_and_articles(
     with_users = reads_as_of_users(spark, data_dir, user_names, reads=reads)
     articles = versions(spark, data_dir, ARTICLES, "_article_key", article_names)
     return as_of_join(
-        with_users, articles, "article_id", "_article_key", article_names, hot=hot_keys(reads, "article_id")
+        with_users,
+        articles,
+        "article_id",
+        "_article_key",
+        article_names,
+        hot=hot_keys(reads, "article_id"),
+        bucket_source=reads.select("article_id", "record_ts"),
     )
 
 

@@ -46,7 +46,11 @@ def running_max_before(
     ``(group, chunk)`` is combined with the max of the group's earlier chunks,
     so one large group still spreads over many tasks.
     """
-    rows = df.withColumn("_c", F.floor(F.col(order) / F.lit(chunk)))
+    within = F.max(value).over(
+        Window.partitionBy(group, "_c").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rows = df.withColumn("_c", F.floor(F.col(order) / F.lit(chunk))).withColumn("_within", within)
+    # Chunk maxima come from the windowed rows, so the input is shuffled once.
     prior = (
         rows.groupBy(group, "_c")
         .agg(F.max(value).alias("_m"))
@@ -56,10 +60,8 @@ def running_max_before(
         )
         .drop("_m")
     )
-    within = F.max(value).over(Window.partitionBy(group, "_c").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rows.withColumn("_within", within)
-        .join(prior, [group, "_c"])
+        rows.join(prior, [group, "_c"])
         .withColumn(name, F.greatest("_within", "_prior"))
         .drop("_c", "_within", "_prior")
     )

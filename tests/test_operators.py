@@ -137,3 +137,40 @@ def test_lookup_join_takes_either_path(spark, tmp_path):
     for limit in (10**9, 0):
         got = rows_of(lookup_join(stream, table, "k", "tk", how="left", broadcast_bytes=limit).select("id", "v"))
         assert same_bag(got, expected)
+
+
+def test_running_max_before_across_chunks(spark):
+    from keylog.plans.quality import running_max_before
+
+    rows = [(g, o, (o * 37) % 101) for g in ("p0", "p1") for o in range(0, 400, 3)]
+    df = spark.createDataFrame(rows, "g STRING, o BIGINT, v BIGINT")
+    got = {(r["g"], r["o"]): r["m"] for r in running_max_before(df, "g", "o", "v", "m", chunk=25).collect()}
+    expected = {}
+    for g in ("p0", "p1"):
+        best = None
+        for _, o, v in sorted(r for r in rows if r[0] == g):
+            expected[(g, o)] = best
+            best = v if best is None else max(best, v)
+    assert got == expected
+
+
+def test_as_of_join_with_bucket_source(spark):
+    # The bucket source is a superset of the stream, as the raw log is of an enriched stream.
+    reads = [(i, "hot" if i % 4 else "cold", T0 + timedelta(seconds=i * 3), 0, i) for i in range(40)]
+    versions = [("hot", T0 + timedelta(seconds=s), 0, s, True, f"v{s}") for s in (0, 20, 55, 90)] + [
+        ("cold", T0 + timedelta(seconds=10), 0, 100, True, "c")
+    ]
+    sdf = spark.createDataFrame(reads, "sid INT, skey STRING, record_ts TIMESTAMP, topic_partition INT, log_offset BIGINT")
+    vdf = spark.createDataFrame(
+        versions, "vkey STRING, record_ts TIMESTAMP, topic_partition INT, log_offset BIGINT, _live BOOLEAN, val STRING"
+    )
+    hot = spark.createDataFrame([("hot", 2)], "_jk STRING, _splits INT")
+    stream = sdf.filter(F.col("sid") % 3 != 0)
+    got = {
+        r["sid"]: r["val"]
+        for r in as_of_join(
+            stream, vdf, "skey", "vkey", ["val"], how="left", bucket_seconds=7, hot=hot, bucket_source=sdf
+        ).collect()
+    }
+    expected = _brute_as_of([r for r in reads if r[0] % 3 != 0], versions)
+    assert got == expected
