@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keylog.functions.keys import composite_key
 from keylog.operators.counts import count_by, interval_totals, running_totals
 from keylog.operators.joins import lookup_join
 from keylog.operators.sketches import approx_distinct_by
 from keylog.operators.skew import hot_keys
+from keylog.plans.articles import counted_sites, require_decodable
 from keylog.plans.common import (
     RECORD_ID,
     article_table,
     counted_reads,
+    logs,
     reads_with_users,
     reads_with_users_and_articles,
     site_country,
@@ -22,6 +23,7 @@ from keylog.plans.common import (
 from keylog.session import fresh_dir
 from keylog.sinks.console import console_line, print_lines
 from keylog.sinks.outputs import materialize
+from keylog.sources.logs import ARTICLES, READS, USERS
 
 TOP_ARTICLES = 10
 
@@ -144,38 +146,30 @@ def unresolved_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = article_table(spark, data_dir, []).withColumn("_has_article", F.lit(True))
     j = lookup_join(reads, users, "user_id", "_user_key", how="left", hot=hot_keys(reads, "user_id"), salt_by=RECORD_ID)
     j = lookup_join(
-        j.drop("_user_key"), articles, "article_id", "_article_key", how="left",
-        hot=hot_keys(reads, "article_id"), salt_by=RECORD_ID,
+        j.drop("_user_key"),
+        articles,
+        "article_id",
+        "_article_key",
+        how="left",
+        hot=hot_keys(reads, "article_id"),
+        salt_by=RECORD_ID,
     )
     has_user = F.col("_has_user").isNotNull()
     has_article = F.col("_has_article").isNotNull()
-    missing = (
-        F.when(~has_user & ~has_article, "both").when(~has_user, "user").when(~has_article, "article")
-    )
+    missing = F.when(~has_user & ~has_article, "both").when(~has_user, "user").when(~has_article, "article")
     return j.select(*RECORD_ID, "user_id", "article_id", missing.alias("missing")).filter(F.col("missing").isNotNull())
 
 
 def reads_with_sites(spark: SparkSession, data_dir: str, names=("site",)) -> DataFrame:
-    """Reads with an article id joined to the latest article; reader id may be NULL."""
-    reads = (
-        counted_reads_any_reader(spark, data_dir)
-    )
+    """Reads with an article id joined to the latest article; the reader id may be NULL."""
+    reads = logs(spark, data_dir, READS).filter(F.col("record_value").isNotNull())
+    reads = reads.select(*RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id"))
     articles = article_table(spark, data_dir, list(names))
     return lookup_join(
         reads, articles, "article_id", "_article_key", hot=hot_keys(reads, "article_id"), salt_by=RECORD_ID
     ).drop("_article_key")
 
 
-def counted_reads_any_reader(spark: SparkSession, data_dir: str) -> DataFrame:
-    from keylog.plans.common import logs
-    from keylog.sources.logs import READS
-
-    reads = logs(spark, data_dir, READS)
-    return reads.filter(F.col("record_value").isNotNull()).select(
-        *RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id")
-    )
-
-
 def reads_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads per site text of the read article (latest article record)."""
     joined = reads_with_sites(spark, data_dir).filter(F.col("site").isNotNull())
@@ -198,10 +192,6 @@ def site_and_country_counts(spark: SparkSession, data_dir: str, echo: bool = Tru
 
     Decoding is validating: one malformed article or user payload fails the run.
     """
-    from keylog.plans.articles import counted_sites, require_decodable
-    from keylog.plans.common import logs
-    from keylog.sources.logs import ARTICLES, USERS
-
     articles = logs(spark, data_dir, ARTICLES)
     require_decodable(articles, "article_log")
     require_decodable(logs(spark, data_dir, USERS), "user_log")
@@ -217,5 +207,6 @@ def site_and_country_counts(spark: SparkSession, data_dir: str, echo: bool = Tru
     )
     result = materialize(both, fresh_dir(spark, "site-and-country-counts"))
     if echo:
-        print_lines(result.select(console_line("site-and-country", F.concat_ws("/", "metric", "group_key"), F.col("total")).alias("line")))
+        key = F.concat_ws("/", "metric", "group_key")
+        print_lines(result.select(console_line("site-and-country", key, F.col("total")).alias("line")))
     return result

@@ -11,9 +11,8 @@ import os
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
-from keylog.plans import articles, asof, reads, streams, users
+from keylog.plans import articles, asof, reads, streams
 from keylog.sources.logs import LOG_SCHEMA
 from tests.compare import rows_of, same_bag
 from tests.fixtures import T0, odd_logs
