@@ -9,6 +9,9 @@ keys salted (see ``keylog.operators.skew``).
 
 from __future__ import annotations
 
+import os
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +26,15 @@ BROADCAST_SOURCE_BYTES_CONF = "spark.keylog.join.broadcastSourceBytes"
 def source_bytes(df: DataFrame) -> int:
     """Total size of the files ``df`` reads; a bound on any aggregate of them.
 
-    Only file lengths are listed; no content is read.
+    Only file lengths are listed; no content is read. Local files are measured
+    directly, others through a Spark listing job.
     """
     files = df.inputFiles()
     if not files:
         return 0
+    local = [urlparse(f) for f in files]
+    if all(u.scheme in ("", "file") for u in local):
+        return sum(os.path.getsize(unquote(u.path)) for u in local)
     total = df.sparkSession.read.format("binaryFile").load(files).select(F.sum("length")).first()[0]
     return int(total or 0)
 

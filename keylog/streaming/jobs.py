@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keylog.functions.payloads import decodes
-from keylog.streaming.runner import ensure_streaming_settings, run_to_end
+from pyspark.sql.streaming import StreamingQuery
+
+from keylog.streaming.runner import ensure_streaming_settings, run_to_end, start
 from keylog.streaming.sinks import batch_path, batch_writer
 
 
@@ -20,16 +22,28 @@ def append_to_files(stream: DataFrame, output: str, checkpoint: str, partition_b
     run_to_end(writer, checkpoint)
 
 
+def _count_writer(counted: DataFrame, key: str, count_name: str, output: str):
+    ensure_streaming_settings(counted.sparkSession)
+    totals = counted.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    return totals.writeStream.outputMode("update").foreachBatch(batch_writer(output))
+
+
 def count_updates(counted: DataFrame, key: str, count_name: str, output: str, checkpoint: str) -> None:
     """Running count per key; each micro-batch writes the changed totals (update mode).
 
     Totals live in the query's state store and never expire, so late records
-    are always counted.
+    are always counted. Runs until the available input is processed.
     """
-    ensure_streaming_settings(counted.sparkSession)
-    totals = counted.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(output))
-    run_to_end(writer, checkpoint)
+    run_to_end(_count_writer(counted, key, count_name, output), checkpoint)
+
+
+def start_count_updates(
+    counted: DataFrame, key: str, count_name: str, output: str, checkpoint: str, commit_interval: str = "5 seconds"
+) -> StreamingQuery:
+    """The same count as a running query that emits changed totals once per commit interval."""
+    return start(
+        _count_writer(counted, key, count_name, output), checkpoint, available_now=False, commit_interval=commit_interval
+    )
 
 
 def latest_updates(log: DataFrame, output: str, checkpoint: str) -> None:

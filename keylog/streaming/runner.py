@@ -20,11 +20,24 @@ def ensure_streaming_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query with its checkpoint; ``available_now`` drains the input and stops."""
+def start(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    available_now: bool = True,
+    commit_interval: str | None = None,
+) -> StreamingQuery:
+    """Start a query with its checkpoint.
+
+    ``available_now`` drains the input and stops. Otherwise the query keeps
+    running; ``commit_interval`` (such as ``"5 seconds"``) sets how often a
+    micro-batch runs, so each changed key is emitted at most once per interval
+    with its latest value.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif commit_interval:
+        writer = writer.trigger(processingTime=commit_interval)
     return writer.start()
 
 

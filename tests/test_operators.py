@@ -174,3 +174,25 @@ def test_as_of_join_with_bucket_source(spark):
     }
     expected = _brute_as_of([r for r in reads if r[0] % 3 != 0], versions)
     assert got == expected
+
+
+keyed_record = st.tuples(
+    st.sampled_from(["a", "b", "c", None]),
+    st.sampled_from(['{"x":1}', '{"x":2}', None, "{broken", "[]", '{"x":1} tail']),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(keyed_record, max_size=20))
+def test_latest_table_matches_a_dictionary(spark, records):
+    from tests.brute_force import decodes
+
+    ensure_settings(spark)
+    rows = [(k, v, i) for i, (k, v) in enumerate(records)]
+    log = spark.createDataFrame(rows, "record_key STRING, record_value STRING, log_offset BIGINT")
+    model: dict = {}
+    for k, v, _ in rows:
+        if k is not None:
+            model[k] = v
+    expected = {k: v for k, v in model.items() if decodes(v)}
+    assert {r[0]: r[1] for r in latest_table(log).collect()} == expected

@@ -29,3 +29,10 @@ def test_count_reads_only_needed_columns(spark, sf_small):
     plan = plan_of(reads.reads_per_reader(spark, sf_small))
     assert "ReadSchema: struct<record_key:string,record_value:string>" in plan
     assert "IsNotNull(record_value)" in plan
+
+
+@pytest.mark.parametrize("derive", [articles.bbc_titles, articles.routed_articles])
+def test_titles_and_routing_do_not_shuffle(spark, sf_small, derive):
+    from keylog.plans.common import logs
+
+    assert "Exchange" not in plan_of(derive(logs(spark, sf_small, "article_log")))

@@ -117,3 +117,24 @@ def test_scan_streams_keep_every_record(spark, odd_dir):
     expected = rows_of(spark.read.parquet(f"{odd_dir}/article_log.parquet").select(
         "record_key", "record_value", "topic_partition", "log_offset", "record_ts"))
     assert same_bag(got, expected)
+
+
+def test_running_count_with_commit_interval(spark, odd_dir, tmp_path):
+    import time
+
+    from keylog.sources.logs import stream_table
+    from keylog.streaming.jobs import start_count_updates
+    from keylog.streaming.sinks import last_per_key, read_batches
+
+    log = stream_table(spark, odd_dir, "read_log").filter("record_value IS NOT NULL")
+    counted = log.selectExpr("record_key AS user_id")
+    query = start_count_updates(counted, "user_id", "reads", str(tmp_path / "u"), str(tmp_path / "c"), "1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["numInputRows"] == 0):
+            time.sleep(0.5)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = rows_of(last_per_key(read_batches(spark, str(tmp_path / "u"), "user_id STRING, reads BIGINT"), "user_id"))
+    assert same_bag(got, rows_of(reads.reads_per_reader(spark, odd_dir)))
