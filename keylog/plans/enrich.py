@@ -179,9 +179,8 @@ def reads_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_articles_by_reads(spark: SparkSession, data_dir: str, k: int = TOP_ARTICLES) -> DataFrame:
     """Per site, the ``k`` most-read articles, ties broken by article id."""
     joined = reads_with_sites(spark, data_dir, ("site", "title")).filter(F.col("site").isNotNull())
-    per_article = joined.groupBy("site", "article_id").agg(
-        F.count(F.lit(1)).alias("reads"), F.first("title").alias("title")
-    )
+    # The title depends on the article alone, so grouping by it keeps a hash aggregate.
+    per_article = joined.groupBy("site", "article_id", "title").agg(F.count(F.lit(1)).alias("reads"))
     w = Window.partitionBy("site").orderBy(F.col("reads").desc(), F.col("article_id").asc())
     ranked = per_article.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("site", F.col("rank").cast("int"), "article_id", "title", "reads")

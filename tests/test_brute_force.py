@@ -200,3 +200,34 @@ def test_salted_path_gives_the_same_results(spark, case):
     )
     expected_site.pop(None, None)
     assert got_site == dict(expected_site)
+
+
+def test_top_articles_and_distinct_readers(spark, case):
+    path, R, U, A = case
+    a = bf.present(A)
+    per = Counter()
+    for r in R:
+        if r["record_value"] is not None and r["record_value"] in a:
+            site = bf.field_text(a[r["record_value"]]["record_value"], "site")
+            if site is not None:
+                per[(site, r["record_value"])] += 1
+    expected = {}
+    for site in {s for s, _ in per}:
+        ranked = sorted(((-n, aid) for (s, aid), n in per.items() if s == site))[:10]
+        for rank, (neg, aid) in enumerate(ranked, start=1):
+            expected[(site, rank)] = (aid, bf.field_text(a[aid]["record_value"], "title"), -neg)
+    got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in rows_of(enrich.top_articles_by_reads(spark, path))}
+    assert got == expected
+
+    u = bf.present(U)
+    readers = {}
+    for r in bf.counted_reads(R):
+        if r["record_key"] in u and r["record_value"] in a:
+            c = bf.field_text(u[r["record_key"]]["record_value"], "country")
+            s = bf.field_text(a[r["record_value"]]["record_value"], "site")
+            if c is not None and s is not None:
+                readers.setdefault(f"{s}-{c}", set()).add(r["record_key"])
+    estimates = {r[0]: r[1] for r in rows_of(enrich.approx_distinct_readers(spark, path))}
+    assert set(estimates) == set(readers)
+    for key, exact in readers.items():
+        assert abs(estimates[key] - len(exact)) <= 0.1 * len(exact), key
