@@ -31,10 +31,16 @@ ENRICHED_SCHEMA = (
 )
 
 
+# Session setting bounding the files each micro-batch takes from a log; a bound
+# keeps one hot key's rows per batch within a task's memory.
+MAX_FILES_CONF = "spark.keylog.stream.maxFilesPerTrigger"
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_settings(spark)
     ensure_streaming_settings(spark)
-    return stream_table(spark, data_dir, name)
+    limit = spark.conf.get(MAX_FILES_CONF, None)
+    return stream_table(spark, data_dir, name, max_files_per_trigger=int(limit) if limit else None)
 
 
 def final_counts(spark: SparkSession, run: str, key: str, count_name: str) -> DataFrame:

@@ -231,3 +231,17 @@ def test_top_articles_and_distinct_readers(spark, case):
     assert set(estimates) == set(readers)
     for key, exact in readers.items():
         assert abs(estimates[key] - len(exact)) <= 0.1 * len(exact), key
+
+
+def test_reads_by_country_daily(spark, case):
+    path, R, U, A = case
+    cur = bf.as_of(R, U, "record_key")
+    by_id = {(r["topic_partition"], r["log_offset"]): r for r in bf.counted_reads(R)}
+    expected = Counter()
+    for k, u in cur.items():
+        if u is not None:
+            c = bf.field_text(u["record_value"], "country")
+            if c is not None:
+                expected[(by_id[k]["record_ts"].date(), c)] += 1
+    got = {(r[0], r[1]): r[2] for r in rows_of(asof.reads_by_country_daily(spark, path))}
+    assert got == dict(expected)
