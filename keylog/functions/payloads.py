@@ -34,6 +34,19 @@ def decoded_flag(value: Column | str) -> Column:
     return F.when(value.isNotNull(), decode(value).isNotNull())
 
 
+def strict_decode(value: Column | str, what: str = "payload") -> Column:
+    """Validating decode: NULL stays NULL, a malformed payload fails the query.
+
+    Unlike a separate validation pass this works on streams too; the check
+    runs wherever the decoded value is used, so use it for every record.
+    """
+    value = _col(value)
+    bad = value.isNotNull() & F.try_parse_json(value).isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"undecodable {what}: "), F.substring(value, 1, 200)))).otherwise(
+        F.try_parse_json(value)
+    )
+
+
 def field(doc: Column, name: str) -> Column:
     """The top-level field ``name`` of a decoded document, as ``VARIANT``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.functions.keys import composite_key
+from keylog.functions.payloads import field_text, strict_decode
 from keylog.plans.articles import ROUTED_SCHEMA, TITLES_SCHEMA, bbc_titles, counted_sites, routed_articles
 from keylog.plans.common import RECORD_ID, versions_of
 from keylog.session import ensure_settings, fresh_dir
@@ -203,3 +204,37 @@ def reads_enriched_run(spark: SparkSession, data_dir: str, run: str) -> DataFram
 def reads_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each read enriched with the country, site and title current when it arrives, appended to files."""
     return reads_enriched_run(spark, data_dir, fresh_dir(spark, "reads-enriched"))
+
+
+# --- two counts in one application ------------------------------------------
+
+
+def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Articles per site and reads per country as two queries with their own state.
+
+    Decoding is validating: a malformed article or user payload fails the
+    query that reads it. Reads take the user current when they are processed;
+    unknown, deleted or country-less users count as ``unknown``.
+    """
+    articles = _stream(spark, data_dir, ARTICLES)
+    sites = articles.select(field_text(strict_decode("record_value", "article payload"), "site").alias("group_key"))
+    count_updates(sites, "group_key", "total", f"{run}/articles_by_site/updates", f"{run}/articles_by_site/checkpoint")
+
+    users = _stream(spark, data_dir, USERS).filter(F.col("record_key").isNotNull())
+    doc = strict_decode("record_value", "user payload")
+    versions = users.select(
+        F.col("record_key").alias("_user_key"),
+        "record_ts",
+        *RECORD_ID,
+        doc.isNotNull().alias("_live"),
+        field_text(doc, "country").alias("country"),
+    )
+    joined = stream_as_of_join(_reads_stream(spark, data_dir), versions, "user_id", "_user_key", ["country"], how="left")
+    countries = joined.select(F.coalesce(F.col("country"), F.lit("unknown")).alias("group_key"))
+    count_updates(countries, "group_key", "total", f"{run}/reads_by_country/updates", f"{run}/reads_by_country/checkpoint")
+
+    by_site = final_counts(spark, f"{run}/articles_by_site", "group_key", "total")
+    by_country = final_counts(spark, f"{run}/reads_by_country", "group_key", "total")
+    return by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
+        by_country.select(F.lit("reads_by_country").alias("metric"), "group_key", "total")
+    )

@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from keylog.streaming.runner import ensure_streaming_settings
+
 SORT = ["asof_key", "record_ts", "asof_side", "topic_partition", "log_offset"]
 DEFAULT_BUCKETS = 1024
 
 
-def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schema: StructType):
+def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schema: StructType, keep_misses: bool):
     """Build the processor class in a closure, so executors need not import this package."""
     from pyspark.sql.streaming import StatefulProcessor
 
@@ -76,10 +78,10 @@ def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schem
                 for row in versions.groupby("asof_key", sort=False).tail(1).itertuples(index=False):
                     self.current.updateValue((row[0],), (bool(row[1]), *row[2:]))
 
-            keep = reads & live
+            keep = reads if keep_misses else reads & live
             out = pdf.loc[keep, row_cols].reset_index(drop=True)
             for c in version_cols:
-                out[c] = values[c][keep]
+                out[c] = np.where(live[keep], values[c][keep], None)
             if n_reads:
                 yield out
 
@@ -100,14 +102,19 @@ def stream_as_of_join(
     version_cols: Sequence[str],
     live: str = "_live",
     buckets: int = DEFAULT_BUCKETS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner as-of join of two streaming DataFrames (see module docstring).
+    """As-of join of two streaming DataFrames (see module docstring).
+
+    ``how='inner'`` drops stream records with no live version; ``how='left'``
+    keeps them with NULL ``version_cols``.
 
     ``versions`` carries ``version_key``, ``record_ts``, ``topic_partition``,
     ``log_offset``, ``live`` and ``version_cols`` (strings); ``stream`` carries
     ``stream_key``, ``record_ts``, ``topic_partition``, ``log_offset`` and its
     own columns, which are all returned with ``version_cols`` added.
     """
+    ensure_streaming_settings(stream.sparkSession)
     row_cols = stream.columns
     extra = [c for c in row_cols if c not in SHARED and c != stream_key]
     v_schema = versions.select(*version_cols).schema
@@ -134,7 +141,9 @@ def stream_as_of_join(
     out_cols = ["asof_key", *SHARED, *[f"row_{c}" for c in extra]]
     union_schema = union.schema
     out_schema = StructType([StructField(c, union_schema[c].dataType) for c in out_cols] + list(v_schema.fields))
-    processor = _processor(version_cols, out_cols, state_schema)
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    processor = _processor(version_cols, out_cols, state_schema, keep_misses=how == "left")
     joined = union.groupBy("asof_bucket").transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=out_schema,

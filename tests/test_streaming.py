@@ -138,3 +138,33 @@ def test_running_count_with_commit_interval(spark, odd_dir, tmp_path):
         query.stop()
     got = rows_of(last_per_key(read_batches(spark, str(tmp_path / "u"), "user_id STRING, reads BIGINT"), "user_id"))
     assert same_bag(got, rows_of(reads.reads_per_reader(spark, odd_dir)))
+
+
+def test_two_count_application(spark, demo_dir, odd_dir, tmp_path):
+    from keylog.plans import asof
+
+    got = rows_of(streams.site_and_country_counts_run(spark, demo_dir, str(tmp_path / "demo")))
+    assert ("articles_by_site", "bbc", 3) in got and ("reads_by_country", "Norway", 5) in got
+    # The batch form with the user current at read time gives the same rows.
+    assert same_bag(got, rows_of(asof.site_and_country_counts_as_of(spark, demo_dir)))
+    with pytest.raises(Exception, match="undecodable"):
+        streams.site_and_country_counts_run(spark, odd_dir, str(tmp_path / "odd"))
+
+
+def test_left_as_of_stream_equals_batch(spark, odd_dir, tmp_path):
+    from keylog.plans.common import versions_of
+    from keylog.sources.logs import stream_table
+    from keylog.streaming.asof import stream_as_of_join
+    from keylog.streaming.jobs import append_to_files
+
+    reads_stream = stream_table(spark, odd_dir, "read_log").filter("record_key IS NOT NULL AND record_value IS NOT NULL")
+    reads_stream = reads_stream.selectExpr(
+        "topic_partition", "log_offset", "record_ts", "record_key AS user_id", "record_value AS article_id"
+    )
+    users = versions_of(stream_table(spark, odd_dir, "user_log"), "_user_key", ["country"])
+    joined = stream_as_of_join(reads_stream, users, "user_id", "_user_key", ["country"], how="left")
+    append_to_files(joined, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = rows_of(
+        spark.read.parquet(str(tmp_path / "out")).select("topic_partition", "log_offset", "user_id", "article_id", "country")
+    )
+    assert same_bag(got, rows_of(asof.join_users_as_of_left(spark, odd_dir)))
