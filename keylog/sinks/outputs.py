@@ -60,7 +60,7 @@ def write_routes(
     """
     write_output(df, path, partition_by=[route], order_by=[route, *order_by])
     spark = df.sparkSession
-    present = {r[0] for r in spark.read.parquet(path).select(route).distinct().collect()}
+    present = {r[0] for r in spark.read.schema(df.schema).parquet(path).select(route).distinct().collect()}
     empty = spark.createDataFrame([], df.drop(route).schema)
     for name in routes:
         if name not in present:

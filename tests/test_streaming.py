@@ -168,3 +168,13 @@ def test_left_as_of_stream_equals_batch(spark, odd_dir, tmp_path):
         spark.read.parquet(str(tmp_path / "out")).select("topic_partition", "log_offset", "user_id", "article_id", "country")
     )
     assert same_bag(got, rows_of(asof.join_users_as_of_left(spark, odd_dir)))
+
+
+def test_empty_logs(spark, tmp_path):
+    from keylog.plans import articles as article_jobs
+
+    empty = str(tmp_path / "empty")
+    for name in NAMES:
+        spark.createDataFrame([], LOG_SCHEMA).write.parquet(os.path.join(empty, f"{name}.parquet"))
+    assert rows_of(streams.reads_per_reader_run(spark, empty, str(tmp_path / "run"))) == []
+    assert rows_of(article_jobs.route_articles(spark, empty)) == []
