@@ -23,12 +23,17 @@ def write_output(
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     order_by: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
+    range_by: Sequence[str] = (),
     options: dict[str, str] | None = None,
 ) -> None:
-    """Write ``df`` once. ``cluster_by`` + ``order_by`` keep related rows together, in order."""
-    if cluster_by:
-        df = df.repartition(*[F.col(c) for c in cluster_by])
+    """Write ``df`` once.
+
+    ``range_by`` range-partitions the rows, so output files hold consecutive
+    ranges (a large group is split over several files, still in order);
+    ``order_by`` sorts rows within each output file.
+    """
+    if range_by:
+        df = df.repartitionByRange(*[F.col(c) for c in range_by])
     if order_by:
         df = df.sortWithinPartitions(*order_by)
     w = df.write.format(fmt).mode(mode).options(**(options or {}))
