@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOG_SCHEMA = (
     "record_key STRING, record_value STRING, topic_partition INT, "
@@ -56,3 +57,34 @@ def stream_table(
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
+
+
+def kafka_log(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    stream: bool = True,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """A Kafka topic in the keyed-log layout, read from its earliest offset.
+
+    Keys and values are decoded as UTF-8 text (invalid bytes replaced, never
+    failing the job); a null value stays NULL, so tombstones survive. Needs the
+    Spark Kafka connector on the cluster's classpath.
+    """
+    reader = spark.readStream if stream else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .options(**(options or {}))
+        .load()
+    )
+    return raw.select(
+        F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("record_value"),
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("record_ts"),
+    )
