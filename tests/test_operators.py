@@ -196,3 +196,32 @@ def test_latest_table_matches_a_dictionary(spark, records):
             model[k] = v
     expected = {k: v for k, v in model.items() if decodes(v)}
     assert {r[0]: r[1] for r in latest_table(log).collect()} == expected
+
+
+counted_row = st.tuples(st.sampled_from(["x", "y", "z"]), st.integers(0, 30), st.integers(0, 2))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(counted_row, max_size=30))
+def test_running_and_interval_totals_match_a_model(spark, rows):
+    data = [(p, k, T0 + timedelta(seconds=t), i) for i, (k, t, p) in enumerate(rows)]
+    df = spark.createDataFrame(data, "topic_partition INT, key STRING, record_ts TIMESTAMP, log_offset BIGINT")
+    seen: dict[str, int] = {}
+    expected = {}
+    for p, k, ts, o in sorted(data, key=lambda r: (r[2], r[0], r[3])):
+        seen[k] = seen.get(k, 0) + 1
+        expected[(p, o)] = seen[k]
+    got = {
+        (r["topic_partition"], r["log_offset"]): r["total"]
+        for r in running_totals(df, "key", bucket_seconds=4).collect()
+    }
+    assert got == expected
+    per_interval: dict[tuple, int] = {}
+    for _, k, ts, _ in data:
+        start = (ts - T0).total_seconds() // 5 * 5
+        per_interval[(k, start)] = sum(1 for _, k2, t2, _ in data if k2 == k and (t2 - T0).total_seconds() < start + 5)
+    got_iv = {
+        (r["key"], (r["interval_start"].replace(tzinfo=timezone.utc) - T0).total_seconds()): r["total"]
+        for r in interval_totals(df, "key").collect()
+    }
+    assert got_iv == per_interval
