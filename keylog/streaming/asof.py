@@ -27,7 +27,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from keylog.streaming.runner import ensure_streaming_settings
 
 SORT = ["asof_key", "record_ts", "asof_side", "topic_partition", "log_offset"]
+# Hash buckets of keys. The count bounds the stateful stage's parallelism and
+# is part of the state layout, so it may only change with a new checkpoint.
 DEFAULT_BUCKETS = 1024
+BUCKETS_CONF = "spark.keylog.stream.asofBuckets"
 
 
 def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schema: StructType, keep_misses: bool):
@@ -101,7 +104,7 @@ def stream_as_of_join(
     version_key: str,
     version_cols: Sequence[str],
     live: str = "_live",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """As-of join of two streaming DataFrames (see module docstring).
@@ -115,6 +118,8 @@ def stream_as_of_join(
     own columns, which are all returned with ``version_cols`` added.
     """
     ensure_streaming_settings(stream.sparkSession)
+    if buckets is None:
+        buckets = int(stream.sparkSession.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
     row_cols = stream.columns
     extra = [c for c in row_cols if c not in SHARED and c != stream_key]
     v_schema = versions.select(*version_cols).schema
