@@ -20,6 +20,7 @@ RECORD_ID = ["topic_partition", "log_offset"]
 
 
 def logs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One keyed log, with the session set up for payload decoding."""
     ensure_settings(spark)
     return read_log(spark, data_dir, name)
 
@@ -30,10 +31,6 @@ def with_fields(df: DataFrame, names: Sequence[str], value: str = "record_value"
     return df.select("*", *[field_text(doc, n).alias(n) for n in names])
 
 
-def site_text(value: str = "record_value"):
-    return field_text(decode(F.col(value)), "site")
-
-
 def latest_with_fields(
     spark: SparkSession, data_dir: str, name: str, key_as: str, names: Sequence[str], extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -53,10 +50,12 @@ def counted_reads(spark: SparkSession, data_dir: str, ts: bool = False) -> DataF
 
 
 def user_table(spark: SparkSession, data_dir: str, names: Sequence[str] = ("country",)) -> DataFrame:
+    """Present users keyed ``_user_key``, with the named field texts."""
     return latest_with_fields(spark, data_dir, USERS, "_user_key", names)
 
 
 def article_table(spark: SparkSession, data_dir: str, names: Sequence[str] = ("site",)) -> DataFrame:
+    """Present articles keyed ``_article_key``, with the named field texts."""
     return latest_with_fields(spark, data_dir, ARTICLES, "_article_key", names)
 
 
