@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m keylog", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job as <module>.<function> under keylog.plans, e.g. enrich.reads_by_country")
     parser.add_argument("data_dir", help="folder holding one Parquet table per log")

@@ -76,6 +76,7 @@ def site_titles_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_articles(log: DataFrame) -> DataFrame:
+    """Each article record with its route; the value is kept when it decodes, else NULL."""
     site = field_text(decode(F.col("record_value")), "site")
     tagged = route(log, [(name, site == s) for name, s in ROUTES], UNKNOWN_ROUTE)
     return tagged.select(
@@ -99,6 +100,7 @@ def route_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counted_sites(log: DataFrame) -> DataFrame:
+    """Article records that have a site text, with that text as ``site``."""
     return log.select(*RECORD_ID, "record_ts", field_text(decode(F.col("record_value")), "site").alias("site")).filter(
         F.col("site").isNotNull()
     )

@@ -103,6 +103,7 @@ def reads_by_site_and_country(spark: SparkSession, data_dir: str, echo: bool = T
 
 
 def site_country_counts(joined: DataFrame) -> DataFrame:
+    """Reads per ``site-country`` key of enriched reads."""
     return count_by(site_country(joined), "site_country", "site_country", "reads")
 
 

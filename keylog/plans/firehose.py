@@ -40,6 +40,7 @@ def event_columns(line: Column) -> list[Column]:
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
+    """Firehose lines as typed events, keyed by file and line number."""
     return lines.select("file_name", "line_no", *event_columns(F.col("line")))
 
 

@@ -35,6 +35,7 @@ def merge_users(spark: SparkSession, target: str, batch: DataFrame) -> int:
 
 
 def current_users(spark: SparkSession, target: str) -> DataFrame:
+    """The merged users table: present users only."""
     return read_current(spark, target, keep=["user_id", "name", "country", "updated_ts"])
 
 
@@ -57,4 +58,5 @@ def merge_articles(spark: SparkSession, target: str, batch: DataFrame) -> int:
 
 
 def current_articles(spark: SparkSession, target: str) -> DataFrame:
+    """The merged latest-article table: present articles only."""
     return read_current(spark, target, keep=["record_key", "record_value", "topic_partition", "log_offset"])

@@ -14,6 +14,7 @@ PROFILED = (("articles", ARTICLES, True), ("users", USERS, True), ("reads", READ
 
 
 def profile(log: DataFrame, topic: str, json: bool) -> DataFrame:
+    """One profile row for one log."""
     value = F.col("record_value")
     undecodable = (
         F.count_if(value.isNotNull() & ~decodes(value)) if json else F.lit(None).cast("long")

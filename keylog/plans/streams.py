@@ -53,6 +53,7 @@ def final_counts(spark: SparkSession, run: str, key: str, count_name: str) -> Da
 
 
 def copy_log_run(spark: SparkSession, data_dir: str, name: str, run: str) -> DataFrame:
+    """Copy a log as a stream into files and read them back."""
     append_to_files(_stream(spark, data_dir, name), f"{run}/out", f"{run}/checkpoint")
     back = read_output(spark, f"{run}/out", LOG_SCHEMA)
     return back.select("record_key", "record_value", "topic_partition", "log_offset", "record_ts")
@@ -72,6 +73,7 @@ def scan_reads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reads_per_reader_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Reads per reader counted by a resumable stream; the last total per reader."""
     reads = _stream(spark, data_dir, READS)
     counted = reads.filter(F.col("record_value").isNotNull()).select(F.col("record_key").alias("user_id"))
     count_updates(counted, "user_id", "reads", f"{run}/updates", f"{run}/checkpoint")
@@ -84,6 +86,7 @@ def reads_per_reader_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def articles_by_site_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Article records per site counted by a resumable stream; the last total per site."""
     sites = counted_sites(_stream(spark, data_dir, ARTICLES)).select("site")
     count_updates(sites, "site", "articles", f"{run}/updates", f"{run}/checkpoint")
     return final_counts(spark, run, "site", "articles")
@@ -98,6 +101,7 @@ def articles_by_site_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_titles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """bbc titles appended to files by a resumable stream, read back."""
     append_to_files(bbc_titles(_stream(spark, data_dir, ARTICLES)), f"{run}/out", f"{run}/checkpoint")
     return read_output(spark, f"{run}/out", TITLES_SCHEMA)
 
@@ -108,6 +112,7 @@ def site_titles_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_articles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Article records routed to four outputs by a resumable stream, read back."""
     routed = routed_articles(_stream(spark, data_dir, ARTICLES))
     append_to_files(routed, f"{run}/out", f"{run}/checkpoint", partition_by=["route"])
     back = read_output(spark, f"{run}/out", ROUTED_SCHEMA)
@@ -120,6 +125,7 @@ def route_articles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fan_out_titles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """bbc titles delivered to a text output and the console per micro-batch, read back."""
     titles = bbc_titles(_stream(spark, data_dir, ARTICLES))
     fan_out(titles, f"{run}/text", f"{run}/console", f"{run}/checkpoint", "bbc-titles", "article_id", "title")
     text = read_batches(spark, f"{run}/text", TITLES_SCHEMA).withColumn("sink", F.lit("text"))
@@ -139,6 +145,7 @@ def fan_out_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_latest_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The latest article per id kept by a resumable stream; the final table."""
     latest_updates(_stream(spark, data_dir, ARTICLES), f"{run}/updates", f"{run}/checkpoint")
     updates = read_batches(spark, f"{run}/updates", LATEST_SCHEMA)
     final = last_per_key(updates, "record_key").filter(F.col("op") == "upsert")
@@ -171,6 +178,7 @@ def _enriched_stream(spark: SparkSession, data_dir: str, article_names: list[str
 
 
 def reads_by_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Reads per country of the user current at each read, counted by a resumable stream."""
     joined = _with_users(spark, data_dir)
     count_updates(joined.select("country"), "country", "reads", f"{run}/updates", f"{run}/checkpoint")
     return final_counts(spark, run, "country", "reads")
@@ -182,6 +190,7 @@ def reads_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reads_by_site_and_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The flagship count over the logs as streams, resumable; the last total per key."""
     joined = _enriched_stream(spark, data_dir, ["site"])
     keyed = joined.select(composite_key(F.col("site"), F.col("country")).alias("site_country"))
     count_updates(keyed, "site_country", "reads", f"{run}/updates", f"{run}/checkpoint")
@@ -194,6 +203,7 @@ def reads_by_site_and_country_stream(spark: SparkSession, data_dir: str) -> Data
 
 
 def reads_enriched_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Reads enriched as of their time, appended to files by a resumable stream, read back."""
     joined = _enriched_stream(spark, data_dir, ["site", "title"]).select(
         *RECORD_ID, "user_id", "article_id", "country", "site", "title"
     )

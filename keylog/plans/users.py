@@ -41,6 +41,7 @@ FLAT_USERS_SCHEMA = "user_id STRING, name STRING, country STRING, updated_ts TIM
 
 
 def flat_users(log: DataFrame) -> DataFrame:
+    """The latest user per id with name, country and update time."""
     table = latest_table(log.select("record_key", "record_value", "log_offset", "record_ts"))
     return with_fields(table, ["name", "country"]).select(
         F.col("record_key").alias("user_id"), "name", "country", F.col("record_ts").alias("updated_ts")

@@ -43,6 +43,7 @@ def write_output(
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read an output written by ``write_output`` with its schema."""
     return spark.read.format(fmt).schema(schema).load(path)
 
 

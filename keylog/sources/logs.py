@@ -25,6 +25,7 @@ READS = "read_log"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table under a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -34,6 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of one keyed log in the record layout."""
     return spark.read.schema(LOG_SCHEMA).parquet(table_path(data_dir, name))
 
 

@@ -15,6 +15,7 @@ STATE_STORE = {
 
 
 def ensure_streaming_settings(spark: SparkSession) -> None:
+    """Use the RocksDB state store for the session's streaming queries."""
     for key, value in STATE_STORE.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
