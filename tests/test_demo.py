@@ -94,3 +94,21 @@ def test_unknown_readers_count_as_unknown(spark, odd_dir):
     assert got["null"] == 1
     # 109 signed up after its first read, but the snapshot join sees the final table.
     assert got["Denmark"] == 2
+
+
+def test_sinks_keep_values_exact(spark, odd_dir):
+    from keylog.plans import reads
+    from tests.compare import table_rows
+
+    log = {(r["topic_partition"], r["log_offset"]): r for r in table_rows(odd_dir, "article_log")}
+    lines = {(r[0], r[1]): r[2] for r in rows_of(articles.console_articles(spark, odd_dir, echo=False))}
+    for k, r in log.items():
+        key = "null" if r["record_key"] is None else r["record_key"]
+        value = "null" if r["record_value"] is None else r["record_value"]
+        assert lines[k] == f"[articles]: {key}, {value}"
+    written = {(r[0], r[1]): r[3] for r in rows_of(articles.sink_articles_json(spark, odd_dir))}
+    assert written[next(k for k, r in log.items() if r["record_key"] == "6" and r["record_value"] is None)] is None
+    assert written[next(k for k, r in log.items() if r["record_key"] == "9")] is None  # damaged payload
+    assert written[next(k for k, r in log.items() if r["record_key"] == "12")].startswith("  {")
+    read_log = {(r["topic_partition"], r["log_offset"]): (r["record_key"], r["record_value"]) for r in table_rows(odd_dir, "read_log")}
+    assert {(r[0], r[1]): (r[2], r[3]) for r in rows_of(reads.sink_reads_text(spark, odd_dir))} == read_log
