@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Keyed state of the as-of processor lives in RocksDB; the provider must stay
-# the same for every run of a checkpoint.
+# Streaming state lives in RocksDB (the provider must stay the same for every
+# run of a checkpoint); commits write a changelog instead of full snapshots.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def ensure_streaming_settings(spark: SparkSession) -> None:
-    """Use the RocksDB state store for the session's streaming queries."""
+    """Use the RocksDB state store, with changelog commits, for streaming queries."""
     for key, value in STATE_STORE.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
