@@ -112,3 +112,17 @@ def test_sinks_keep_values_exact(spark, odd_dir):
     assert written[next(k for k, r in log.items() if r["record_key"] == "12")].startswith("  {")
     read_log = {(r["topic_partition"], r["log_offset"]): (r["record_key"], r["record_value"]) for r in table_rows(odd_dir, "read_log")}
     assert {(r[0], r[1]): (r[2], r[3]) for r in rows_of(reads.sink_reads_text(spark, odd_dir))} == read_log
+
+
+def test_feed_and_country_changelog(spark, demo_dir):
+    feed = rows_of(articles.article_feed(spark, demo_dir, echo=False))
+    assert sorted(r[2] for r in feed) == [str(i) for i in range(1, 9)]
+    assert all(r[3] is not None for r in feed)
+    changelog = rows_of(enrich.reads_by_country_changelog(spark, demo_dir))
+    assert len(changelog) == 15
+    totals: dict[str, list[int]] = {}
+    for _, _, country, total in sorted(changelog, key=lambda r: r[3]):
+        totals.setdefault(country, []).append(total)
+    assert {c: sorted(t) for c, t in totals.items()} == {
+        "Norway": [1, 2, 3, 4, 5], "Spain": [1, 2, 3, 4, 5], "Poland": [1, 2, 3], "Hungary": [1, 2],
+    }
