@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keylog.functions.payloads import decode, decoded_flag, field_text, json_type
 from keylog.operators.counts import count_by
+from keylog.operators.sequence import with_previous
 from keylog.operators.tables import latest_table
 from keylog.plans.common import RECORD_ID, logs, with_fields
 from keylog.session import fresh_dir
@@ -58,3 +59,37 @@ def users_flat(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present users per country text of their latest record."""
     return count_by(flat_users(logs(spark, data_dir, USERS)), "country", "country", "users")
+
+
+def user_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a user's country between consecutive records that both decode.
+
+    A move is a record whose country text differs from the user's previous
+    record (by offset), both having a country. ``moved_at`` is the new record's
+    time. Deletes and undecodable records break the chain: a user who comes
+    back after a delete starts afresh.
+    """
+    log = logs(spark, data_dir, USERS).filter(F.col("record_key").isNotNull())
+    doc = decode(F.col("record_value"))
+    versions = log.select(
+        F.col("record_key").alias("user_id"),
+        *RECORD_ID,
+        "record_ts",
+        doc.isNotNull().alias("live"),
+        field_text(doc, "country").alias("country"),
+    )
+    paired = with_previous(versions, "user_id", "log_offset", ["live", "country"])
+    moved = (
+        F.col("live")
+        & F.col("prev_live")
+        & F.col("country").isNotNull()
+        & F.col("prev_country").isNotNull()
+        & (F.col("country") != F.col("prev_country"))
+    )
+    return paired.filter(moved).select(
+        "user_id",
+        F.col("prev_country").alias("from_country"),
+        F.col("country").alias("to_country"),
+        F.col("record_ts").alias("moved_at"),
+        *RECORD_ID,
+    )

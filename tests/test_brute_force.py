@@ -245,3 +245,22 @@ def test_reads_by_country_daily(spark, case):
                 expected[(by_id[k]["record_ts"].date(), c)] += 1
     got = {(r[0], r[1]): r[2] for r in rows_of(asof.reads_by_country_daily(spark, path))}
     assert got == dict(expected)
+
+
+def test_user_country_moves(spark, case):
+    path, R, U, A = case
+    expected = set()
+    by_user: dict[str, list] = {}
+    for r in U:
+        if r["record_key"] is not None:
+            by_user.setdefault(r["record_key"], []).append(r)
+    for uid, rows in by_user.items():
+        rows.sort(key=lambda r: r["log_offset"])
+        for before, after in zip(rows, rows[1:]):
+            if bf.decodes(before["record_value"]) and bf.decodes(after["record_value"]):
+                c0 = bf.field_text(before["record_value"], "country")
+                c1 = bf.field_text(after["record_value"], "country")
+                if c0 is not None and c1 is not None and c0 != c1:
+                    expected.add((uid, c0, c1, after["topic_partition"], after["log_offset"]))
+    got = {(r[0], r[1], r[2], r[4], r[5]) for r in rows_of(users.user_country_moves(spark, path))}
+    assert got == expected

@@ -225,3 +225,18 @@ def test_running_and_interval_totals_match_a_model(spark, rows):
         for r in interval_totals(df, "key").collect()
     }
     assert got_iv == per_interval
+
+
+def test_with_previous_across_chunks(spark):
+    from keylog.operators.sequence import with_previous
+
+    rows = [(k, o, f"{k}{o}") for k in ("a", "b") for o in range(0, 60, 7)] + [("c", 5, "c5")]
+    df = spark.createDataFrame(rows, "k STRING, o BIGINT, v STRING")
+    got = {(r["k"], r["o"]): (r["prev_exists"], r["prev_v"]) for r in with_previous(df, "k", "o", ["v"], chunk=10).collect()}
+    expected = {}
+    for k in ("a", "b", "c"):
+        prev = None
+        for _, o, v in sorted(r for r in rows if r[0] == k):
+            expected[(k, o)] = (prev is not None, prev)
+            prev = v
+    assert got == expected
