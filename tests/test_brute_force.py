@@ -264,3 +264,16 @@ def test_user_country_moves(spark, case):
                     expected.add((uid, c0, c1, after["topic_partition"], after["log_offset"]))
     got = {(r[0], r[1], r[2], r[4], r[5]) for r in rows_of(users.user_country_moves(spark, path))}
     assert got == expected
+
+
+def test_article_title_history(spark, case):
+    path, R, U, A = case
+    current = bf.as_of(R, A, "record_value")
+    counts = Counter((a["record_key"], a["log_offset"]) for a in current.values() if a is not None)
+    expected = {
+        (a["record_key"], a["log_offset"]): (bf.field_text(a["record_value"], "title"), counts.get((a["record_key"], a["log_offset"]), 0))
+        for a in A
+        if a["record_key"] is not None and bf.decodes(a["record_value"])
+    }
+    got = {(r[0], r[4]): (r[1], r[5]) for r in rows_of(asof.article_title_history(spark, path))}
+    assert got == expected
