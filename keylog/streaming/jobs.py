@@ -22,19 +22,34 @@ def append_to_files(stream: DataFrame, output: str, checkpoint: str, partition_b
     run_to_end(writer, checkpoint)
 
 
-def _count_writer(counted: DataFrame, key: str, count_name: str, output: str):
+def _count_writer(counted: DataFrame, key: str, count_name: str, output: str, echo_label: str | None = None):
     ensure_streaming_settings(counted.sparkSession)
     totals = counted.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    return totals.writeStream.outputMode("update").foreachBatch(batch_writer(output))
+    write = batch_writer(output)
+    if echo_label is None:
+        return totals.writeStream.outputMode("update").foreachBatch(write)
 
+    from keylog.sinks.console import console_line, print_lines
+
+    def write_and_print(df: DataFrame, batch_id: int) -> None:
+        write(df, batch_id)
+        written = df.sparkSession.read.parquet(batch_path(output, batch_id))
+        print_lines(written.select(console_line(echo_label, F.col(key), F.col(count_name)).alias("line")))
+
+    return totals.writeStream.outputMode("update").foreachBatch(write_and_print)
 
-def count_updates(counted: DataFrame, key: str, count_name: str, output: str, checkpoint: str) -> None:
+
+def count_updates(
+    counted: DataFrame, key: str, count_name: str, output: str, checkpoint: str, echo_label: str | None = None
+) -> None:
     """Running count per key; each micro-batch writes the changed totals (update mode).
 
     Totals live in the query's state store and never expire, so late records
-    are always counted. Runs until the available input is processed.
+    are always counted. With ``echo_label`` each batch's changed totals are also
+    printed as ``[label]: key, total`` lines. Runs until the available input is
+    processed.
     """
-    run_to_end(_count_writer(counted, key, count_name, output), checkpoint)
+    run_to_end(_count_writer(counted, key, count_name, output, echo_label), checkpoint)
 
 
 def start_count_updates(

@@ -178,3 +178,15 @@ def test_empty_logs(spark, tmp_path):
         spark.createDataFrame([], LOG_SCHEMA).write.parquet(os.path.join(empty, f"{name}.parquet"))
     assert rows_of(streams.reads_per_reader_run(spark, empty, str(tmp_path / "run"))) == []
     assert rows_of(article_jobs.route_articles(spark, empty)) == []
+
+
+def test_count_updates_can_print(spark, odd_dir, tmp_path):
+    from keylog.sources.logs import stream_table
+    from keylog.streaming.jobs import count_updates
+    from keylog.streaming.sinks import last_per_key, read_batches
+
+    log = stream_table(spark, odd_dir, "article_log").selectExpr("record_key AS k")
+    count_updates(log, "k", "n", str(tmp_path / "u"), str(tmp_path / "c"), echo_label="articles-per-key")
+    got = rows_of(last_per_key(read_batches(spark, str(tmp_path / "u"), "k STRING, n BIGINT"), "k"))
+    expected = rows_of(spark.read.parquet(f"{odd_dir}/article_log.parquet").filter("record_key IS NOT NULL").groupBy("record_key").count())
+    assert same_bag(got, expected)
