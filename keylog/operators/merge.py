@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +31,9 @@ def current_version(spark: SparkSession, target: str) -> int | None:
     """Highest committed version number under ``target``, or None for a new target."""
     try:
         versions = spark.read.parquet(target).select("version").distinct().collect()
-    except Exception as err:  # a target that does not exist yet
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+            return None  # a target that has not been written yet
         raise
     return max((r[0] for r in versions), default=None)
 
