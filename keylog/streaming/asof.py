@@ -77,9 +77,13 @@ def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schem
                             values[c][i] = seed[j + 1]
 
             if is_version.any():
+                # A delete leaves no entry: a missing version and a dead one join alike.
                 versions = pdf.loc[is_version, ["asof_key", "asof_live", *version_cols]]
                 for row in versions.groupby("asof_key", sort=False).tail(1).itertuples(index=False):
-                    self.current.updateValue((row[0],), (bool(row[1]), *row[2:]))
+                    if row[1]:
+                        self.current.updateValue((row[0],), (True, *row[2:]))
+                    elif self.current.containsKey((row[0],)):
+                        self.current.removeKey((row[0],))
 
             keep = reads if keep_misses else reads & live
             out = pdf.loc[keep, row_cols].reset_index(drop=True)
