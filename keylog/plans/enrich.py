@@ -25,6 +25,7 @@ from keylog.sinks.console import console_line, print_lines
 from keylog.sinks.outputs import materialize
 from keylog.sources.logs import ARTICLES, READS, USERS
 
+# Articles kept per site by the top-articles report.
 TOP_ARTICLES = 10
 
 
