@@ -126,3 +126,16 @@ def test_feed_and_country_changelog(spark, demo_dir):
     assert {c: sorted(t) for c, t in totals.items()} == {
         "Norway": [1, 2, 3, 4, 5], "Spain": [1, 2, 3, 4, 5], "Poland": [1, 2, 3], "Hungary": [1, 2],
     }
+
+
+def test_case_and_blanks_in_sites_route_to_unknown(spark, odd_dir):
+    routes = {(r[3], r[4] is None): r[0] for r in rows_of(articles.route_articles(spark, odd_dir))}
+    by_key = {}
+    for (key, _), route in routes.items():
+        by_key.setdefault(key, set()).add(route)
+    assert by_key["10"] == {"Unknown-Articles"}  # site 'BBC'
+    assert by_key["9"] == {"Unknown-Articles"}  # damaged payload
+    assert by_key["11"] == {"CNN-Articles"}  # repeated name keeps the last value
+    assert by_key["16"] == {"BBC-Articles"}  # escaped 'bbc'
+    titles = {r[2] for r in rows_of(articles.site_titles(spark, odd_dir, echo=False))}
+    assert "10" not in titles and "16" in titles and "12" in titles
