@@ -30,6 +30,7 @@ def running_totals(
     tiebreak: Sequence[str] = ("topic_partition", "log_offset"),
     total: str = "total",
     bucket_seconds: int = 60,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Changelog of a count: each row gets its key's running total at that row.
 
@@ -37,9 +38,15 @@ def running_totals(
     in the order ``(ts, *tiebreak)``, so per key the totals run 1, 2, ... with no
     gaps. Rows are numbered within ``(key, time bucket)`` and shifted by the
     counts of the key's earlier buckets, so a few hot keys still spread over
-    many tasks.
+    many tasks. When ``hot`` (``_jk`` column, as from
+    ``keylog.operators.skew.hot_keys``) is given, only those keys are cut into
+    time buckets and every other key keeps one bucket.
     """
     b = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    if hot is not None:
+        flags = F.broadcast(hot.select(F.col("_jk").alias("_hk"), F.lit(True).alias("_hot")))
+        df = df.join(flags, F.col(key) == F.col("_hk"), "left").drop("_hk")
+        b = F.when(F.col("_hot"), b).otherwise(F.lit(0).cast("long"))
     numbered = df.withColumn("_b", b).withColumn(
         "_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts, *tiebreak))
     )
@@ -57,9 +64,8 @@ def running_totals(
         )
         .drop("_n")
     )
-    return numbered.join(before, [key, "_b"]).withColumn(total, (F.col("_before") + F.col("_rn")).cast("long")).drop(
-        "_b", "_rn", "_before"
-    )
+    out = numbered.join(before, [key, "_b"]).withColumn(total, (F.col("_before") + F.col("_rn")).cast("long"))
+    return out.drop("_b", "_rn", "_before", *(["_hot"] if hot is not None else []))
 
 
 def interval_totals(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keylog.functions.payloads import decode, decoded_flag, decodes, field, field_text, json_type
 from keylog.operators.counts import count_by, running_totals
+from keylog.operators.skew import hot_keys
 from keylog.operators.tables import latest_table
 from keylog.operators.transforms import branch_index, filter_records, map_values, route
 from keylog.operators.validate import require_none
@@ -118,7 +119,8 @@ def articles_by_site(spark: SparkSession, data_dir: str, echo: bool = True) -> D
 def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-site count as a changelog: each counted record with its site's new total."""
     sites = counted_sites(logs(spark, data_dir, ARTICLES))
-    return running_totals(sites, "site").select(*RECORD_ID, "site", "total")
+    # Sites are few and some are hot; the articles log is small enough to find them first.
+    return running_totals(sites, "site", hot=hot_keys(sites, "site")).select(*RECORD_ID, "site", "total")
 
 
 def filter_cnn(spark: SparkSession, data_dir: str) -> DataFrame:

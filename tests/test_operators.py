@@ -211,11 +211,12 @@ def test_running_and_interval_totals_match_a_model(spark, rows):
     for p, k, ts, o in sorted(data, key=lambda r: (r[2], r[0], r[3])):
         seen[k] = seen.get(k, 0) + 1
         expected[(p, o)] = seen[k]
-    got = {
-        (r["topic_partition"], r["log_offset"]): r["total"]
-        for r in running_totals(df, "key", bucket_seconds=4).collect()
-    }
-    assert got == expected
+    for hot in (None, spark.createDataFrame([("x", 2)], "_jk STRING, _splits INT")):
+        got = {
+            (r["topic_partition"], r["log_offset"]): r["total"]
+            for r in running_totals(df, "key", bucket_seconds=4, hot=hot).collect()
+        }
+        assert got == expected
     per_interval: dict[tuple, int] = {}
     for _, k, ts, _ in data:
         start = (ts - T0).total_seconds() // 5 * 5
