@@ -65,16 +65,19 @@ def _processor(version_cols: Sequence[str], row_cols: Sequence[str], state_schem
             for c in version_cols:
                 values[c][in_batch] = pdf[c].to_numpy(dtype=object)[idx]
             if from_state.any() and self.current.exists():
+                # One state lookup per distinct key, then a vectorised lookup per row.
                 seeds = {}
                 for k in pd.unique(keys[from_state]):
-                    seeds[k] = self.current.getValue((k,))
-                rows_from_state = np.flatnonzero(from_state)
-                for i in rows_from_state:
-                    seed = seeds[keys[i]]
+                    seed = self.current.getValue((k,))
                     if seed is not None:
-                        live[i] = bool(seed[0])
-                        for j, c in enumerate(version_cols):
-                            values[c][i] = seed[j + 1]
+                        seeds[k] = seed
+                if seeds:
+                    table = pd.DataFrame.from_dict(seeds, orient="index", columns=["live", *version_cols])
+                    rows_from_state = np.flatnonzero(from_state)
+                    found = table.reindex(keys[rows_from_state])
+                    live[rows_from_state] = found["live"].fillna(False).to_numpy(dtype=bool)
+                    for c in version_cols:
+                        values[c][rows_from_state] = found[c].to_numpy(dtype=object)
 
             if is_version.any():
                 # A delete leaves no entry: a missing version and a dead one join alike.
