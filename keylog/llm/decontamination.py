@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.llm.common import chunks, documents
+from keylog.llm.common import chunks, cut, documents, text_key
 from keylog.llm.words import PUNCTUATION, word_hashes
 from keylog.sources.logs import read_table
 
@@ -190,6 +190,13 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", F.coalesce(part(1), "text").alias("question"), part(2).alias("answer"))
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
+    """``docs`` without those that hold any of the items."""
+    named = docs.select(text_key("doc_id", "text").alias("doc_id"), "text")
+    leaks = cut(contaminated(named, items, **limits).select(F.col("doc_id").alias("_node")).distinct())
+    return docs.join(leaks, text_key("doc_id", "text") == F.col("_node"), "left_anti")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return contaminated(documents(spark, data_dir), questions_and_answers(read_table(spark, data_dir, "benchmark")))

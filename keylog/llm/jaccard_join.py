@@ -238,11 +238,12 @@ def spanning_edges(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``(doc_id, class_id, n_links)`` for every row of ``docs``.
+    """``(node, doc_id, class_id, n_links, stays)`` for every row of ``docs (doc_id, text)``.
 
     ``n_links`` counts the other documents at or above the threshold;
     ``class_id`` is the smallest id among those linked to a document directly or
-    through others, and its own id if there are none.
+    through others, and its own id if there are none. ``node`` names the row by
+    id and text, and ``stays`` is true for one node of each class.
     """
     keyed = docs.select("doc_id", "text", text_key("doc_id", "text").alias("node"))
     sketches = cut(sketch(keyed, n))
@@ -276,16 +277,31 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
     names = classes.groupBy("component").agg(F.min("first_id").alias("class_id"))
     classes = cut(
         classes.join(names, "component").select(
-            "set_a", "set_b", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+            "set_a", "set_b", "component", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
         )
     )
     return (
-        sketches.select("doc_id", "set_a", "set_b")
+        sketches.select("node", "doc_id", "set_a", "set_b")
         .join(classes, ["set_a", "set_b"], "left")
-        .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select(
+            "node",
+            "doc_id",
+            F.coalesce("class_id", "doc_id").alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce(F.col("component") == F.col("node"), F.lit(True)).alias("stays"),
+        )
     )
 
 
+def one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one document of each class of similar ones."""
+    found = similar_documents(docs, n, threshold).filter("stays")
+    kept = cut(found.groupBy(F.col("node").alias("_node")).agg((F.count("*") > 1).alias("_repeated")))
+    joined = docs.join(kept, text_key("doc_id", "text") == F.col("_node"))
+    single, repeated = joined.filter("not _repeated"), joined.filter("_repeated").dropDuplicates(["_node"])
+    return single.union(repeated).select(*docs.columns)
+
+
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document: 5-word n-grams, similarity 0.8 or more."""
-    return similar_documents(documents(spark, data_dir))
+    return similar_documents(documents(spark, data_dir)).select("doc_id", "class_id", "n_links")

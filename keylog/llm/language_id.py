@@ -179,6 +179,11 @@ def predicted(text: str | Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without those whose language can't be told, after learning from their own labels."""
+    return docs.withColumn("_p", predicted("text", train(docs))).filter(F.col("_p.lang_pred") != UNKNOWN).select(*docs.columns)
+
+
 def held_out() -> Column:
     """Whether a document is kept from training: a third of them, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
