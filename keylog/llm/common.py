@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.session import fresh_dir, state_root
+from keylog.session import fresh_dir
 from keylog.sources.logs import read_table
 
 # Texts handed to numpy at once, in characters; bounds the arrays built per step.
@@ -33,9 +33,13 @@ def cut(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for files that tasks write themselves."""
-    return state_root(spark)
+def small_side(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """``table``, to be broadcast if it has at most ``rows`` rows.
+
+    For tables of a few numbers a row that were just :func:`cut`, so that
+    counting them reads file footers only. Larger ones are joined by a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
 
 
 def chunks(texts: list[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:

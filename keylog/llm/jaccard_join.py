@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.llm.common import chunks, cut, documents, text_key, whole_groups
+from keylog.llm.common import chunks, cut, documents, small_side, text_key, whole_groups
 from keylog.llm.components import connected_components
 from keylog.llm.words import U64, gram_hashes, mix, word_hashes
 
@@ -265,7 +265,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
         F.greatest(F.ceil(F.count("*") / EXACT_BLOCK), F.ceil(F.sum("n_grams") / EXACT_GRAMS)).alias("_blocks")
     )
     members = cut(members.join(blocks, "component").select("node", "component", "copies", "_blocks"))
-    exact = cut(exact_links(pair_blocks(keyed.join(members, "node"), "component", "_blocks"), n, threshold))
+    exact = cut(exact_links(pair_blocks(keyed.join(small_side(members), "node"), "component", "_blocks"), n, threshold))
 
     links = exact.groupBy("node").agg(F.sum("links").alias("links"))
     joined = connected_components(exact.select(F.col("node").alias("src"), F.col("leader").alias("dst")))
@@ -295,11 +295,14 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
 
 def one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one document of each class of similar ones."""
-    found = similar_documents(docs, n, threshold).filter("stays")
-    kept = cut(found.groupBy(F.col("node").alias("_node")).agg((F.count("*") > 1).alias("_repeated")))
-    joined = docs.join(kept, text_key("doc_id", "text") == F.col("_node"))
-    single, repeated = joined.filter("not _repeated"), joined.filter("_repeated").dropDuplicates(["_node"])
-    return single.union(repeated).select(*docs.columns)
+    found = similar_documents(docs, n, threshold).groupBy(F.col("node").alias("_node"))
+    odd = cut(found.agg(F.max("stays").alias("_stays"), F.count("*").alias("_rows")).filter("not _stays or _rows > 1"))
+    node = text_key("doc_id", "text")
+    single = docs.join(small_side(odd), node == F.col("_node"), "left_anti")
+    # Rows that repeat an id and text share a node, of which one row stays.
+    repeated = cut(odd.filter("_stays"))
+    repeated = docs.join(small_side(repeated), node == F.col("_node")).dropDuplicates(["_node"])
+    return single.union(repeated.select(*docs.columns))
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.llm.common import cut, documents, text_key
+from keylog.llm.common import cut, documents, small_side, text_key
 
 # Each kind's pattern, a string that every match holds or a pattern for it, and the general
 # term that replaces it. Starting only where a run of the first class starts, and never giving
@@ -34,8 +34,6 @@ IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 WORD = r"\p{L}[\p{L}\p{N}'-]{2,}+"
 # Code points on either side of an entity whose words may give it away.
 REACH = 60
-# Words looked up in all documents are broadcast up to this number: 8 bytes each, 16 MB in all.
-BROADCAST_WORDS = 2_000_000
 
 SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
@@ -116,9 +114,8 @@ def revealing_words(found: DataFrame, docs: DataFrame, generalise_at: float, rem
     pairs = cut(pairs.filter(F.col("texts") >= least_texts).join(holders, "entity"))
 
     wanted = cut(pairs.select(F.xxhash64("word").alias("h")).distinct())
-    side = F.broadcast(wanted) if wanted.count() <= BROADCAST_WORDS else wanted
     said = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
-    counts = docs.select(F.explode(said).alias("h")).join(side, "h").groupBy("h").agg(F.count("*").alias("with_word"))
+    counts = docs.select(F.explode(said).alias("h")).join(small_side(wanted), "h").groupBy("h").agg(F.count("*").alias("with_word"))
 
     total = found.count()
     # No word tells more about an entity than the entity's own information content.
