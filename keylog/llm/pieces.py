@@ -20,6 +20,9 @@ class PieceMemo(dict):
     Keeps the first ``limit`` short pieces it meets, which hold a corpus's
     frequent words; others are computed again in each batch that has them, so
     memory stays bounded whatever the texts hold.
+
+    A piece's key lacks the blank that leads it. A text's first piece, which has
+    no such blank, gets one as its key: other keys never begin with a blank.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 500_000, longest: int = 32):
@@ -28,18 +31,18 @@ class PieceMemo(dict):
 
     def look_up(self, texts: list[str], whole: tuple[str, ...] = ()) -> list[list]:
         """The results of each text's pieces, in order. Texts holding a string of ``whole`` stay uncut."""
-        cut = [[t] if any(s in t for s in whole) else pieces(t) for t in texts]
-        new = list(set().union(*cut).difference(self))
-        room = self.limit - len(self)
-        self.update(zip(new, self.compute(new)))
-        found = [list(map(self.__getitem__, p)) for p in cut]
-        for i, piece in enumerate(new):
-            if i >= room or len(piece) > self.longest:
-                del self[piece]
-        return found
-
-
-def pieces(text: str) -> list[str]:
-    """``text`` cut before every blank that a visible character follows."""
-    first, *rest = BORDER.split(text)
-    return [first, *[" " + p for p in rest]] if first else [" " + p for p in rest]
+        keys, ends = [], [0]
+        for text in texts:
+            parts = [text] if any(s in text for s in whole) else BORDER.split(text)
+            parts[0] = " " + parts[0]
+            keys += parts
+            ends.append(len(keys))
+        found = list(map(self.get, keys))
+        missing = [i for i, value in enumerate(found) if value is None]
+        new = list(dict.fromkeys([keys[i] for i in missing]))
+        computed = dict(zip(new, self.compute([k[1:] if k[0] == " " else " " + k for k in new])))
+        for i in missing:
+            found[i] = computed[keys[i]]
+        room = max(0, self.limit - len(self))
+        self.update((k, computed[k]) for k in new[:room] if len(k) <= self.longest)
+        return [found[a:b] for a, b in zip(ends[:-1], ends[1:])]

@@ -86,7 +86,7 @@ def write_token_files(
     """Encode ``docs`` and write them to a new folder ``path`` in ascending order of ``id_col``."""
     ordered = (
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-        .repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id", "text")
+        .repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
     rows = ordered.select("doc_id", token_ids("text", tokenizer_file, end_id).alias("ids"))
