@@ -6,14 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.session import fresh_dir
 from keylog.sources.logs import read_table
 
-# Texts handed to numpy at once, in characters; bounds the arrays built per step.
-CHUNK_CHARS = 1_000_000
+# Texts handed to numpy at once, in bytes; bounds the arrays built per step.
+CHUNK_BYTES = 1_000_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +43,19 @@ def small_side(table: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= rows else table
 
 
-def chunks(texts: list[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive runs of texts of about ``limit`` characters, with the index of each run's first.
+def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive runs of texts of at most ``limit`` bytes, with the index of each run's first.
 
-    A null text counts as empty. One text longer than ``limit`` is a run of its own.
+    Only one run at a time is held as Python strings. A null text counts as
+    empty. A text longer than ``limit`` is a run of its own.
     """
-    start, held, size = 0, [], 0
-    for i, text in enumerate(texts):
-        text = text or ""
-        if held and size + len(text) > limit:
-            yield start, held
-            start, held, size = i, [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield start, held
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield start, [text or "" for text in texts.slice(start, stop - start).to_pylist()]
+        start = stop
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -172,7 +172,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.7, over
             shards, longest = index.value
             for batch in batches:
                 ids, hits = batch.column("doc_id").to_pylist(), []
-                for start, part in chunks(batch.column("text").to_pylist()):
+                for start, part in chunks(batch.column("text")):
                     hits += [(ids[start + t], *rest) for t, *rest in find_items(part, shards, longest, threshold, overlap)]
                 columns = list(zip(*hits)) or [()] * 5
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]

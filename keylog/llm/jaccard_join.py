@@ -48,7 +48,7 @@ EXACT_BLOCK, EXACT_GRAMS = 256, 1_000_000
 SKETCH = "node long, doc_id long, set_a long, set_b long, n_grams long, bands array<long>, minima binary"
 
 
-def gram_sets(texts: list[str], n: int) -> Iterator[np.ndarray]:
+def gram_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> Iterator[np.ndarray]:
     """Each text's distinct n-gram hashes, sorted."""
     for _, part in chunks(texts):
         grams, bounds = gram_hashes(*word_hashes(part), n)
@@ -78,7 +78,7 @@ def sketch(docs: DataFrame, n: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {name: [] for name in ("set_a", "set_b", "n_grams", "bands", "minima")}
-            for grams in gram_sets(batch.column("text").to_pylist(), n):
+            for grams in gram_sets(batch.column("text"), n):
                 minima = min_hashes(grams)
                 rows["set_a"].append(int(mix(grams).sum().astype(np.int64)))
                 rows["set_b"].append(int(mix(~grams).sum().astype(np.int64)))
@@ -205,7 +205,7 @@ def exact_links(groups: DataFrame, n: int, threshold: float) -> DataFrame:
                     continue
                 part = part.take(at)
                 copies, block = part.column("copies").to_numpy(), part.column("blk").to_numpy()
-                sets = list(gram_sets(part.column("text").to_pylist(), n))
+                sets = list(gram_sets(part.column("text"), n))
                 size, both = np.array([len(s) for s in sets]), shared_counts(sets)
                 union = size[:, None] + size[None, :] - both
                 linked = both >= threshold * union - 1e-9

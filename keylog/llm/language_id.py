@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keylog.llm.common import chunks, documents
+from keylog.llm.common import chunks, cut, documents, small_side
 
 # Widely spoken languages by family, as ISO 639-1 codes.
 FAMILIES = {
@@ -150,10 +150,11 @@ def train(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, part in chunks(batch.column("text").to_pylist()):
+            for start, part in chunks(batch.column("text")):
                 rows = [row.astype(np.float32).tobytes() for row in letter_counts(part)]
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(start, len(part)), pa.array(rows, pa.binary())], ["lang", "counts"])
 
+    chosen = small_side(cut(chosen))
     sample = labelled.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text").mapInArrow(count, "lang string, counts binary")
     rows = sample.orderBy("lang", "counts").toArrow()
     labels = np.array(rows.column("lang").to_pylist(), dtype=object)
@@ -169,7 +170,7 @@ def predicted(text: str | Column, model: LanguageModel) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             names, scores = [], [np.zeros(0)]
-            for _, part in chunks(batch.to_pylist()):
+            for _, part in chunks(batch):
                 found = model.predict(part)
                 names += found[0]
                 scores.append(found[1])

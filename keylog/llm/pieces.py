@@ -25,7 +25,7 @@ class PieceMemo(dict):
     no such blank, gets one as its key: other keys never begin with a blank.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 500_000, longest: int = 32):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 300_000, longest: int = 32):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 

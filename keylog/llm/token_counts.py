@@ -142,7 +142,7 @@ def token_count(text: str | Column, tokenizer_file: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = merger(tokenizer_file)
         for batch in batches:
-            yield pa.array([n for _, part in chunks(batch.to_pylist()) for n in ranks.count(part)], pa.int64())
+            yield pa.array([n for _, part in chunks(batch) for n in ranks.count(part)], pa.int64())
 
     return count(text)
 

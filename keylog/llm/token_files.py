@@ -65,19 +65,22 @@ def encoder(tokenizer_file: str) -> Encoder:
     return Encoder(tokenizer_file)
 
 
-def token_ids(text: str | Column, tokenizer_file: str, end_id: int | None = None) -> Column:
-    """The token ids of a text column as an array, with ``end_id`` appended."""
-    end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
+def encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """``(doc_id, n_tokens, ids)`` of ``(doc_id, text)`` rows, in their order, with ``end_id`` behind each text."""
+    end = int(end_id).to_bytes(4, "little")
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer_file)
         for batch in batches:
-            found = [ids + end for _, part in chunks(batch.to_pylist()) for ids in tokens.encode(part)]
-            offsets = np.cumsum([0, *[len(ids) // 4 for ids in found]]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), dtype="<i4"))
+            for start, part in chunks(batch.column("text")):
+                found = [ids + end for ids in tokens.encode(part)]
+                counts = np.array([len(ids) // 4 for ids in found], dtype=np.int64)
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), dtype="<i4"))
+                columns = [batch.column("doc_id").slice(start, len(part)), pa.array(counts), ids]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
 
-    return encode(text)
+    return docs.mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")
 
 
 def write_token_files(
@@ -85,12 +88,11 @@ def write_token_files(
 ) -> None:
     """Encode ``docs`` and write them to a new folder ``path`` in ascending order of ``id_col``."""
     ordered = (
-        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
         .repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    rows = ordered.select("doc_id", token_ids("text", tokenizer_file, end_id).alias("ids"))
-    rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids").write.options(**FILE_OPTIONS).parquet(path)
+    encoded(ordered, tokenizer_file, end_id).write.options(**FILE_OPTIONS).parquet(path)
 
 
 def document_starts(files: DataFrame) -> DataFrame:
