@@ -89,6 +89,11 @@ def _bounds(table: pa.Table, key: str) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
+def packed(docs: DataFrame, **added: F.Column) -> DataFrame:
+    """``docs`` with each row as one column ``row``, beside added ones, so that no names can clash."""
+    return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in added.items()])
+
+
 def text_key(*cols: str) -> F.Column:
     """A stable 64-bit name of a row by the given columns, the same after any retry."""
     return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.llm.common import chunks, cut, documents, small_side, text_key
+from keylog.llm.common import chunks, cut, documents, packed, small_side, text_key
 from keylog.llm.words import PUNCTUATION, word_hashes
 from keylog.sources.logs import read_table
 
@@ -193,8 +193,9 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, items: DataFrame, **limits: float) -> DataFrame:
     """``docs`` without those that hold any of the items."""
     named = docs.select(text_key("doc_id", "text").alias("doc_id"), "text")
-    leaks = cut(contaminated(named, items, **limits).select(F.col("doc_id").alias("_node")).distinct())
-    return docs.join(small_side(leaks), text_key("doc_id", "text") == F.col("_node"), "left_anti")
+    leaks = cut(contaminated(named, items, **limits).select(F.col("doc_id").alias("node")).distinct())
+    rows = packed(docs, node=text_key("doc_id", "text"))
+    return rows.join(small_side(leaks), "node", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

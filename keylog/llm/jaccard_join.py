@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.llm.common import chunks, cut, documents, small_side, text_key, whole_groups
+from keylog.llm.common import chunks, cut, documents, packed, small_side, text_key, whole_groups
 from keylog.llm.components import connected_components
 from keylog.llm.words import U64, gram_hashes, mix, word_hashes
 
@@ -295,14 +295,14 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Da
 
 def one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one document of each class of similar ones."""
-    found = similar_documents(docs, n, threshold).groupBy(F.col("node").alias("_node"))
+    found = similar_documents(docs, n, threshold).groupBy("node")
     odd = cut(found.agg(F.max("stays").alias("_stays"), F.count("*").alias("_rows")).filter("not _stays or _rows > 1"))
-    node = text_key("doc_id", "text")
-    single = docs.join(small_side(odd), node == F.col("_node"), "left_anti")
+    rows = packed(docs, node=text_key("doc_id", "text"))
+    single = rows.join(small_side(odd), "node", "left_anti")
     # Rows that repeat an id and text share a node, of which one row stays.
-    repeated = cut(odd.filter("_stays"))
-    repeated = docs.join(small_side(repeated), node == F.col("_node")).dropDuplicates(["_node"])
-    return single.union(repeated.select(*docs.columns))
+    repeated = cut(odd.filter("_stays").select("node"))
+    repeated = rows.join(small_side(repeated), "node", "left_semi").dropDuplicates(["node"])
+    return single.select("row.*").union(repeated.select("row.*"))
 
 
 def document_links(spark: SparkSession, data_dir: str) -> DataFrame:

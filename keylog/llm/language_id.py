@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keylog.llm.common import chunks, cut, documents, small_side
+from keylog.llm.common import chunks, cut, documents, packed, small_side
 
 # Widely spoken languages by family, as ISO 639-1 codes.
 FAMILIES = {
@@ -182,7 +182,8 @@ def predicted(text: str | Column, model: LanguageModel) -> Column:
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose language can't be told, after learning from their own labels."""
-    return docs.withColumn("_p", predicted("text", train(docs))).filter(F.col("_p.lang_pred") != UNKNOWN).select(*docs.columns)
+    rows = packed(docs, found=predicted("text", train(docs)))
+    return rows.filter(F.col("found.lang_pred") != UNKNOWN).select("row.*")
 
 
 def held_out() -> Column:

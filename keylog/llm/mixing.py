@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keylog.llm.common import cut, documents
+from keylog.llm.common import cut, documents, packed, small_side
 
 WORD = r"[^\x20\x09-\x0D]+"
 # A source's random order is cut into 2**12 stretches; only the one where its share ends is ranked.
@@ -146,8 +146,8 @@ def mixed_documents(docs: DataFrame, seed: int = 17, weigh=cycling_weights, max_
     plan = plan.join(ends, same).groupBy("p.source", "whole", "p.end_place").agg(
         F.max((F.col("end_part") * 2 >= F.col("end_size")).cast("int")).alias("end_round")
     )
-    plan = cut(plan.withColumnRenamed("source", "_source"))
-    names = docs.columns
-    joined = docs.join(plan, docs["source"].eqNullSafe(plan["_source"]))
-    copies = joined.withColumn("_copies", repetitions(draw(seed)).cast("int")).filter("_copies > 0")
-    return copies.select(*[docs[c] for c in names], F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    plan = small_side(cut(plan))
+    rows = packed(docs, origin=F.col("source"), place=draw(seed))
+    joined = rows.join(plan, F.col("origin").eqNullSafe(F.col("source")))
+    copies = joined.withColumn("copies", repetitions(F.col("place")).cast("int")).filter("copies > 0")
+    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.llm.common import cut, documents, small_side, text_key
+from keylog.llm.common import cut, documents, packed, small_side, text_key
 
 # Each kind's pattern, a string that every match holds or a pattern for it, and the general
 # term that replaces it. Starting only where a run of the first class starts, and never giving
@@ -176,10 +176,10 @@ def masked(text: str, spans: Column) -> Column:
 def sanitised(docs: DataFrame, **limits: float) -> DataFrame:
     """``docs`` with personal data and what reveals it taken out of ``text``."""
     private = find_private(docs, **limits).filter(F.size("spans") > 0)
-    spans = cut(private.select(F.col("node").alias("_node"), F.concat("spans", "added").alias("_spans")).dropDuplicates(["_node"]))
-    joined = docs.join(spans, text_key("doc_id", "text") == F.col("_node"), "left")
-    text = F.when(F.col("_spans").isNotNull(), masked("text", F.col("_spans"))).otherwise(F.col("text"))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    spans = cut(private.select("node", F.concat("spans", "added").alias("found")).dropDuplicates(["node"]))
+    rows = packed(docs, text=F.col("text"), node=text_key("doc_id", "text")).join(spans, "node", "left")
+    text = F.when(F.col("found").isNotNull(), masked("text", F.col("found"))).otherwise(F.col("text"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def spelled(spans: Column) -> Column:

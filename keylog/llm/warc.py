@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.llm.common import cut
+from keylog.llm.common import cut, small_side
 from keylog.session import fresh_dir, shuffle_partitions
 from keylog.sources.logs import read_table
 
@@ -50,7 +50,7 @@ def open_folder(folder: str):
 def mark_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     """Add ``digest`` (SHA-1 of the page) and ``refers_to``, the id of the page that stores its content."""
     content = F.coalesce(F.col("html"), F.lit(""))
-    pages = pages.withColumns({"html": content, "digest": F.sha1(content)})
+    pages = pages.select("page_id", "url", content.alias("html"), F.sha1(content).alias("digest"))
     shared = (
         pages.filter(F.octet_length("html") >= least_bytes)
         .groupBy("digest").agg(F.max("page_id").alias("_stored"), F.count("*").alias("_pages"))
@@ -58,7 +58,7 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     )
     shared = cut(shared)
     return (
-        pages.join(shared, pages["digest"] == shared["_digest"], "left")
+        pages.join(small_side(shared), pages["digest"] == shared["_digest"], "left")
         .withColumn("refers_to", F.when(~F.col("_stored").eqNullSafe(F.col("page_id")), F.col("_stored")))
         .drop("_stored", "_digest")
     )
