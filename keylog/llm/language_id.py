@@ -36,7 +36,7 @@ FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in lang
 UNKNOWN = "und"
 FEATURES = 4096
 # Labelled texts to learn from, per language.
-SAMPLE = 400
+SAMPLE = 300
 
 
 @lru_cache(maxsize=1)
@@ -160,7 +160,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     labels = np.array(rows.column("lang").to_pylist(), dtype=object)
     x = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
     seen = x.any(axis=1)
-    return LanguageModel.fit(x[seen].astype(np.float64), labels[seen]) if seen.any() else LanguageModel(Duels([]), [])
+    return LanguageModel.fit(x[seen], labels[seen]) if seen.any() else LanguageModel(Duels([]), [])
 
 
 def predicted(text: str | Column, model: LanguageModel) -> Column:
