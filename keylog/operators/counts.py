@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, key: Column | str, key_name: str, count_name: str = "count") -> DataFrame:
+def count_by(
+    df: DataFrame, key: Column | str, key_name: str, count_name: str = "count", counted: str | None = None
+) -> DataFrame:
     """All-time row count per non-null key (repeats count again).
 
-    Spark aggregates partially before the shuffle, so a hot key costs one
-    partial count per input task.
+    Rows that stand for several records name their number in the column
+    ``counted``. Spark aggregates partially before the shuffle, so a hot key
+    costs one partial count per input task.
     """
     k = F.col(key) if isinstance(key, str) else key
+    total = F.count(F.lit(1)) if counted is None else F.sum("_n")
     return (
-        df.select(k.alias(key_name))
+        df.select(k.alias(key_name), (F.lit(1) if counted is None else F.col(counted)).alias("_n"))
         .filter(F.col(key_name).isNotNull())
         .groupBy(key_name)
-        .agg(F.count(F.lit(1)).alias(count_name))
+        .agg(total.alias(count_name))
     )
 
 

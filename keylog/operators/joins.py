@@ -1,54 +1,17 @@
 """Stream-to-table enrichment joins against a latest-value snapshot.
 
-A latest-value table is never larger than the log it is reduced from, so the
-log's file size is a proven bound on it. When that bound is small the table is
-broadcast and the stream is not shuffled at all, which also makes hot stream
-keys harmless. Otherwise both sides are shuffled on the key, with hot stream
-keys salted (see ``keylog.operators.skew``).
+These are plain equi-joins. Spark broadcasts the table when its measured size
+allows it, and otherwise shuffles both sides; adaptive execution then splits the
+partitions of hot stream keys, so no list of hot keys is needed.
 """
 
 from __future__ import annotations
 
-import os
-from urllib.parse import unquote, urlparse
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keylog.operators.skew import salted_join
-
-# Largest source size, in bytes of input files, of a table that is broadcast;
-# the session setting BROADCAST_SOURCE_BYTES_CONF overrides it.
-BROADCAST_SOURCE_BYTES = 8 * 1024 * 1024
-BROADCAST_SOURCE_BYTES_CONF = "spark.keylog.join.broadcastSourceBytes"
-
-
-def source_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads; a bound on any aggregate of them.
-
-    Only file lengths are listed; no content is read. Local files are measured
-    directly, others through a Spark listing job.
-    """
-    files = df.inputFiles()
-    if not files:
-        return 0
-    local = [urlparse(f) for f in files]
-    if all(u.scheme in ("", "file") for u in local):
-        return sum(os.path.getsize(unquote(u.path)) for u in local)
-    total = df.sparkSession.read.format("binaryFile").load(files).select(F.sum("length")).first()[0]
-    return int(total or 0)
-
 
-def lookup_join(
-    stream: DataFrame,
-    table: DataFrame,
-    stream_key: str,
-    table_key: str,
-    how: str = "inner",
-    hot: DataFrame | None = None,
-    salt_by: list[str] | None = None,
-    broadcast_bytes: int | None = None,
-) -> DataFrame:
+def lookup_join(stream: DataFrame, table: DataFrame, stream_key: str, table_key: str, how: str = "inner") -> DataFrame:
     """Enrich each stream record with its key's table row.
 
     ``inner`` drops records whose key is not in the table; ``left`` keeps them
@@ -58,9 +21,4 @@ def lookup_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if broadcast_bytes is None:
-        conf = table.sparkSession.conf.get(BROADCAST_SOURCE_BYTES_CONF, None)
-        broadcast_bytes = int(conf) if conf is not None else BROADCAST_SOURCE_BYTES
-    if source_bytes(table) <= broadcast_bytes:
-        return stream.join(F.broadcast(table), F.col(stream_key) == F.col(table_key), how)
-    return salted_join(stream, table, stream_key, table_key, how=how, hot=hot, salt_by=salt_by)
+    return stream.join(table, F.col(stream_key) == F.col(table_key), how)

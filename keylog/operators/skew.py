@@ -1,16 +1,11 @@
-"""Hot keys and salted joins.
+"""Hot keys: the few keys that hold a large share of all rows.
 
-A record stream can hold a handful of keys with a large share of all rows (a
-crawler account, a front-page article). A plain shuffle join sends each such
-key to one task. ``salted_join`` finds the hot keys with one aggregate and
-spreads each of them over several tasks, in proportion to its share; the table
-side replicates only the hot keys' rows.
+A crawler account or a front-page article can be too big for one task of a
+window over its key. Windows cut such keys, and only those, into time buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,49 +39,3 @@ def hot_keys(
     return counts.filter(F.col("_n") >= total * F.lit(share)).select(
         "_jk", F.greatest(F.lit(2), F.ceil(F.col("_n") * F.lit(splits) / total)).cast("int").alias("_splits")
     )
-
-
-def salted_join(
-    stream: DataFrame,
-    table: DataFrame,
-    stream_key: str,
-    table_key: str,
-    how: str = "inner",
-    hot: DataFrame | None = None,
-    salt_by: Sequence[str] | None = None,
-    min_share: float = 0.01,
-) -> DataFrame:
-    """Equi-join a large, possibly skewed stream to a table with one row per key.
-
-    ``how`` is ``inner`` or ``left`` (stream rows are kept). Column names of the
-    two sides must not clash apart from the keys. ``salt_by`` names stream
-    columns that identify a row; the salt is a hash of them, so a retried task
-    sends every row to the same place again. ``hot`` may be passed in when it
-    was computed from a cheaper ancestor of ``stream``.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("how must be 'inner' or 'left'")
-    if hot is None:
-        hot = hot_keys(stream, stream_key, min_share)
-    hot = F.broadcast(hot)
-    salt_cols = [F.col(c) for c in (salt_by or stream.columns)]
-    s = (
-        stream.withColumn("_jk", F.col(stream_key))
-        .join(hot, "_jk", "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*salt_cols), F.col("_splits")).cast("int")
-            ),
-        )
-        .drop("_splits")
-    )
-    t = (
-        table.withColumn("_jk", F.col(table_key))
-        .join(hot, "_jk", "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
-        .drop("_splits")
-    )
-    if stream_key == table_key:
-        t = t.drop(table_key)
-    return s.join(t, ["_jk", "_salt"], how).drop("_jk", "_salt")

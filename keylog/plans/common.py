@@ -59,15 +59,22 @@ def article_table(spark: SparkSession, data_dir: str, names: Sequence[str] = ("s
     return latest_with_fields(spark, data_dir, ARTICLES, "_article_key", names)
 
 
+def reads_per_user(spark: SparkSession, data_dir: str, names: Sequence[str], how: str = "inner") -> DataFrame:
+    """``n`` reads of each reader, joined to the latest user record.
+
+    Counting first leaves one row per reader for the join, however many reads there are.
+    """
+    counts = counted_reads(spark, data_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    return reads_with_users(spark, data_dir, names, how=how, reads=counts)
+
+
 def reads_with_users(
     spark: SparkSession, data_dir: str, names: Sequence[str], how: str = "inner", reads: DataFrame | None = None
 ) -> DataFrame:
     """Each read joined to its reader's latest user record (snapshot join)."""
     reads = counted_reads(spark, data_dir) if reads is None else reads
     users = user_table(spark, data_dir, names)
-    return lookup_join(
-        reads, users, "user_id", "_user_key", how=how, hot=hot_keys(reads, "user_id"), salt_by=RECORD_ID
-    ).drop("_user_key")
+    return lookup_join(reads, users, "user_id", "_user_key", how=how).drop("_user_key")
 
 
 def reads_with_users_and_articles(
@@ -81,9 +88,7 @@ def reads_with_users_and_articles(
     reads = counted_reads(spark, data_dir) if reads is None else reads
     with_users = reads_with_users(spark, data_dir, user_names, reads=reads)
     articles = article_table(spark, data_dir, article_names)
-    return lookup_join(
-        with_users, articles, "article_id", "_article_key", hot=hot_keys(reads, "article_id"), salt_by=RECORD_ID
-    ).drop("_article_key")
+    return lookup_join(with_users, articles, "article_id", "_article_key").drop("_article_key")
 
 
 def versions(spark: SparkSession, data_dir: str, name: str, key_as: str, names: Sequence[str]) -> DataFrame:

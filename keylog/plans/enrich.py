@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from keylog.operators.counts import count_by, interval_totals, running_totals
 from keylog.operators.joins import lookup_join
 from keylog.operators.sketches import approx_distinct_by
-from keylog.operators.skew import hot_keys
 from keylog.plans.articles import counted_sites, require_decodable
 from keylog.plans.common import (
     RECORD_ID,
     article_table,
     counted_reads,
     logs,
+    reads_per_user,
     reads_with_users,
     reads_with_users_and_articles,
     site_country,
@@ -86,8 +86,8 @@ def enriched_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reads_by_country(spark: SparkSession, data_dir: str, echo: bool = True) -> DataFrame:
     """Reads per reader's country (latest user); reads by unknown users are dropped."""
-    joined = reads_with_users(spark, data_dir, ["country"])
-    result = materialize(count_by(joined, "country", "country", "reads"), fresh_dir(spark, "reads-by-country"))
+    joined = reads_per_user(spark, data_dir, ["country"])
+    result = materialize(count_by(joined, "country", "country", "reads", counted="n"), fresh_dir(spark, "reads-by-country"))
     if echo:
         _echo(result, "reads-by-country", "country", "reads")
     return result
@@ -137,8 +137,8 @@ def approx_distinct_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reads_by_country_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads per country through a left join; unknown, deleted or country-less users count as ``unknown``."""
-    joined = reads_with_users(spark, data_dir, ["country"], how="left")
-    return count_by(joined, F.coalesce(F.col("country"), F.lit("unknown")), "country", "reads")
+    joined = reads_per_user(spark, data_dir, ["country"], how="left")
+    return count_by(joined, F.coalesce(F.col("country"), F.lit("unknown")), "country", "reads", counted="n")
 
 
 def unresolved_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,43 +146,33 @@ def unresolved_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = counted_reads(spark, data_dir)
     users = user_table(spark, data_dir, []).withColumn("_has_user", F.lit(True))
     articles = article_table(spark, data_dir, []).withColumn("_has_article", F.lit(True))
-    j = lookup_join(reads, users, "user_id", "_user_key", how="left", hot=hot_keys(reads, "user_id"), salt_by=RECORD_ID)
-    j = lookup_join(
-        j.drop("_user_key"),
-        articles,
-        "article_id",
-        "_article_key",
-        how="left",
-        hot=hot_keys(reads, "article_id"),
-        salt_by=RECORD_ID,
-    )
+    j = lookup_join(reads, users, "user_id", "_user_key", how="left").drop("_user_key")
+    j = lookup_join(j, articles, "article_id", "_article_key", how="left")
     has_user = F.col("_has_user").isNotNull()
     has_article = F.col("_has_article").isNotNull()
     missing = F.when(~has_user & ~has_article, "both").when(~has_user, "user").when(~has_article, "article")
     return j.select(*RECORD_ID, "user_id", "article_id", missing.alias("missing")).filter(F.col("missing").isNotNull())
 
 
-def reads_with_sites(spark: SparkSession, data_dir: str, names=("site",)) -> DataFrame:
-    """Reads with an article id joined to the latest article; the reader id may be NULL."""
+def reads_per_article_with_sites(spark: SparkSession, data_dir: str, names=("site",)) -> DataFrame:
+    """``reads`` of each article joined to its latest record; the reader id may be NULL.
+
+    Counting first leaves one row per article for the join.
+    """
     reads = logs(spark, data_dir, READS).filter(F.col("record_value").isNotNull())
-    reads = reads.select(*RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id"))
-    articles = article_table(spark, data_dir, list(names))
-    return lookup_join(
-        reads, articles, "article_id", "_article_key", hot=hot_keys(reads, "article_id"), salt_by=RECORD_ID
-    ).drop("_article_key")
+    counts = reads.groupBy(F.col("record_value").alias("article_id")).agg(F.count(F.lit(1)).alias("reads"))
+    joined = lookup_join(counts, article_table(spark, data_dir, list(names)), "article_id", "_article_key")
+    return joined.filter(F.col("site").isNotNull()).drop("_article_key")
 
 
 def reads_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads per site text of the read article (latest article record)."""
-    joined = reads_with_sites(spark, data_dir).filter(F.col("site").isNotNull())
-    return count_by(joined, "site", "site", "reads")
+    return count_by(reads_per_article_with_sites(spark, data_dir), "site", "site", "reads", counted="reads")
 
 
 def top_articles_by_reads(spark: SparkSession, data_dir: str, k: int = TOP_ARTICLES) -> DataFrame:
     """Per site, the ``k`` most-read articles, ties broken by article id."""
-    joined = reads_with_sites(spark, data_dir, ("site", "title")).filter(F.col("site").isNotNull())
-    # The title depends on the article alone, so grouping by it keeps a hash aggregate.
-    per_article = joined.groupBy("site", "article_id", "title").agg(F.count(F.lit(1)).alias("reads"))
+    per_article = reads_per_article_with_sites(spark, data_dir, ("site", "title"))
     w = Window.partitionBy("site").orderBy(F.col("reads").desc(), F.col("article_id").asc())
     ranked = per_article.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("site", F.col("rank").cast("int"), "article_id", "title", "reads")
@@ -198,10 +188,11 @@ def site_and_country_counts(spark: SparkSession, data_dir: str, echo: bool = Tru
     require_decodable(logs(spark, data_dir, USERS), "user_log")
     by_site = count_by(counted_sites(articles), "site", "group_key", "total")
     by_country = count_by(
-        reads_with_users(spark, data_dir, ["country"], how="left"),
+        reads_per_user(spark, data_dir, ["country"], how="left"),
         F.coalesce(F.col("country"), F.lit("unknown")),
         "group_key",
         "total",
+        counted="n",
     )
     both = by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
         by_country.select(F.lit("reads_by_country").alias("metric"), "group_key", "total")

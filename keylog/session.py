@@ -24,14 +24,13 @@ def state_root(spark: SparkSession) -> str:
     On a cluster this must name a folder every executor can reach. Only a
     local session without the setting gets a folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-        root = tempfile.mkdtemp(prefix="keylog-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keylog-state-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -1,7 +1,7 @@
 """Small keyed logs built by the tests.
 
-The demo logs mirror a tiny news site: eight articles on three sites, six
-users in four countries and fifteen reads, all loaded before any read. Names,
+The demo logs mirror a tiny news site: seven articles on three sites, five
+users in four countries and twelve reads, all loaded before any read. Names,
 titles and URLs are made up for the tests, with colons, apostrophes and
 non-ASCII letters among them. The odd logs add the cases real logs have:
 republished and deleted articles, damaged payloads, users who move or are
@@ -19,27 +19,25 @@ from keylog.sources.logs import LOG_SCHEMA
 
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
-SITES = {"1": "bbc", "2": "bbc", "3": "bbc", "4": "cnn", "5": "cnn", "6": "cnn", "7": "foxnews", "8": "foxnews"}
+SITES = {"1": "cnn", "2": "bbc", "3": "foxnews", "4": "bbc", "5": "cnn", "6": "cnn", "7": "bbc"}
 # Made-up titles for the tests.
 TITLES = {
-    "1": "Markets: a £5 rise",
-    "2": "Weather's turn in Tromsø",
-    "3": "Élections: what's next",
-    "4": "Storm watch",
-    "5": "Tech: chips and more",
-    "6": "Quiet day",
-    "7": "Łódź opens a new bridge",
-    "8": "Sports: finals",
+    "1": "Ferries: a £2 fare",
+    "2": "Gardener's guide to Ålesund",
+    "3": "Überraschung: snow in May",
+    "4": "Old maps found",
+    "5": "Chess: draw after draw",
+    "6": "Tide tables",
+    "7": "Kraków's night trams",
 }
 USERS = {
-    "101": ("Ola Nordmann", "Norway"),
-    "102": ("Kari Ås", "Norway"),
-    "103": ("José Núñez", "Spain"),
-    "104": ("Lucía Gil", "Spain"),
-    "105": ("Zofia Wójcik", "Poland"),
-    "106": ("Ádám Kovács", "Hungary"),
+    "11": ("Inês Falcão", "Portugal"),
+    "12": ("Tuva Østby", "Norway"),
+    "13": ("Haruto Mori", "Japan"),
+    "14": ("Rui Brandão", "Portugal"),
+    "15": ("Amaya Peñaloza", "Chile"),
 }
-READS = {"101": ["4", "2"], "102": ["2", "1", "8"], "103": ["4", "3", "5", "8"], "104": ["4"], "105": ["5", "3", "7"], "106": ["1", "8"]}
+READS = {"11": ["2", "5"], "12": ["7", "1", "2"], "13": ["3"], "14": ["2", "4", "6"], "15": ["5", "5", "3"]}
 
 
 def article_json(aid: str, site=None, title=None) -> str:
@@ -98,25 +96,25 @@ def odd_logs():
     articles.add("13", "{'site':'bbc'}", t + 6)
     articles.add("14", '{"site":null,"title":"Null site"}', t + 7)
     articles.add("15", '{"site":{"a":1},"title":["x"]}', t + 8)
-    articles.add(None, article_json("1"), t + 9)
+    articles.add(None, article_json("4"), t + 9)
     articles.add("16", '{"site":"\\u0062bc","title":"Escaped\\nline"}', t + 10)
     # A user moves, one is deleted, one is damaged, one has no country.
-    users.add("101", user_json("101", country="Sweden"), t + 20)
-    users.add("104", None, t + 21)
-    users.add("105", "", t + 22)
-    users.add("107", json.dumps({"name": "No Country"}), t + 23)
-    users.add("108", json.dumps({"name": "Null Country", "country": None}), t + 24)
+    users.add("11", user_json("11", country="Sweden"), t + 20)
+    users.add("14", None, t + 21)
+    users.add("15", "", t + 22)
+    users.add("17", json.dumps({"name": "No Country"}), t + 23)
+    users.add("18", json.dumps({"name": "Null Country", "country": None}), t + 24)
     # Reads after the changes, and dirty reads.
     t = 200
-    for uid, aid in [("101", "1"), ("104", "4"), ("105", "2"), ("107", "3"), ("108", "3"), ("999", "1"),
-                     ("102", "77"), ("102", " 1"), ("102", "01"), (None, "1"), ("103", None), ("103", "4"),
-                     ("103", "4"), ("106", "11"), ("106", "12"), ("106", "16"), ("106", "6")]:
+    for uid, aid in [("11", "1"), ("14", "4"), ("15", "2"), ("17", "3"), ("18", "3"), ("999", "1"),
+                     ("12", "77"), ("12", " 1"), ("12", "01"), (None, "1"), ("13", None), ("13", "4"),
+                     ("13", "4"), ("13", "11"), ("13", "12"), ("13", "16"), ("13", "6")]:
         reads.add(uid, aid, t)
         t += 1
     # A read logged before its user signs up.
-    reads.add("109", "1", 300)
-    users.add("109", user_json("101", country="Denmark"), 301)
-    reads.add("109", "2", 302)
+    reads.add("19", "1", 300)
+    users.add("19", user_json("11", country="Denmark"), 301)
+    reads.add("19", "2", 302)
     return articles, users, reads
 
 

@@ -176,12 +176,10 @@ def test_log_profiles(spark, case):
     assert got == profile
 
 
-def test_salted_path_gives_the_same_results(spark, case):
-    """With broadcasting disabled, the jobs take the salted shuffle join path."""
-    from keylog.operators.joins import BROADCAST_SOURCE_BYTES_CONF
-
+def test_shuffle_joins_give_the_same_results(spark, case):
+    """With broadcasting disabled, the jobs shuffle both sides and still scan the read log once."""
     path, R, U, A = case
-    spark.conf.set(BROADCAST_SOURCE_BYTES_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         flagship = enrich.reads_by_site_and_country(spark, path, echo=False)
         got = {r[0]: r[1] for r in rows_of(flagship)}
@@ -189,9 +187,9 @@ def test_salted_path_gives_the_same_results(spark, case):
         joined_plan = joined._jdf.queryExecution().executedPlan().toString()
         got_site = {r[0]: r[1] for r in rows_of(enrich.reads_by_site(spark, path))}
     finally:
-        spark.conf.unset(BROADCAST_SOURCE_BYTES_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == bf.reads_by_site_and_country(R, U, A)
-    assert "_salt" in joined_plan
+    assert "SortMergeJoin" in joined_plan and joined_plan.count("read_log.parquet") == 1
     a = bf.present(A)
     expected_site = Counter(
         bf.field_text(a[r["record_value"]]["record_value"], "site")

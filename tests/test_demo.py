@@ -14,23 +14,22 @@ def as_dict(df):
 
 
 def test_articles_by_site(spark, demo_dir):
-    assert as_dict(articles.articles_by_site(spark, demo_dir, echo=False)) == {"bbc": 3, "cnn": 3, "foxnews": 2}
+    assert as_dict(articles.articles_by_site(spark, demo_dir, echo=False)) == {"bbc": 3, "cnn": 3, "foxnews": 1}
 
 
 def test_reads_by_country(spark, demo_dir):
     got = as_dict(enrich.reads_by_country(spark, demo_dir, echo=False))
-    assert got == {"Norway": 5, "Spain": 5, "Poland": 3, "Hungary": 2}
+    assert got == {"Portugal": 5, "Norway": 3, "Chile": 3, "Japan": 1}
 
 
 def test_reads_by_site_and_country(spark, demo_dir):
     got = as_dict(enrich.reads_by_site_and_country(spark, demo_dir, echo=False))
     expected = {
-        "bbc-Hungary": 1, "bbc-Norway": 3, "bbc-Poland": 1, "bbc-Spain": 1,
-        "cnn-Norway": 1, "cnn-Poland": 1, "cnn-Spain": 3,
-        "foxnews-Hungary": 1, "foxnews-Norway": 1, "foxnews-Poland": 1, "foxnews-Spain": 1,
+        "bbc-Portugal": 3, "cnn-Portugal": 2, "bbc-Norway": 2, "cnn-Norway": 1,
+        "foxnews-Japan": 1, "cnn-Chile": 2, "foxnews-Chile": 1,
     }
     assert got == expected
-    assert sum(got.values()) == 15
+    assert sum(got.values()) == 12
 
 
 def test_as_of_equals_snapshot_when_tables_come_first(spark, demo_dir):
@@ -42,7 +41,7 @@ def test_site_titles(spark, demo_dir):
     from tests.fixtures import TITLES
 
     got = {r[2]: r[3] for r in rows_of(articles.site_titles(spark, demo_dir, echo=False))}
-    assert got == {k: TITLES[k] for k in ("1", "2", "3")}
+    assert got == {k: TITLES[k] for k in ("2", "4", "7")}
 
 
 def test_route_articles(spark, demo_dir):
@@ -50,13 +49,13 @@ def test_route_articles(spark, demo_dir):
     for route, _, _, key, value in rows_of(articles.route_articles(spark, demo_dir)):
         got.setdefault(route, set()).add(key)
         assert value is not None
-    assert got == {"BBC-Articles": {"1", "2", "3"}, "CNN-Articles": {"4", "5", "6"}, "FoxNews-Articles": {"7", "8"}}
+    assert got == {"BBC-Articles": {"2", "4", "7"}, "CNN-Articles": {"1", "5", "6"}, "FoxNews-Articles": {"3"}}
 
 
 def test_strict_jobs_pass_on_clean_logs(spark, demo_dir):
     assert len(rows_of(articles.site_titles_strict(spark, demo_dir))) == 3
     got = rows_of(enrich.site_and_country_counts(spark, demo_dir, echo=False))
-    assert ("articles_by_site", "bbc", 3) in got and ("reads_by_country", "Norway", 5) in got
+    assert ("articles_by_site", "bbc", 3) in got and ("reads_by_country", "Norway", 3) in got
 
 
 @pytest.mark.parametrize(
@@ -74,9 +73,9 @@ def test_strict_jobs_fail_on_damaged_payloads(spark, odd_dir, job):
 
 def test_odd_table_rules(spark, odd_dir):
     table = {r[0]: r[1] for r in rows_of(users.latest_users(spark, odd_dir))}
-    assert "104" not in table  # deleted
-    assert "105" not in table  # latest value does not decode, older valid one must not show through
-    assert '"Sweden"' in table["101"]
+    assert "14" not in table  # deleted
+    assert "15" not in table  # latest value does not decode, older valid one must not show through
+    assert '"Sweden"' in table["11"]
     by_site = as_dict(articles.articles_by_site(spark, odd_dir, echo=False))
     # Republished article counts again; 'BBC' and 'bbc' differ; escapes are resolved; JSON null is 'null'.
     # bbc: demo three, republished 2, lead-blank 12, the null-key record, escaped 16.
@@ -88,11 +87,11 @@ def test_odd_table_rules(spark, odd_dir):
 
 def test_unknown_readers_count_as_unknown(spark, odd_dir):
     got = as_dict(enrich.reads_by_country_with_unknown(spark, odd_dir))
-    # Reads of 104 (deleted: one demo read, one later), 105 (damaged: three demo reads, one later),
-    # 107 (no country) and 999 (unknown user).
-    assert got["unknown"] == 2 + 4 + 1 + 1
+    # Reads of 14 (deleted: three demo reads, one later), 15 (damaged: three demo reads, one later),
+    # 17 (no country) and 999 (unknown user).
+    assert got["unknown"] == 4 + 4 + 1 + 1
     assert got["null"] == 1
-    # 109 signed up after its first read, but the snapshot join sees the final table.
+    # 19 signed up after its first read, but the snapshot join sees the final table.
     assert got["Denmark"] == 2
 
 
@@ -116,15 +115,15 @@ def test_sinks_keep_values_exact(spark, odd_dir):
 
 def test_feed_and_country_changelog(spark, demo_dir):
     feed = rows_of(articles.article_feed(spark, demo_dir, echo=False))
-    assert sorted(r[2] for r in feed) == [str(i) for i in range(1, 9)]
+    assert sorted(r[2] for r in feed) == [str(i) for i in range(1, 8)]
     assert all(r[3] is not None for r in feed)
     changelog = rows_of(enrich.reads_by_country_changelog(spark, demo_dir))
-    assert len(changelog) == 15
+    assert len(changelog) == 12
     totals: dict[str, list[int]] = {}
     for _, _, country, total in sorted(changelog, key=lambda r: r[3]):
         totals.setdefault(country, []).append(total)
     assert {c: sorted(t) for c, t in totals.items()} == {
-        "Norway": [1, 2, 3, 4, 5], "Spain": [1, 2, 3, 4, 5], "Poland": [1, 2, 3], "Hungary": [1, 2],
+        "Portugal": [1, 2, 3, 4, 5], "Norway": [1, 2, 3], "Chile": [1, 2, 3], "Japan": [1],
     }
 
 

@@ -1,4 +1,4 @@
-"""Operators on small built inputs: salted joins, as-of joins, running counts."""
+"""Operators on small built inputs: lookup joins, as-of joins, running counts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keylog.operators.asof import as_of_join
 from keylog.operators.counts import interval_totals, running_totals
-from keylog.operators.skew import hot_keys, salted_join
+from keylog.operators.skew import hot_keys
 from keylog.operators.tables import latest_table
 from keylog.session import ensure_settings
 from tests.compare import rows_of, same_bag
@@ -18,19 +18,9 @@ from tests.compare import rows_of, same_bag
 T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
-def test_salted_join_equals_plain_join(spark):
-    # One key holds most rows; a tiny share threshold makes several keys hot.
-    stream = spark.createDataFrame(
-        [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(1000, None), (1001, "missing")],
-        "id INT, k STRING",
-    )
-    table = spark.createDataFrame([("hot", "H"), *[(f"k{i}", f"V{i}") for i in range(7)]], "tk STRING, v STRING")
-    hot = hot_keys(stream, "k", min_share=0.05, splits=8)
-    assert {r[0] for r in hot.collect()} >= {"hot"}
-    for how in ("inner", "left"):
-        got = rows_of(salted_join(stream, table, "k", "tk", how=how, hot=hot, salt_by=["id"]).select("id", "k", "v"))
-        expected = rows_of(stream.join(table, stream.k == table.tk, how).select("id", "k", "v"))
-        assert same_bag(got, expected), how
+def test_hot_keys(spark):
+    stream = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(300)] + [(1000, None)], "id INT, k STRING")
+    assert [r[0] for r in hot_keys(stream, "k", min_share=0.05, splits=8).collect()] == ["hot"]
 
 
 def _brute_as_of(stream, versions):
@@ -126,17 +116,16 @@ def test_branch_index_first_match_wins(spark):
     assert [r[0] for r in df.select(branch_index(preds)).collect()] == [0, 1, 2, 3]
 
 
-def test_lookup_join_takes_either_path(spark, tmp_path):
-    from keylog.operators.joins import lookup_join, source_bytes
+def test_lookup_join_leaves_the_join_method_to_spark(spark):
+    from keylog.operators.joins import lookup_join
 
-    spark.createDataFrame([(f"k{i}", f"v{i}") for i in range(50)], "tk STRING, v STRING").write.parquet(str(tmp_path / "t"))
-    table = spark.read.parquet(str(tmp_path / "t"))
-    stream = spark.createDataFrame([(i, "k1" if i % 2 else f"k{i % 60}") for i in range(200)], "id INT, k STRING")
-    assert source_bytes(table) > 0
-    expected = rows_of(stream.join(table, stream.k == table.tk, "left").select("id", "v"))
-    for limit in (10**9, 0):
-        got = rows_of(lookup_join(stream, table, "k", "tk", how="left", broadcast_bytes=limit).select("id", "v"))
-        assert same_bag(got, expected)
+    stream = spark.createDataFrame([(1, "1"), (2, "x"), (3, None)], "id INT, k STRING")
+    # Has no input files, and is far too large to broadcast.
+    table = spark.range(50_000_000).select(F.col("id").cast("string").alias("tk"), F.lit("v").alias("v"))
+    plan = lookup_join(stream, table, "k", "tk", how="left")._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" not in plan
+    small = table.filter("tk < '2'").limit(5)
+    assert {r[0]: r[1] for r in rows_of(lookup_join(stream, small, "k", "tk", how="left").select("id", "v"))} == {1: "v", 2: None, 3: None}
 
 
 def test_running_max_before_across_chunks(spark):

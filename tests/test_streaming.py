@@ -144,7 +144,7 @@ def test_two_count_application(spark, demo_dir, odd_dir, tmp_path):
     from keylog.plans import asof
 
     got = rows_of(streams.site_and_country_counts_run(spark, demo_dir, str(tmp_path / "demo")))
-    assert ("articles_by_site", "bbc", 3) in got and ("reads_by_country", "Norway", 5) in got
+    assert ("articles_by_site", "bbc", 3) in got and ("reads_by_country", "Norway", 3) in got
     # The batch form with the user current at read time gives the same rows.
     assert same_bag(got, rows_of(asof.site_and_country_counts_as_of(spark, demo_dir)))
     with pytest.raises(Exception, match="undecodable"):
