@@ -10,20 +10,28 @@ folder under ``spark.checkpoint.dir`` and return the outputs read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keylog.functions.keys import composite_key
 from keylog.functions.payloads import field_text, strict_decode
-from keylog.plans.articles import ROUTED_SCHEMA, TITLES_SCHEMA, bbc_titles, counted_sites, routed_articles
-from keylog.plans.common import RECORD_ID, versions_of
+from keylog.operators.counts import count_by
+from keylog.plans.articles import (
+    ROUTED_SCHEMA,
+    TITLES_SCHEMA,
+    bbc_titles,
+    counted_sites,
+    require_decodable,
+    routed_articles,
+)
+from keylog.plans.common import RECORD_ID, logs, reads_as_of_users, reads_as_of_users_and_articles, site_country
 from keylog.session import ensure_settings, fresh_dir
 from keylog.sinks.outputs import read_output
 from keylog.sources.logs import ARTICLES, LOG_SCHEMA, READS, USERS, stream_table
-from keylog.streaming.asof import stream_as_of_join
 from keylog.streaming.jobs import append_to_files, count_updates, fan_out, latest_updates
-from keylog.streaming.runner import ensure_streaming_settings
-from keylog.streaming.sinks import last_per_key, read_batches
+from keylog.streaming.runner import ensure_streaming_settings, run_to_end
+from keylog.streaming.sinks import batch_writer, last_per_key, read_batches
 
 LATEST_SCHEMA = "record_key STRING, record_value STRING, topic_partition INT, log_offset BIGINT, op STRING"
 ENRICHED_SCHEMA = (
@@ -32,8 +40,8 @@ ENRICHED_SCHEMA = (
 )
 
 
-# Session setting bounding the files each micro-batch takes from a log; a bound
-# keeps one hot key's rows per batch within a task's memory.
+# Session setting bounding the files each micro-batch takes from a log. It sets how
+# much work one batch is and never changes results.
 MAX_FILES_CONF = "spark.keylog.stream.maxFilesPerTrigger"
 
 
@@ -159,60 +167,81 @@ def table_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- enrichment against changing tables -------------------------------------
 
+# Reads are the stream; the logs of users and articles are tables of versions with
+# their times. Each batch of reads is joined to the version current at each read by
+# the batch as-of join, so the result doesn't depend on how reads are cut into
+# batches, and no key's history is held in one task. A version has to be in its log
+# before the reads that follow it are processed.
 
-def _reads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    reads = _stream(spark, data_dir, READS)
-    return reads.filter(F.col("record_key").isNotNull() & F.col("record_value").isNotNull()).select(
-        *RECORD_ID, "record_ts", F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id")
-    )
 
+def _enrich_reads(
+    spark: SparkSession, data_dir: str, run: str, enrich: Callable[[SparkSession, DataFrame], DataFrame]
+) -> None:
+    """Write ``enrich`` of every new batch of reads to its own folder under ``run/out``."""
+    reads = _stream(spark, data_dir, READS).filter(F.col("record_key").isNotNull() & F.col("record_value").isNotNull())
+    reads = reads.select(*RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id"), "record_ts")
+    write = batch_writer(f"{run}/out")
 
-def _with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = versions_of(_stream(spark, data_dir, USERS), "_user_key", ["country"])
-    return stream_as_of_join(_reads_stream(spark, data_dir), users, "user_id", "_user_key", ["country"])
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(enrich(batch.sparkSession, batch), batch_id)
+        finally:
+            batch.unpersist()
 
+    run_to_end(reads.writeStream.foreachBatch(process), f"{run}/checkpoint")
 
-def _enriched_stream(spark: SparkSession, data_dir: str, article_names: list[str]) -> DataFrame:
-    articles = versions_of(_stream(spark, data_dir, ARTICLES), "_article_key", article_names)
-    return stream_as_of_join(_with_users(spark, data_dir), articles, "article_id", "_article_key", article_names)
+
+def _summed_counts(spark: SparkSession, run: str, key: str, count_name: str) -> DataFrame:
+    """Totals over the counts of all batches so far."""
+    counts = read_batches(spark, f"{run}/out", f"{key} STRING, {count_name} BIGINT")
+    return count_by(counts, key, key, count_name, counted=count_name)
 
 
 def reads_by_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Reads per country of the user current at each read, counted by a resumable stream."""
-    joined = _with_users(spark, data_dir)
-    count_updates(joined.select("country"), "country", "reads", f"{run}/updates", f"{run}/checkpoint")
-    return final_counts(spark, run, "country", "reads")
+
+    def count(session: SparkSession, reads: DataFrame) -> DataFrame:
+        return count_by(reads_as_of_users(session, data_dir, ["country"], reads=reads), "country", "country", "reads")
+
+    _enrich_reads(spark, data_dir, run, count)
+    return _summed_counts(spark, run, "country", "reads")
 
 
 def reads_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads per country of the user current when each read is processed, counted continuously."""
+    """Reads per country of the user current at each read, counted continuously."""
     return reads_by_country_run(spark, data_dir, fresh_dir(spark, "reads-by-country"))
 
 
 def reads_by_site_and_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """The flagship count over the logs as streams, resumable; the last total per key."""
-    joined = _enriched_stream(spark, data_dir, ["site"])
-    keyed = joined.select(composite_key(F.col("site"), F.col("country")).alias("site_country"))
-    count_updates(keyed, "site_country", "reads", f"{run}/updates", f"{run}/checkpoint")
-    return final_counts(spark, run, "site_country", "reads")
+    """The flagship count over reads as a stream, resumable; the total per key."""
+
+    def count(session: SparkSession, reads: DataFrame) -> DataFrame:
+        joined = site_country(reads_as_of_users_and_articles(session, data_dir, ["country"], ["site"], reads=reads))
+        return count_by(joined, "site_country", "site_country", "reads")
+
+    _enrich_reads(spark, data_dir, run, count)
+    return _summed_counts(spark, run, "site_country", "reads")
 
 
 def reads_by_site_and_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship count over the three logs as streams; returns the last total per key."""
+    """The flagship count over reads as a stream; returns the total per key."""
     return reads_by_site_and_country_run(spark, data_dir, fresh_dir(spark, "reads-by-site-and-country"))
 
 
 def reads_enriched_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Reads enriched as of their time, appended to files by a resumable stream, read back."""
-    joined = _enriched_stream(spark, data_dir, ["site", "title"]).select(
-        *RECORD_ID, "user_id", "article_id", "country", "site", "title"
-    )
-    append_to_files(joined, f"{run}/out", f"{run}/checkpoint")
-    return read_output(spark, f"{run}/out", ENRICHED_SCHEMA)
+    """Reads enriched as of their time, written per batch by a resumable stream, read back."""
+    names = [*RECORD_ID, "user_id", "article_id", "country", "site", "title"]
+
+    def enrich(session: SparkSession, reads: DataFrame) -> DataFrame:
+        return reads_as_of_users_and_articles(session, data_dir, ["country"], ["site", "title"], reads=reads).select(*names)
+
+    _enrich_reads(spark, data_dir, run, enrich)
+    return read_batches(spark, f"{run}/out", ENRICHED_SCHEMA).select(*names)
 
 
 def reads_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each read enriched with the country, site and title current when it arrives, appended to files."""
+    """Each read enriched with the country, site and title current when it happened, as it arrives."""
     return reads_enriched_run(spark, data_dir, fresh_dir(spark, "reads-enriched"))
 
 
@@ -223,28 +252,22 @@ def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) ->
     """Articles per site and reads per country as two queries with their own state.
 
     Decoding is validating: a malformed article or user payload fails the
-    query that reads it. Reads take the user current when they are processed;
-    unknown, deleted or country-less users count as ``unknown``.
+    query that reads it. Reads take the user current at their time; unknown,
+    deleted or country-less users count as ``unknown``.
     """
     articles = _stream(spark, data_dir, ARTICLES)
     sites = articles.select(field_text(strict_decode("record_value", "article payload"), "site").alias("group_key"))
     count_updates(sites, "group_key", "total", f"{run}/articles_by_site/updates", f"{run}/articles_by_site/checkpoint")
 
-    users = _stream(spark, data_dir, USERS).filter(F.col("record_key").isNotNull())
-    doc = strict_decode("record_value", "user payload")
-    versions = users.select(
-        F.col("record_key").alias("_user_key"),
-        "record_ts",
-        *RECORD_ID,
-        doc.isNotNull().alias("_live"),
-        field_text(doc, "country").alias("country"),
-    )
-    joined = stream_as_of_join(_reads_stream(spark, data_dir), versions, "user_id", "_user_key", ["country"], how="left")
-    countries = joined.select(F.coalesce(F.col("country"), F.lit("unknown")).alias("group_key"))
-    count_updates(countries, "group_key", "total", f"{run}/reads_by_country/updates", f"{run}/reads_by_country/checkpoint")
+    def count(session: SparkSession, reads: DataFrame) -> DataFrame:
+        require_decodable(logs(session, data_dir, USERS), USERS)
+        joined = reads_as_of_users(session, data_dir, ["country"], how="left", reads=reads)
+        return count_by(joined, F.coalesce(F.col("country"), F.lit("unknown")), "group_key", "total")
+
+    _enrich_reads(spark, data_dir, f"{run}/reads_by_country", count)
 
     by_site = final_counts(spark, f"{run}/articles_by_site", "group_key", "total")
-    by_country = final_counts(spark, f"{run}/reads_by_country", "group_key", "total")
+    by_country = _summed_counts(spark, f"{run}/reads_by_country", "group_key", "total")
     return by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
         by_country.select(F.lit("reads_by_country").alias("metric"), "group_key", "total")
     )

@@ -151,23 +151,18 @@ def test_two_count_application(spark, demo_dir, odd_dir, tmp_path):
         streams.site_and_country_counts_run(spark, odd_dir, str(tmp_path / "odd"))
 
 
-def test_left_as_of_stream_equals_batch(spark, odd_dir, tmp_path):
-    from keylog.plans.common import versions_of
-    from keylog.sources.logs import stream_table
-    from keylog.streaming.asof import stream_as_of_join
-    from keylog.streaming.jobs import append_to_files
-
-    reads_stream = stream_table(spark, odd_dir, "read_log").filter("record_key IS NOT NULL AND record_value IS NOT NULL")
-    reads_stream = reads_stream.selectExpr(
-        "topic_partition", "log_offset", "record_ts", "record_key AS user_id", "record_value AS article_id"
-    )
-    users = versions_of(stream_table(spark, odd_dir, "user_log"), "_user_key", ["country"])
-    joined = stream_as_of_join(reads_stream, users, "user_id", "_user_key", ["country"], how="left")
-    append_to_files(joined, str(tmp_path / "out"), str(tmp_path / "ck"))
-    got = rows_of(
-        spark.read.parquet(str(tmp_path / "out")).select("topic_partition", "log_offset", "user_id", "article_id", "country")
-    )
-    assert same_bag(got, rows_of(asof.join_users_as_of_left(spark, odd_dir)))
+def test_results_do_not_depend_on_the_batch_size(spark, runs, growing, odd_dir, tmp_path):
+    """One file per batch, where a user moves between the files, gives the batch result."""
+    root, _ = growing
+    spark.conf.set(streams.MAX_FILES_CONF, "1")
+    try:
+        got = rows_of(streams.reads_by_site_and_country_run(spark, root, str(tmp_path / "flagship")))
+        countries = rows_of(streams.reads_by_country_run(spark, root, str(tmp_path / "countries")))
+    finally:
+        spark.conf.unset(streams.MAX_FILES_CONF)
+    assert len(os.listdir(tmp_path / "flagship" / "out")) > 1
+    assert same_bag(got, rows_of(asof.reads_by_site_and_country_as_of(spark, odd_dir)))
+    assert same_bag(countries, rows_of(asof.reads_by_country_as_of(spark, odd_dir)))
 
 
 def test_empty_logs(spark, tmp_path):
