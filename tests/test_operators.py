@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from keylog.operators import asof
 from keylog.operators.asof import as_of_join
 from keylog.operators.counts import interval_totals, running_totals
 from keylog.operators.skew import hot_keys
@@ -51,13 +52,12 @@ def test_as_of_join_matches_brute_force(spark, reads, changes):
         versions, "vkey STRING, record_ts TIMESTAMP, topic_partition INT, log_offset BIGINT, _live BOOLEAN, val STRING"
     )
     expected = _brute_as_of(stream, versions)
-    # Every key hot with five-second buckets (carried versions exercised), then no key hot.
-    none_hot = spark.createDataFrame([], "_jk STRING, _splits INT")
-    for hot in (None, none_hot):
-        joined = as_of_join(sdf, vdf, "skey", "vkey", ["val"], how="left", bucket_seconds=5, hot=hot)
+    # No key cut into time slices, then every key with two versions or more.
+    for most in (100, 1):
+        joined = as_of_join(sdf, vdf, "skey", "vkey", ["val"], how="left", max_versions=most)
         got = {r["sid"]: r["val"] for r in joined.collect()}
         assert got == expected
-        inner = {r["sid"] for r in as_of_join(sdf, vdf, "skey", "vkey", ["val"], bucket_seconds=5, hot=hot).collect()}
+        inner = {r["sid"] for r in as_of_join(sdf, vdf, "skey", "vkey", ["val"], max_versions=most).collect()}
         assert inner == {k for k, v in got.items() if v is not None}
 
 
@@ -73,7 +73,7 @@ def test_as_of_join_deletes_and_misses(spark):
          (5, "u", T0 + timedelta(seconds=5), 1, 5), (7, "u", T0 + timedelta(seconds=7), 1, 7)],
         "sid INT, skey STRING, record_ts TIMESTAMP, topic_partition INT, log_offset BIGINT",
     )
-    inner = {r["sid"]: r["val"] for r in as_of_join(reads, versions, "skey", "vkey", ["val"], bucket_seconds=1).collect()}
+    inner = {r["sid"]: r["val"] for r in as_of_join(reads, versions, "skey", "vkey", ["val"], max_versions=2).collect()}
     assert inner == {2: "NO", 5: "ES"}
     left = {r["sid"]: r["val"] for r in as_of_join(reads, versions, "skey", "vkey", ["val"], how="left").collect()}
     assert left == {2: "NO", 3: None, 5: "ES", 7: None}
@@ -143,26 +143,21 @@ def test_running_max_before_across_chunks(spark):
     assert got == expected
 
 
-def test_as_of_join_with_bucket_source(spark):
-    # The bucket source is a superset of the stream, as the raw log is of an enriched stream.
-    reads = [(i, "hot" if i % 4 else "cold", T0 + timedelta(seconds=i * 3), 0, i) for i in range(40)]
-    versions = [("hot", T0 + timedelta(seconds=s), 0, s, True, f"v{s}") for s in (0, 20, 55, 90)] + [
-        ("cold", T0 + timedelta(seconds=10), 0, 100, True, "c")
+def test_as_of_join_slices_busy_keys(spark, monkeypatch):
+    reads = [(i, "busy" if i % 4 else "calm", T0 + timedelta(seconds=i * 3), 0, i) for i in range(60)]
+    versions = [("busy", T0 + timedelta(seconds=s), 0, s, s % 5 > 0, f"v{s}") for s in range(7, 120, 2)] + [
+        ("calm", T0 + timedelta(seconds=10), 0, 200, True, "c")
     ]
     sdf = spark.createDataFrame(reads, "sid INT, skey STRING, record_ts TIMESTAMP, topic_partition INT, log_offset BIGINT")
     vdf = spark.createDataFrame(
         versions, "vkey STRING, record_ts TIMESTAMP, topic_partition INT, log_offset BIGINT, _live BOOLEAN, val STRING"
     )
-    hot = spark.createDataFrame([("hot", 2)], "_jk STRING, _splits INT")
-    stream = sdf.filter(F.col("sid") % 3 != 0)
-    got = {
-        r["sid"]: r["val"]
-        for r in as_of_join(
-            stream, vdf, "skey", "vkey", ["val"], how="left", bucket_seconds=7, hot=hot, bucket_source=sdf
-        ).collect()
-    }
-    expected = _brute_as_of([r for r in reads if r[0] % 3 != 0], versions)
-    assert got == expected
+    expected = _brute_as_of(reads, versions)
+    # The busy keys are broadcast, then too many for it.
+    for most in (asof.BROADCAST_KEYS, 0):
+        monkeypatch.setattr(asof, "BROADCAST_KEYS", most)
+        joined = as_of_join(sdf, vdf, "skey", "vkey", ["val"], how="left", max_versions=10)
+        assert {r["sid"]: r["val"] for r in joined.collect()} == expected
 
 
 keyed_record = st.tuples(

@@ -36,3 +36,8 @@ def test_titles_and_routing_do_not_shuffle(spark, sf_small, derive):
     from keylog.plans.common import logs
 
     assert "Exchange" not in plan_of(derive(logs(spark, sf_small, "article_log")))
+
+
+def test_as_of_counts_scan_the_reads_once(spark, sf_small):
+    plan = plan_of(asof.reads_by_site_and_country_as_of(spark, sf_small))
+    assert plan.count("read_log.parquet") == 1
