@@ -13,6 +13,8 @@ from keylog.sources.logs import read_table
 
 # Event time text: ISO-8601 UTC instant with milliseconds.
 OCCURRED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# An instant in UTC, with or without a fraction of a second.
+UTC_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 # Lines longer than this many characters are reported as oversized.
 OVERSIZED_LINE = 5000
 
@@ -96,3 +98,32 @@ def firehose_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_json(F.struct("file_name", "metric", "value")).alias("record_value"),
     )
     return materialize(published, fresh_dir(spark, "firehose-metrics"))
+
+
+def site_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and distinct users per site, UTC day and event type.
+
+    An event needs an id, a type, a site and a time. Of events delivered
+    repeatedly, the first by file name and line number counts.
+    """
+    ensure_settings(spark)
+    doc = decode(F.col("line"))
+    occurred = string_field(doc, "$.occurred_at")
+    at = F.when(occurred.rlike(UTC_INSTANT), F.try_to_timestamp(occurred))
+    events = read_table(spark, data_dir, FIREHOSE_LINES).select(
+        F.struct("file_name", "line_no").alias("_place"),
+        string_field(doc, "$.event_id").alias("event_id"),
+        string_field(doc, "$.site").alias("site"),
+        F.date_from_unix_date(F.floor(F.unix_seconds(at) / F.lit(86_400)).cast("int")).alias("day"),
+        string_field(doc, "$.type").alias("event_type"),
+        string_field(doc, "$.user").alias("user_ref"),
+    )
+    first = (
+        events.dropna(subset=["event_id", "site", "day", "event_type"])
+        .groupBy("event_id")
+        .agg(F.min_by(F.struct("site", "day", "event_type", "user_ref"), "_place").alias("e"))
+        .select("e.*")
+    )
+    return first.groupBy("site", "day", "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_ref").alias("users")
+    )

@@ -45,7 +45,8 @@ ENRICHED_SCHEMA = (
 MAX_FILES_CONF = "spark.keylog.stream.maxFilesPerTrigger"
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def log_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One keyed log as a stream, with the session set up for decoding and state."""
     ensure_settings(spark)
     ensure_streaming_settings(spark)
     limit = spark.conf.get(MAX_FILES_CONF, None)
@@ -62,7 +63,7 @@ def final_counts(spark: SparkSession, run: str, key: str, count_name: str) -> Da
 
 def copy_log_run(spark: SparkSession, data_dir: str, name: str, run: str) -> DataFrame:
     """Copy a log as a stream into files and read them back."""
-    append_to_files(_stream(spark, data_dir, name), f"{run}/out", f"{run}/checkpoint")
+    append_to_files(log_stream(spark, data_dir, name), f"{run}/out", f"{run}/checkpoint")
     back = read_output(spark, f"{run}/out", LOG_SCHEMA)
     return back.select("record_key", "record_value", "topic_partition", "log_offset", "record_ts")
 
@@ -82,7 +83,7 @@ def scan_reads_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reads_per_reader_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Reads per reader counted by a resumable stream; the last total per reader."""
-    reads = _stream(spark, data_dir, READS)
+    reads = log_stream(spark, data_dir, READS)
     counted = reads.filter(F.col("record_value").isNotNull()).select(F.col("record_key").alias("user_id"))
     count_updates(counted, "user_id", "reads", f"{run}/updates", f"{run}/checkpoint")
     return final_counts(spark, run, "user_id", "reads")
@@ -95,7 +96,7 @@ def reads_per_reader_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def articles_by_site_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Article records per site counted by a resumable stream; the last total per site."""
-    sites = counted_sites(_stream(spark, data_dir, ARTICLES)).select("site")
+    sites = counted_sites(log_stream(spark, data_dir, ARTICLES)).select("site")
     count_updates(sites, "site", "articles", f"{run}/updates", f"{run}/checkpoint")
     return final_counts(spark, run, "site", "articles")
 
@@ -110,7 +111,7 @@ def articles_by_site_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_titles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """bbc titles appended to files by a resumable stream, read back."""
-    append_to_files(bbc_titles(_stream(spark, data_dir, ARTICLES)), f"{run}/out", f"{run}/checkpoint")
+    append_to_files(bbc_titles(log_stream(spark, data_dir, ARTICLES)), f"{run}/out", f"{run}/checkpoint")
     return read_output(spark, f"{run}/out", TITLES_SCHEMA)
 
 
@@ -121,7 +122,7 @@ def site_titles_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_articles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Article records routed to four outputs by a resumable stream, read back."""
-    routed = routed_articles(_stream(spark, data_dir, ARTICLES))
+    routed = routed_articles(log_stream(spark, data_dir, ARTICLES))
     append_to_files(routed, f"{run}/out", f"{run}/checkpoint", partition_by=["route"])
     back = read_output(spark, f"{run}/out", ROUTED_SCHEMA)
     return back.select("route", *RECORD_ID, "record_key", "record_value")
@@ -134,7 +135,7 @@ def route_articles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fan_out_titles_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """bbc titles delivered to a text output and the console per micro-batch, read back."""
-    titles = bbc_titles(_stream(spark, data_dir, ARTICLES))
+    titles = bbc_titles(log_stream(spark, data_dir, ARTICLES))
     fan_out(titles, f"{run}/text", f"{run}/console", f"{run}/checkpoint", "bbc-titles", "article_id", "title")
     text = read_batches(spark, f"{run}/text", TITLES_SCHEMA).withColumn("sink", F.lit("text"))
     console = read_batches(spark, f"{run}/console", TITLES_SCHEMA + ", line STRING").withColumn(
@@ -154,7 +155,7 @@ def fan_out_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_latest_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """The latest article per id kept by a resumable stream; the final table."""
-    latest_updates(_stream(spark, data_dir, ARTICLES), f"{run}/updates", f"{run}/checkpoint")
+    latest_updates(log_stream(spark, data_dir, ARTICLES), f"{run}/updates", f"{run}/checkpoint")
     updates = read_batches(spark, f"{run}/updates", LATEST_SCHEMA)
     final = last_per_key(updates, "record_key").filter(F.col("op") == "upsert")
     return final.select("record_key", "record_value", *RECORD_ID)
@@ -178,7 +179,7 @@ def _enrich_reads(
     spark: SparkSession, data_dir: str, run: str, enrich: Callable[[SparkSession, DataFrame], DataFrame]
 ) -> None:
     """Write ``enrich`` of every new batch of reads to its own folder under ``run/out``."""
-    reads = _stream(spark, data_dir, READS).filter(F.col("record_key").isNotNull() & F.col("record_value").isNotNull())
+    reads = log_stream(spark, data_dir, READS).filter(F.col("record_key").isNotNull() & F.col("record_value").isNotNull())
     reads = reads.select(*RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id"), "record_ts")
     write = batch_writer(f"{run}/out")
 
@@ -255,7 +256,7 @@ def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) ->
     query that reads it. Reads take the user current at their time; unknown,
     deleted or country-less users count as ``unknown``.
     """
-    articles = _stream(spark, data_dir, ARTICLES)
+    articles = log_stream(spark, data_dir, ARTICLES)
     sites = articles.select(field_text(strict_decode("record_value", "article payload"), "site").alias("group_key"))
     count_updates(sites, "group_key", "total", f"{run}/articles_by_site/updates", f"{run}/articles_by_site/checkpoint")
 
