@@ -42,7 +42,7 @@ def running_totals(
     in the order ``(ts, *tiebreak)``, so per key the totals run 1, 2, ... with no
     gaps. Rows are numbered within ``(key, time bucket)`` and shifted by the
     counts of the key's earlier buckets, so a few hot keys still spread over
-    many tasks. When ``hot`` (``_jk`` column, as from
+    many tasks. Rows without a key are not counted and left out. When ``hot`` (``_jk`` column, as from
     ``keylog.operators.skew.hot_keys``) is given, only those keys are cut into
     time buckets and every other key keeps one bucket.
     """
@@ -51,7 +51,10 @@ def running_totals(
         flags = F.broadcast(hot.select(F.col("_jk").alias("_hk"), F.lit(True).alias("_hot")))
         df = df.join(flags, F.col(key) == F.col("_hk"), "left").drop("_hk")
         b = F.when(F.col("_hot"), b).otherwise(F.lit(0).cast("long"))
-    numbered = df.withColumn("_b", b).withColumn(
+    # The join below needs keys and buckets; dropping rows without them before it lets Spark
+    # see that both of its sides are the same rows.
+    bucketed = df.withColumn("_b", b).filter(F.col(key).isNotNull() & F.col("_b").isNotNull())
+    numbered = bucketed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(key, "_b").orderBy(ts, *tiebreak))
     )
     # Bucket sizes come from the numbered rows themselves, so the input is

@@ -7,7 +7,9 @@ is "newest position wins" over the union of state and batch, which makes it
 independent of batch order and harmless to repeat.
 
 Each merge writes a new version of the state under the target folder
-(``version=N``) and never rewrites the version it reads.
+(``version=N``) and never rewrites the version it reads. A version counts once
+its number stands in the ``committed`` folder beside it, which is written last,
+so a merge that fails half-way leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -30,12 +32,11 @@ def merge_state(state: DataFrame | None, batch: DataFrame, key: str, order: str)
 def current_version(spark: SparkSession, target: str) -> int | None:
     """Highest committed version number under ``target``, or None for a new target."""
     try:
-        versions = spark.read.parquet(target).select("version").distinct().collect()
+        return spark.read.schema("version INT").parquet(f"{target}/committed").agg(F.max("version")).first()[0]
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return None  # a target that has not been written yet
         raise
-    return max((r[0] for r in versions), default=None)
 
 
 def merge_into(
@@ -53,6 +54,7 @@ def merge_into(
     merged = merge_state(state, batch.select(*(state.columns if state is not None else batch.columns)), key, order)
     new_version = (version or 0) + 1
     merged.write.mode("overwrite").parquet(f"{target}/version={new_version}")
+    spark.range(1).select(F.lit(new_version).alias("version")).write.mode("append").parquet(f"{target}/committed")
     return new_version
 
 

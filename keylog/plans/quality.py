@@ -47,24 +47,26 @@ def running_max_before(
     ``(group, chunk)`` is combined with the max of the group's earlier chunks,
     so one large group still spreads over many tasks.
     """
-    within = F.max(value).over(
-        Window.partitionBy(group, "_c").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_rows = Window.partitionBy(group, "_c").orderBy(order)
+    # Both sides of the join below read the output of this one shuffle.
+    rows = (
+        df.withColumn("_c", F.floor(F.col(order) / F.lit(chunk)))
+        .filter(F.col(group).isNotNull() & F.col("_c").isNotNull())
+        .withColumn("_within", F.max(value).over(chunk_rows.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_next", F.lead(order).over(chunk_rows))
     )
-    rows = df.withColumn("_c", F.floor(F.col(order) / F.lit(chunk))).withColumn("_within", within)
-    # Chunk maxima come from the windowed rows, so the input is shuffled once.
-    prior = (
-        rows.groupBy(group, "_c")
-        .agg(F.max(value).alias("_m"))
-        .withColumn(
-            "_prior",
-            F.max("_m").over(Window.partitionBy(group).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .drop("_m")
+    # A chunk's largest value is known at its last row.
+    prior = rows.filter(F.col("_next").isNull()).select(
+        group,
+        "_c",
+        F.max(F.greatest("_within", value))
+        .over(Window.partitionBy(group).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_prior"),
     )
     return (
         rows.join(prior, [group, "_c"])
         .withColumn(name, F.greatest("_within", "_prior"))
-        .drop("_c", "_within", "_prior")
+        .drop("_c", "_within", "_next", "_prior")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keylog.plans import articles, asof, enrich, reads
+from keylog.plans import articles, asof, enrich, quality, reads, sessions
 
 
 def plan_of(df) -> str:
@@ -41,3 +41,19 @@ def test_titles_and_routing_do_not_shuffle(spark, sf_small, derive):
 def test_as_of_counts_scan_the_reads_once(spark, sf_small):
     plan = plan_of(asof.reads_by_site_and_country_as_of(spark, sf_small))
     assert plan.count("read_log.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        enrich.reads_by_country_changelog,
+        enrich.reads_by_site_and_country_changelog,
+        articles.count_changelog,
+        quality.late_records_by_topic,
+        sessions.reader_sessions,
+    ],
+)
+def test_running_values_shuffle_their_input_once(spark, sf_small, job):
+    df = job(spark, sf_small)
+    df.collect()
+    assert "ReusedExchange" in plan_of(df).split("== Initial Plan ==")[0]
