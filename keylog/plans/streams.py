@@ -1,7 +1,8 @@
 """Jobs run as Structured Streaming queries over the logs read as streams.
 
 Each job reads its logs from the earliest record and runs until everything
-available is processed. The ``*_run`` functions take a run folder holding the
+available is processed, or until stopped when the session sets
+``spark.keylog.stream.interval``. The ``*_run`` functions take a run folder holding the
 job's checkpoint and outputs: calling one again with the same folder resumes
 from the saved position and state and processes only new records; a new folder
 replays from the start. The ``(spark, data_dir)`` functions use a fresh run
@@ -14,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from keylog.functions.payloads import field_text, strict_decode
 from keylog.operators.counts import count_by
@@ -27,11 +29,12 @@ from keylog.plans.articles import (
 )
 from keylog.plans.common import RECORD_ID, logs, reads_as_of_users, reads_as_of_users_and_articles, site_country
 from keylog.session import ensure_settings, fresh_dir
+from keylog.sinks.console import console_line, print_lines
 from keylog.sinks.outputs import read_output
 from keylog.sources.logs import ARTICLES, LOG_SCHEMA, READS, USERS, stream_table
-from keylog.streaming.jobs import append_to_files, count_updates, fan_out, latest_updates
-from keylog.streaming.runner import ensure_streaming_settings, run_to_end
-from keylog.streaming.sinks import batch_writer, last_per_key, read_batches
+from keylog.streaming.jobs import append_to_files, count_updates, count_writer, fan_out, latest_updates
+from keylog.streaming.runner import ensure_streaming_settings, run_to_end, start_job, wait_for
+from keylog.streaming.sinks import batch_path, batch_writer, last_per_key, read_batches
 
 LATEST_SCHEMA = "record_key STRING, record_value STRING, topic_partition INT, log_offset BIGINT, op STRING"
 ENRICHED_SCHEMA = (
@@ -175,10 +178,14 @@ def table_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # before the reads that follow it are processed.
 
 
-def _enrich_reads(
-    spark: SparkSession, data_dir: str, run: str, enrich: Callable[[SparkSession, DataFrame], DataFrame]
-) -> None:
-    """Write ``enrich`` of every new batch of reads to its own folder under ``run/out``."""
+def _enriched_writer(
+    spark: SparkSession,
+    data_dir: str,
+    run: str,
+    enrich: Callable[[SparkSession, DataFrame], DataFrame],
+    written: Callable[[SparkSession, int], None] | None = None,
+) -> DataStreamWriter:
+    """Write ``enrich`` of every new batch of reads to its own folder under ``run/out``, then call ``written``."""
     reads = log_stream(spark, data_dir, READS).filter(F.col("record_key").isNotNull() & F.col("record_value").isNotNull())
     reads = reads.select(*RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id"), "record_ts")
     write = batch_writer(f"{run}/out")
@@ -187,10 +194,12 @@ def _enrich_reads(
         batch.persist()
         try:
             write(enrich(batch.sparkSession, batch), batch_id)
+            if written is not None:
+                written(batch.sparkSession, batch_id)
         finally:
             batch.unpersist()
 
-    run_to_end(reads.writeStream.foreachBatch(process), f"{run}/checkpoint")
+    return reads.writeStream.foreachBatch(process)
 
 
 def _summed_counts(spark: SparkSession, run: str, key: str, count_name: str) -> DataFrame:
@@ -199,13 +208,24 @@ def _summed_counts(spark: SparkSession, run: str, key: str, count_name: str) ->
     return count_by(counts, key, key, count_name, counted=count_name)
 
 
+def _totals_printer(run: str, key: str, count_name: str, label: str) -> Callable[[SparkSession, int], None]:
+    """Print the new total of every key that a batch changed."""
+
+    def show(session: SparkSession, batch_id: int) -> None:
+        changed = session.read.parquet(batch_path(f"{run}/out", batch_id)).select(key)
+        totals = _summed_counts(session, run, key, count_name).join(changed, key, "left_semi")
+        print_lines(totals.select(console_line(label, F.col(key), F.col(count_name)).alias("line")))
+
+    return show
+
+
 def reads_by_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """Reads per country of the user current at each read, counted by a resumable stream."""
 
     def count(session: SparkSession, reads: DataFrame) -> DataFrame:
         return count_by(reads_as_of_users(session, data_dir, ["country"], reads=reads), "country", "country", "reads")
 
-    _enrich_reads(spark, data_dir, run, count)
+    run_to_end(_enriched_writer(spark, data_dir, run, count), f"{run}/checkpoint")
     return _summed_counts(spark, run, "country", "reads")
 
 
@@ -214,14 +234,15 @@ def reads_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads_by_country_run(spark, data_dir, fresh_dir(spark, "reads-by-country"))
 
 
-def reads_by_site_and_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """The flagship count over reads as a stream, resumable; the total per key."""
+def reads_by_site_and_country_run(spark: SparkSession, data_dir: str, run: str, echo: bool = False) -> DataFrame:
+    """The flagship count over reads as a stream, resumable; the total per key. ``echo`` prints changed totals."""
 
     def count(session: SparkSession, reads: DataFrame) -> DataFrame:
         joined = site_country(reads_as_of_users_and_articles(session, data_dir, ["country"], ["site"], reads=reads))
         return count_by(joined, "site_country", "site_country", "reads")
 
-    _enrich_reads(spark, data_dir, run, count)
+    show = _totals_printer(run, "site_country", "reads", "reads-by-site-and-country") if echo else None
+    run_to_end(_enriched_writer(spark, data_dir, run, count, show), f"{run}/checkpoint")
     return _summed_counts(spark, run, "site_country", "reads")
 
 
@@ -237,7 +258,7 @@ def reads_enriched_run(spark: SparkSession, data_dir: str, run: str) -> DataFram
     def enrich(session: SparkSession, reads: DataFrame) -> DataFrame:
         return reads_as_of_users_and_articles(session, data_dir, ["country"], ["site", "title"], reads=reads).select(*names)
 
-    _enrich_reads(spark, data_dir, run, enrich)
+    run_to_end(_enriched_writer(spark, data_dir, run, enrich), f"{run}/checkpoint")
     return read_batches(spark, f"{run}/out", ENRICHED_SCHEMA).select(*names)
 
 
@@ -250,7 +271,7 @@ def reads_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Articles per site and reads per country as two queries with their own state.
+    """Articles per site and reads per country as two queries with their own state, printed as they change.
 
     Decoding is validating: a malformed article or user payload fails the
     query that reads it. Reads take the user current at their time; unknown,
@@ -258,17 +279,22 @@ def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) ->
     """
     articles = log_stream(spark, data_dir, ARTICLES)
     sites = articles.select(field_text(strict_decode("record_value", "article payload"), "site").alias("group_key"))
-    count_updates(sites, "group_key", "total", f"{run}/articles_by_site/updates", f"{run}/articles_by_site/checkpoint")
+    site_counts = count_writer(sites, "group_key", "total", f"{run}/articles_by_site/updates", "articles-by-site")
 
     def count(session: SparkSession, reads: DataFrame) -> DataFrame:
         require_decodable(logs(session, data_dir, USERS), USERS)
         joined = reads_as_of_users(session, data_dir, ["country"], how="left", reads=reads)
         return count_by(joined, F.coalesce(F.col("country"), F.lit("unknown")), "group_key", "total")
 
-    _enrich_reads(spark, data_dir, f"{run}/reads_by_country", count)
+    countries = f"{run}/reads_by_country"
+    show = _totals_printer(countries, "group_key", "total", "reads-by-country")
+    wait_for(
+        start_job(site_counts, f"{run}/articles_by_site/checkpoint"),
+        start_job(_enriched_writer(spark, data_dir, countries, count, show), f"{countries}/checkpoint"),
+    )
 
     by_site = final_counts(spark, f"{run}/articles_by_site", "group_key", "total")
-    by_country = _summed_counts(spark, f"{run}/reads_by_country", "group_key", "total")
+    by_country = _summed_counts(spark, countries, "group_key", "total")
     return by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
         by_country.select(F.lit("reads_by_country").alias("metric"), "group_key", "total")
     )

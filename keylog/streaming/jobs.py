@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keylog.functions.payloads import decodes
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keylog.functions.payloads import decodes
 from keylog.streaming.runner import ensure_streaming_settings, run_to_end, start
 from keylog.streaming.sinks import batch_path, batch_writer
 
@@ -22,7 +22,10 @@ def append_to_files(stream: DataFrame, output: str, checkpoint: str, partition_b
     run_to_end(writer, checkpoint)
 
 
-def _count_writer(counted: DataFrame, key: str, count_name: str, output: str, echo_label: str | None = None):
+def count_writer(
+    counted: DataFrame, key: str, count_name: str, output: str, echo_label: str | None = None
+) -> DataStreamWriter:
+    """The running count of ``count_updates`` as a query that has not been started."""
     ensure_streaming_settings(counted.sparkSession)
     totals = counted.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     write = batch_writer(output)
@@ -49,7 +52,7 @@ def count_updates(
     printed as ``[label]: key, total`` lines. Runs until the available input is
     processed.
     """
-    run_to_end(_count_writer(counted, key, count_name, output, echo_label), checkpoint)
+    run_to_end(count_writer(counted, key, count_name, output, echo_label), checkpoint)
 
 
 def start_count_updates(
@@ -57,7 +60,7 @@ def start_count_updates(
 ) -> StreamingQuery:
     """The same count as a running query that emits changed totals once per commit interval."""
     return start(
-        _count_writer(counted, key, count_name, output), checkpoint, available_now=False, commit_interval=commit_interval
+        count_writer(counted, key, count_name, output), checkpoint, available_now=False, commit_interval=commit_interval
     )
 
 

@@ -43,10 +43,27 @@ def start(
     return writer.start()
 
 
+# Session setting: with an interval such as "5 seconds", stream jobs keep running and start
+# a batch that often; without it they stop once everything available is processed.
+INTERVAL_CONF = "spark.keylog.stream.interval"
+
+
+def start_job(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query that drains its input, or keeps running when the session sets an interval."""
+    interval = SparkSession.active().conf.get(INTERVAL_CONF, None)
+    return start(writer, checkpoint, available_now=interval is None, commit_interval=interval)
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries of an application end; if one fails, stop the others and raise its error."""
+    try:
+        while not all([q.awaitTermination(1) for q in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then stop; errors are raised here."""
-    query = start(writer, checkpoint)
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
+    """Run one query until it ends; errors are raised here."""
+    wait_for(start_job(writer, checkpoint))

@@ -185,3 +185,29 @@ def test_count_updates_can_print(spark, odd_dir, tmp_path):
     got = rows_of(last_per_key(read_batches(spark, str(tmp_path / "u"), "k STRING, n BIGINT"), "k"))
     expected = rows_of(spark.read.parquet(f"{odd_dir}/article_log.parquet").filter("record_key IS NOT NULL").groupBy("record_key").count())
     assert same_bag(got, expected)
+
+
+def test_a_job_runs_until_stopped_when_an_interval_is_set(spark, odd_dir, tmp_path):
+    import threading
+    import time
+
+    from keylog.streaming.runner import INTERVAL_CONF
+
+    results = []
+    spark.conf.set(INTERVAL_CONF, "1 second")
+    job = threading.Thread(
+        target=lambda: results.append(rows_of(streams.reads_per_reader_run(spark, odd_dir, str(tmp_path / "run"))))
+    )
+    try:
+        job.start()
+        deadline = time.time() + 120
+        while time.time() < deadline and not any(q.lastProgress for q in spark.streams.active):
+            time.sleep(0.5)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        assert job.is_alive()
+        query.stop()
+        job.join(60)
+    finally:
+        spark.conf.unset(INTERVAL_CONF)
+    assert same_bag(results[0], rows_of(reads.reads_per_reader(spark, odd_dir)))
