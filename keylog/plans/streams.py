@@ -21,16 +21,24 @@ from keylog.functions.payloads import field_text, strict_decode
 from keylog.operators.counts import count_by
 from keylog.plans.articles import (
     ROUTED_SCHEMA,
+    ROUTE_NAMES,
     TITLES_SCHEMA,
     bbc_titles,
     counted_sites,
     require_decodable,
     routed_articles,
 )
-from keylog.plans.common import RECORD_ID, logs, reads_as_of_users, reads_as_of_users_and_articles, site_country
+from keylog.plans.common import (
+    RECORD_ID,
+    logs,
+    reads_as_of_users,
+    reads_as_of_users_and_articles,
+    reads_with_users,
+    site_country,
+)
 from keylog.session import ensure_settings, fresh_dir
 from keylog.sinks.console import console_line, print_lines
-from keylog.sinks.outputs import read_output
+from keylog.sinks.outputs import add_empty_routes, read_output
 from keylog.sources.logs import ARTICLES, LOG_SCHEMA, READS, USERS, stream_table
 from keylog.streaming.jobs import append_to_files, count_updates, count_writer, fan_out, latest_updates
 from keylog.streaming.runner import ensure_streaming_settings, run_to_end, start_job, wait_for
@@ -127,6 +135,7 @@ def route_articles_run(spark: SparkSession, data_dir: str, run: str) -> DataFram
     """Article records routed to four outputs by a resumable stream, read back."""
     routed = routed_articles(log_stream(spark, data_dir, ARTICLES))
     append_to_files(routed, f"{run}/out", f"{run}/checkpoint", partition_by=["route"])
+    add_empty_routes(spark, f"{run}/out", "route", ROUTE_NAMES, routed.drop("route").schema)
     back = read_output(spark, f"{run}/out", ROUTED_SCHEMA)
     return back.select("route", *RECORD_ID, "record_key", "record_value")
 
@@ -153,6 +162,12 @@ def fan_out_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out_titles_run(spark, data_dir, fresh_dir(spark, "bbc-titles-fan-out"))
 
 
+def site_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """bbc titles written as plain text and printed by a job with its own restart state."""
+    delivered = fan_out_titles_run(spark, data_dir, fresh_dir(spark, "BBC-Titles"))
+    return delivered.filter(F.col("sink") == "text").drop("sink")
+
+
 # --- latest-value table ------------------------------------------------------
 
 
@@ -298,3 +313,44 @@ def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) ->
     return by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
         by_country.select(F.lit("reads_by_country").alias("metric"), "group_key", "total")
     )
+
+
+def latest_site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The two counts with reads under the country of their reader's latest record.
+
+    Reads are counted per reader as they arrive and take the country known when
+    totals are printed or returned, so a user who moves takes all reads along. A
+    malformed article or user payload fails the run before anything is counted.
+    """
+    require_decodable(logs(spark, data_dir, ARTICLES), ARTICLES)
+    require_decodable(logs(spark, data_dir, USERS), USERS)
+    sites = counted_sites(log_stream(spark, data_dir, ARTICLES)).select(F.col("site").alias("group_key"))
+    site_counts = count_writer(sites, "group_key", "total", f"{run}/articles_by_site/updates", "articles-by-site")
+    readers = f"{run}/reads_by_country"
+
+    def per_reader(session: SparkSession, reads: DataFrame) -> DataFrame:
+        return count_by(reads, "user_id", "user_id", "n")
+
+    def by_country(session: SparkSession) -> DataFrame:
+        known = reads_with_users(
+            session, data_dir, ["country"], how="left", reads=_summed_counts(session, readers, "user_id", "n")
+        )
+        return count_by(known, F.coalesce(F.col("country"), F.lit("unknown")), "group_key", "total", counted="n")
+
+    def show(session: SparkSession, batch_id: int) -> None:
+        line = console_line("reads-by-country", F.col("group_key"), F.col("total"))
+        print_lines(by_country(session).select(line.alias("line")))
+
+    wait_for(
+        start_job(site_counts, f"{run}/articles_by_site/checkpoint"),
+        start_job(_enriched_writer(spark, data_dir, readers, per_reader, show), f"{readers}/checkpoint"),
+    )
+    by_site = final_counts(spark, f"{run}/articles_by_site", "group_key", "total")
+    return by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
+        by_country(spark).select(F.lit("reads_by_country").alias("metric"), "group_key", "total")
+    )
+
+
+def latest_site_and_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per site and reads per latest country, as two counts with their own restart state."""
+    return latest_site_and_country_counts_run(spark, data_dir, fresh_dir(spark, "site-and-country-counts"))

@@ -65,9 +65,13 @@ def write_routes(
     Every named route gets an output, empty when no record was routed to it.
     """
     write_output(df, path, partition_by=[route], order_by=[route, *order_by])
-    spark = df.sparkSession
-    present = {r[0] for r in spark.read.schema(df.schema).parquet(path).select(route).distinct().collect()}
-    empty = spark.createDataFrame([], df.drop(route).schema)
+    add_empty_routes(df.sparkSession, path, route, routes, df.drop(route).schema)
+
+
+def add_empty_routes(
+    spark: SparkSession, path: str, route: str, routes: Sequence[str], schema: StructType | str
+) -> None:
+    """Give every named route without an output an empty one; existing outputs stay as they are."""
+    empty = spark.createDataFrame([], schema)
     for name in routes:
-        if name not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{route}={name}")
+        empty.write.mode("ignore").parquet(f"{path}/{route}={name}")

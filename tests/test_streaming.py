@@ -211,3 +211,33 @@ def test_a_job_runs_until_stopped_when_an_interval_is_set(spark, odd_dir, tmp_pa
     finally:
         spark.conf.unset(INTERVAL_CONF)
     assert same_bag(results[0], rows_of(reads.reads_per_reader(spark, odd_dir)))
+
+
+def test_titles_are_written_by_a_job_of_their_own(spark, odd_dir):
+    assert same_bag(rows_of(streams.site_titles(spark, odd_dir)), rows_of(articles.site_titles(spark, odd_dir, echo=False)))
+
+
+def test_latest_counts_resume_and_follow_a_user_who_moves(spark, demo_dir, tmp_path):
+    from keylog.plans import enrich
+
+    run, root = str(tmp_path / "run"), str(tmp_path / "logs")
+    for name in NAMES:
+        spark.read.parquet(f"{demo_dir}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    first = rows_of(streams.latest_site_and_country_counts_run(spark, root, run))
+    assert same_bag(first, rows_of(enrich.site_and_country_counts(spark, root, echo=False)))
+    (reader,) = spark.read.parquet(f"{root}/read_log.parquet").select("record_key").first()
+    later = T0 + timedelta(days=1)
+    for name, value in (("user_log", '{"country":"Fiji"}'), ("read_log", "1")):
+        spark.createDataFrame([(reader, value, 0, 10**6, later)], LOG_SCHEMA).write.mode("append").parquet(f"{root}/{name}.parquet")
+    second = rows_of(streams.latest_site_and_country_counts_run(spark, root, run))
+    assert same_bag(second, rows_of(enrich.site_and_country_counts(spark, root, echo=False)))
+    assert "Fiji" in {r[1] for r in second}
+
+
+def test_every_route_has_an_output(spark, tmp_path):
+    root = str(tmp_path)
+    rows = [("1", '{"site":"bbc"}', 0, 0, T0)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{root}/article_log.parquet")
+    assert len(rows_of(streams.route_articles_run(spark, root, f"{root}/run"))) == 1
+    assert len([d for d in os.listdir(f"{root}/run/out") if d.startswith("route=")]) == 4
+    assert len(rows_of(streams.route_articles_run(spark, root, f"{root}/run"))) == 1
