@@ -6,21 +6,19 @@ non-live rows, so an older record merged later cannot bring them back. Merging
 is "newest position wins" over the union of state and batch, which makes it
 independent of batch order and harmless to repeat.
 
-Each merge writes a new version of the state under the target folder
-(``version=N``) and never rewrites the version it reads. A version counts once
-its number stands in the ``committed`` folder beside it, which is written last,
-so a merge that fails half-way leaves the table as it was.
+Each merge writes a new version of the state (see ``keylog.sinks.versions``), so
+a merge that fails half-way leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.operators.tables import latest_records
+from keylog.sinks.versions import committed_version, read_version, write_version
 
 
 def merge_state(state: DataFrame | None, batch: DataFrame, key: str, order: str) -> DataFrame:
@@ -29,16 +27,6 @@ def merge_state(state: DataFrame | None, batch: DataFrame, key: str, order: str)
     return latest_records(rows, key, order)
 
 
-def current_version(spark: SparkSession, target: str) -> int | None:
-    """Highest committed version number under ``target``, or None for a new target."""
-    try:
-        return spark.read.schema("version INT").parquet(f"{target}/committed").agg(F.max("version")).first()[0]
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None  # a target that has not been written yet
-        raise
-
-
 def merge_into(
     spark: SparkSession,
     target: str,
@@ -47,21 +35,12 @@ def merge_into(
     order: str,
 ) -> int:
     """Merge one batch of state-shaped rows into ``target``; returns the new version."""
-    version = current_version(spark, target)
-    state = None
-    if version is not None:
-        state = spark.read.parquet(f"{target}/version={version}")
+    state = None if committed_version(spark, target) is None else read_version(spark, target)
     merged = merge_state(state, batch.select(*(state.columns if state is not None else batch.columns)), key, order)
-    new_version = (version or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{target}/version={new_version}")
-    spark.range(1).select(F.lit(new_version).alias("version")).write.mode("append").parquet(f"{target}/committed")
-    return new_version
+    return write_version(merged, target)
 
 
 def read_current(spark: SparkSession, target: str, live: str = "_live", keep: Sequence[str] | None = None) -> DataFrame:
     """The live rows of the newest version of ``target``."""
-    version = current_version(spark, target)
-    if version is None:
-        raise FileNotFoundError(f"no merged versions under {target}")
-    df = spark.read.parquet(f"{target}/version={version}").filter(F.col(live))
+    df = read_version(spark, target).filter(F.col(live))
     return df.select(*keep) if keep else df.drop(live)

@@ -15,6 +15,7 @@ from keylog.plans.common import RECORD_ID, logs, with_fields
 from keylog.session import fresh_dir
 from keylog.sinks.console import console_line, print_lines
 from keylog.sinks.outputs import materialize, read_output, write_output, write_routes
+from keylog.sinks.versions import read_version, write_version
 from keylog.sources.logs import ARTICLES
 
 # Routes of the article router, in the order their predicates are tried.
@@ -192,9 +193,6 @@ def console_articles(spark: SparkSession, data_dir: str, label: str = "articles"
     return lines
 
 
-FLAT_ARTICLES_SCHEMA = "article_id STRING, site STRING, title STRING, url STRING, updated_ts TIMESTAMP"
-
-
 def articles_flat(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The latest article per id as a typed table, replacing the table's previous version."""
     log = logs(spark, data_dir, ARTICLES).select("record_key", "record_value", "log_offset", "record_ts")
@@ -202,5 +200,5 @@ def articles_flat(spark: SparkSession, data_dir: str, target: str | None = None)
         F.col("record_key").alias("article_id"), "site", "title", "url", F.col("record_ts").alias("updated_ts")
     )
     out = target or fresh_dir(spark, "articles-flat")
-    write_output(table, out, mode="overwrite")
-    return read_output(spark, out, FLAT_ARTICLES_SCHEMA)
+    write_version(table, out)
+    return read_version(spark, out)

@@ -11,7 +11,7 @@ from keylog.operators.sequence import with_previous
 from keylog.operators.tables import latest_table
 from keylog.plans.common import RECORD_ID, logs, with_fields
 from keylog.session import fresh_dir
-from keylog.sinks.outputs import read_output, write_output
+from keylog.sinks.versions import read_version, write_version
 from keylog.sources.logs import USERS
 
 
@@ -38,9 +38,6 @@ def country_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(*RECORD_ID, "record_key", field_text(decode(F.col("record_value")), "country").alias("country"))
 
 
-FLAT_USERS_SCHEMA = "user_id STRING, name STRING, country STRING, updated_ts TIMESTAMP"
-
-
 def flat_users(log: DataFrame) -> DataFrame:
     """The latest user per id with name, country and update time."""
     table = latest_table(log.select("record_key", "record_value", "log_offset", "record_ts"))
@@ -52,8 +49,8 @@ def flat_users(log: DataFrame) -> DataFrame:
 def users_flat(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The latest user per id as a typed table, replacing the table's previous version."""
     out = target or fresh_dir(spark, "users-flat")
-    write_output(flat_users(logs(spark, data_dir, USERS)), out, mode="overwrite")
-    return read_output(spark, out, FLAT_USERS_SCHEMA)
+    write_version(flat_users(logs(spark, data_dir, USERS)), out)
+    return read_version(spark, out)
 
 
 def users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

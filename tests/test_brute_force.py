@@ -8,7 +8,7 @@ import pytest
 
 from keylog.plans import articles, asof, enrich, users
 from tests import brute_force as bf
-from tests.compare import rows_of, table_rows
+from tests.compare import rows_of, same_bag, table_rows
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -275,3 +275,58 @@ def test_article_title_history(spark, case):
     }
     got = {(r[0], r[4]): (r[1], r[5]) for r in rows_of(asof.article_title_history(spark, path))}
     assert got == expected
+
+
+def record_id(r):
+    return r["topic_partition"], r["log_offset"]
+
+
+def test_record_transforms(spark, case):
+    path, _, _, A = case
+    kept, branches, kinds = [], [], []
+    for r in A:
+        site, title = (bf.field_text(r["record_value"], n) for n in ("site", "title"))
+        doc = bf.decode(r["record_value"])
+        if site == "cnn":
+            kept.append((*record_id(r), r["record_key"], r["record_value"]))
+        branch = 0 if site == "bbc" else 1 if ":" in (title or "") else 2 if site == "cnn" else 3
+        branches.append((*record_id(r), r["record_key"], branch))
+        kind = bf.json_type(doc["site"]) if isinstance(doc, dict) and "site" in doc else None
+        kinds.append((*record_id(r), r["record_key"], kind))
+    assert same_bag(rows_of(articles.filter_cnn(spark, path)), kept)
+    assert same_bag(rows_of(articles.branch_articles(spark, path)), branches)
+    assert same_bag(rows_of(articles.site_field_types(spark, path)), kinds)
+
+
+def test_joined_records(spark, case):
+    path, R, U, A = case
+    users_now, articles_now = bf.present(U), bf.present(A)
+    records, pairs, updates = [], [], Counter()
+    for r in bf.counted_reads(R):
+        user, article = users_now.get(r["record_key"]), articles_now.get(r["record_value"])
+        if user is None or article is None:
+            continue
+        name, country = (bf.field_text(user["record_value"], n) for n in ("name", "country"))
+        site, title, url = (bf.field_text(article["record_value"], n) for n in ("site", "title", "url"))
+        records.append((*record_id(r), r["record_key"], r["record_value"], name, country, site, title, url))
+        if site is not None and country is not None:
+            pairs.append((*record_id(r), f"{site}-{country}", 1))
+            at = r["record_ts"]
+            updates[f"{site}-{country}", at.replace(second=at.second // 5 * 5, microsecond=0)] += 1
+    assert same_bag(rows_of(enrich.enriched_reads(spark, path)), records)
+    assert same_bag(rows_of(enrich.site_country_pairs(spark, path)), pairs)
+    totals, expected = Counter(), []
+    for (key, at), n in sorted(updates.items()):
+        totals[key] += n
+        expected.append((key, at, totals[key]))
+    assert same_bag(rows_of(enrich.reads_by_site_and_country_coalesced(spark, path)), expected)
+
+
+def test_countries(spark, case):
+    path, R, U, _ = case
+    countries = Counter(bf.field_text(r["record_value"], "country") for r in bf.present(U).values())
+    countries.pop(None, None)
+    assert same_bag(rows_of(users.users_by_country(spark, path)), countries.items())
+    now, then = bf.reads_by_country(R, U), bf.reads_by_country_as_of(R, U)
+    expected = [(c, now.get(c, 0), then.get(c, 0), then.get(c, 0) - now.get(c, 0)) for c in now.keys() | then.keys()]
+    assert same_bag(rows_of(asof.as_of_vs_snapshot_by_country(spark, path)), expected)
