@@ -8,15 +8,17 @@ pointwise mutual information of word and entity over all documents, as a share
 of the entity's own information content. Words above ``generalise_at`` are
 replaced by a general term, and words above ``remove_at`` are removed.
 
-An entity's information can only be estimated where it occurs in different
-texts, so a word counts from ``least_texts`` of them on. Documents without an
-entity are never changed. Null texts have no spans and stay null. Repeated rows
-get equal results; an empty table gives an empty one.
+Most entities occur in one text only, so their counts are smoothed by those of
+what recurs: the mail domain, the network of an address or the first digits of
+a number. Copies of a text count once. A word that hardly any other text holds
+tells nearly all about an entity beside it, and is taken out. Documents without
+an entity are never changed. Null texts have no spans and stay null. Repeated
+rows get equal results; an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keylog.llm.common import cut, documents, packed, small_side, text_key
@@ -77,58 +79,100 @@ def entities(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def nearby_words(text: str = "text") -> Column:
-    """``(entity, word, start, end)`` of the whole words within reach of each of ``spans``, outside all of them."""
+    """``(word, start, end)`` of the whole words within reach of each of ``spans``, outside all of them."""
     col = F.col(text)
 
-    def between(low: Column, high: Column, span: Column) -> Column:
+    def between(low: Column, high: Column) -> Column:
         # One more character on either side shows whether a word is whole.
         first = F.greatest(low - 1, F.lit(0))
         words = F.transform(
             located(F.substr(col, first + 1, high + 1 - first), WORD, "word"),
             lambda w: F.struct(
-                F.xxhash64(span["kind"], span["value"]).alias("entity"), F.lower(w["value"]).alias("word"),
-                (w["start"] + first).alias("start"), (w["end"] + first).alias("end"),
+                F.lower(w["value"]).alias("word"), (w["start"] + first).alias("start"), (w["end"] + first).alias("end")
             ),
         )
         return F.filter(words, lambda w: (w["start"] >= low) & (w["end"] <= high))
 
     def around(span: Column) -> Column:
-        before = between(F.greatest(span["start"] - REACH, F.lit(0)), span["start"], span)
-        return F.concat(before, between(span["end"], span["end"] + REACH, span))
+        before = between(F.greatest(span["start"] - REACH, F.lit(0)), span["start"])
+        return F.concat(before, between(span["end"], span["end"] + REACH))
 
     inside = lambda w: F.exists("spans", lambda s: (w["start"] < s["end"]) & (w["end"] > s["start"]))
     return F.filter(F.flatten(F.transform("spans", around)), lambda w: ~inside(w))
 
 
-def revealing_words(found: DataFrame, docs: DataFrame, generalise_at: float, remove_at: float, least_texts: int) -> DataFrame:
-    """``(entity, word, action)``: words that tell more about an entity nearby than the limits allow.
+def family(span: Column) -> Column:
+    """What an entity shares with others: its mail domain, network or first six digits."""
+    value = span["value"]
+    return (
+        F.when(span["kind"] == "email", F.lower(F.substring_index(value, "@", -1)))
+        .when(span["kind"] == "ip", F.substring_index(value, ".", 3))
+        .otherwise(F.substring(F.regexp_replace(value, "[^0-9]", ""), 1, 6))
+    )
+
+
+def entities_of_texts(texts: DataFrame) -> DataFrame:
+    """``(content, entity, family, with_entity, with_family, leads)``: the entities of each text.
+
+    ``with_entity`` and ``with_family`` count texts. Entities of one family that
+    occur in no other text can't be told apart by counts, so a text has one row
+    for all of them, with a null ``entity``. ``leads`` is 1 in one row per text and family.
+    """
+    named = F.transform("spans", lambda s: F.struct(F.xxhash64(s["kind"], s["value"]).alias("entity"), F.xxhash64(s["kind"], family(s)).alias("family")))
+    held = cut(texts.select("content", F.explode(F.array_distinct(named)).alias("e")).select("content", "e.*"))
+    values = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    families = held.select("content", "family").distinct().groupBy("family").agg(F.count("*").alias("with_family"))
+    again = F.when(F.col("with_entity") > 1, F.col("entity")).alias("entity")
+    rows = held.join(values, "entity").join(families, "family").select("content", again, "family", "with_entity", "with_family").distinct()
+    first = F.row_number().over(Window.partitionBy("content", "family").orderBy("entity")) == 1
+    return cut(rows.withColumn("leads", first.cast("int")))
+
 
-    ``found`` has ``node``, ``content`` (a name of the text) and ``words`` per
-    document. How many documents hold a word is counted over all of ``docs``.
+def word_counts(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(h, with_word)``: how many different texts hold each word, by its hash.
+
+    ``copies`` has ``(content, n)`` for texts in several rows, which count a part each.
+    """
+    said = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(F.lower(w))))
+    rows = docs.select(F.xxhash64("text").alias("content"), said.alias("said")).join(small_side(copies), "content", "left")
+    part = F.lit(1.0) / F.coalesce("n", F.lit(1))
+    return rows.select(part.alias("part"), F.explode("said").alias("h")).groupBy("h").agg(F.round(F.sum("part")).alias("with_word"))
+
+
+def revealing_words(found: DataFrame, docs: DataFrame, generalise_at: float, remove_at: float) -> DataFrame:
+    """``(content, h, action)``: words, by hash, that tell more about an entity of their text than the limits allow.
+
+    ``found`` has ``content`` (a name of the text), ``spans`` and ``words`` per
+    document. How many texts hold a word is counted over all of ``docs``.
     """
-    near = found.select("node", "content", F.explode(F.array_distinct(F.transform("words", lambda w: F.struct(w["entity"], w["word"])))).alias("p"))
-    near = near.select("content", "p.*").groupBy("entity", "word", "content").agg(F.count("*").alias("n"))
-    pairs = near.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("texts"))
-    held = found.select("content", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"])))).alias("entity"))
-    holders = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = cut(pairs.filter(F.col("texts") >= least_texts).join(holders, "entity"))
-
-    wanted = cut(pairs.select(F.xxhash64("word").alias("h")).distinct())
-    said = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
-    counts = docs.select(F.explode(said).alias("h")).join(small_side(wanted), "h").groupBy("h").agg(F.count("*").alias("with_word"))
-
-    total = found.count()
+    rows = cut(found.groupBy("content").agg(F.count("*").alias("n")))
+    total, copies = float(rows.count()), cut(rows.filter("n > 1"))
+    near = F.array_distinct(F.transform("words", lambda w: F.xxhash64(w["word"])))
+    texts = cut(found.filter(F.size("spans") > 0).select("content", "spans", near.alias("near")).dropDuplicates(["content"]))
+    held = entities_of_texts(texts)
+
+    # With every estimate at its highest, a word in more texts than this stays below the limit for any entity.
+    highest = (F.col("with_entity") + 1) * F.pow(F.lit(total) / F.col("with_entity"), F.lit(1 - min(generalise_at, remove_at)))
+    most = held.agg(F.max(highest)).first()[0] or 0.0
+    rare = cut(word_counts(docs, copies).filter(F.col("with_word") <= most))
+    pairs = texts.select("content", F.explode("near").alias("h")).join(rare, "h").join(held, "content")
+
+    of_family, of_entity = Window.partitionBy("h", "family"), Window.partitionBy("h", "family", "entity")
+    counted = pairs.withColumn("family_too", F.sum("leads").over(of_family)).withColumn(
+        "entity_too", F.when(F.col("entity").isNull(), 1).otherwise(F.count("*").over(of_entity))
+    )
+    # Each estimate counts one more text, which is as likely to hold the entity as the wider estimate says.
+    smoothed = lambda seen, wider: (F.col(seen) + wider) / (F.col("with_word") + 1)
+    family_given_word = smoothed("family_too", F.col("with_family") / total)
+    entity_given_word = smoothed("entity_too", family_given_word * F.col("with_entity") / F.col("with_family"))
     # No word tells more about an entity than the entity's own information content.
-    told = F.log2(F.lit(float(total)) * F.col("together") / (F.col("with_entity") * F.greatest("with_word", "together")))
-    share = told / F.log2(F.lit(float(total)) / F.col("with_entity"))
+    content = F.log2(F.lit(total) / F.col("with_entity"))
+    share = F.when(content > 0, 1 + F.log2(F.least(entity_given_word, F.lit(1.0))) / content)
     action = F.when(share >= remove_at, "removed").when(share >= generalise_at, "generalised")
-    judged = pairs.join(counts, F.xxhash64("word") == F.col("h")).withColumn("action", action)
-    return judged.filter("action is not null").select("entity", "word", "action")
+    return counted.select("content", "h", action.alias("action")).filter("action is not null").groupBy("content", "h").agg(F.max("action").alias("action"))
 
 
-def find_private(
-    docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95, least_texts: int = 2
-) -> DataFrame:
+def find_private(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.95) -> DataFrame:
     """``(node, doc_id, spans, added)`` for every row of ``(doc_id, text)``.
 
     ``spans`` are the entities, ``added`` the words to generalise or remove.
@@ -139,10 +183,11 @@ def find_private(
     words = F.when(F.size("spans") > 0, nearby_words())
     found = cut(keyed.withColumn("words", words).select("node", "content", "doc_id", "spans", "words"))
     holding = found.filter(F.size("spans") > 0)
-    revealing = cut(revealing_words(found, docs, generalise_at, remove_at, least_texts))
+    revealing = cut(revealing_words(found, docs, generalise_at, remove_at))
     added = (
-        holding.select("node", F.explode("words").alias("w")).select("node", "w.*")
-        .join(revealing, ["entity", "word"])
+        holding.select("node", "content", F.explode("words").alias("w"))
+        .select("node", "content", "w.*", F.xxhash64("w.word").alias("h"))
+        .join(revealing, ["content", "h"])
         .groupBy("node", "start", "end").agg(F.max("action").alias("kind"), F.first("word").alias("value"))
         .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("added"))
     )

@@ -141,3 +141,14 @@ def test_words_that_reveal_an_entity_are_taken_out(spark):
     text = {r.doc_id: r.text for r in sanitise.sanitised(with_clashes(df)).collect()}
     assert "[EMAIL]" in text[0] and "Zebulon" not in text[0] and "weather" in text[0]
     assert text[10] == dict(rows)[10] and text[99] is None
+
+
+def test_words_beside_an_entity_seen_once_are_taken_out(spark):
+    # Made-up names and addresses, each in a single text; a copy of a text adds no evidence.
+    names = ["Zebulon", "Quentisha", "Oldroyd"]
+    rows = [(i, f"report from {name} at {name[:3]}@example.com about the weather") for i, name in enumerate(names)]
+    rows += [(3, rows[0][1])] + [(i, "report about the weather from the north at noon") for i in range(10, 13)]
+    rows += [(i, f"report {i} about the weather from the north at noon") for i in range(100, 400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    added = {r.doc_id: [s["value"] for s in r.added] for r in sanitise.find_private(df).collect()}
+    assert {i: words for i, words in added.items() if words} == {0: ["zebulon"], 1: ["quentisha"], 2: ["oldroyd"], 3: ["zebulon"]}
