@@ -1,17 +1,17 @@
-"""Personal data, and the words around it that give it away.
+"""Personal data, and the words of its document that give it away.
 
 Four kinds of entities are found by pattern: e-mail addresses, IP addresses,
 card numbers and phone numbers. Masking them is not enough where the words
-beside an entity identify it by themselves, as a name beside an address does.
-So the corpus is asked how much each word near an entity tells about it: the
-pointwise mutual information of word and entity over all documents, as a share
+around an entity identify it by themselves, as the name in a letter's greeting
+does for the address in its signature. So the corpus is asked how much each word
+of a document tells about each entity in it: the pointwise mutual information of word and entity over all documents, as a share
 of the entity's own information content. Words above ``generalise_at`` are
 replaced by a general term, and words above ``remove_at`` are removed.
 
 Most entities occur in one text only, so their counts are smoothed by those of
 what recurs: the mail domain, the network of an address or the first digits of
 a number. Copies of a text count once. A word that hardly any other text holds
-tells nearly all about an entity beside it, and is taken out. Documents without
+tells nearly all about an entity in its text, and is taken out. Documents without
 an entity are never changed. Null texts have no spans and stay null. Repeated
 rows get equal results; an empty table gives an empty one.
 """
@@ -34,8 +34,9 @@ KINDS = ("email", "ip", "card", "phone")
 
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 WORD = r"\p{L}[\p{L}\p{N}'-]{2,}+"
-# Code points on either side of an entity whose words may give it away.
-REACH = 60
+# Long texts are searched for words piece by piece, as finding places takes time that grows
+# with the square of their number. No piece ends inside a word.
+PIECE = r"(?s).{1,2000}+[\p{L}\p{N}'-]*+"
 
 SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
@@ -78,27 +79,25 @@ def entities(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("spans", F.concat(*[F.coalesce(found[k], none) for k in KINDS]))
 
 
-def nearby_words(text: str = "text") -> Column:
-    """``(word, start, end)`` of the whole words within reach of each of ``spans``, outside all of them."""
-    col = F.col(text)
+def words_outside(text: str = "text") -> Column:
+    """``(word, start, end)`` of all words of a text that lie outside its ``spans``."""
 
-    def between(low: Column, high: Column) -> Column:
-        # One more character on either side shows whether a word is whole.
-        first = F.greatest(low - 1, F.lit(0))
+    def of_piece(p: Column) -> Column:
+        inside = lambda w: F.exists(p["spans"], lambda s: (w["start"] < s["end"]) & (w["end"] > s["start"]))
         words = F.transform(
-            located(F.substr(col, first + 1, high + 1 - first), WORD, "word"),
+            located(p["value"], WORD, "word"),
             lambda w: F.struct(
-                F.lower(w["value"]).alias("word"), (w["start"] + first).alias("start"), (w["end"] + first).alias("end")
+                F.lower(w["value"]).alias("word"), (w["start"] + p["start"]).alias("start"), (w["end"] + p["start"]).alias("end")
             ),
         )
-        return F.filter(words, lambda w: (w["start"] >= low) & (w["end"] <= high))
-
-    def around(span: Column) -> Column:
-        before = between(F.greatest(span["start"] - REACH, F.lit(0)), span["start"])
-        return F.concat(before, between(span["end"], span["end"] + REACH))
+        return F.filter(words, lambda w: ~inside(w))
 
-    inside = lambda w: F.exists("spans", lambda s: (w["start"] < s["end"]) & (w["end"] > s["start"]))
-    return F.filter(F.flatten(F.transform("spans", around)), lambda w: ~inside(w))
+    overlapping = lambda p: F.filter("spans", lambda s: (s["start"] < p["end"]) & (s["end"] > p["start"]))
+    pieces = F.transform(
+        located(F.col(text), PIECE, "piece"),
+        lambda p: F.struct(p["value"].alias("value"), p["start"].alias("start"), overlapping(p).alias("spans")),
+    )
+    return F.flatten(F.transform(pieces, of_piece))
 
 
 def family(span: Column) -> Column:
@@ -147,15 +146,15 @@ def revealing_words(found: DataFrame, docs: DataFrame, generalise_at: float, rem
     """
     rows = cut(found.groupBy("content").agg(F.count("*").alias("n")))
     total, copies = float(rows.count()), cut(rows.filter("n > 1"))
-    near = F.array_distinct(F.transform("words", lambda w: F.xxhash64(w["word"])))
-    texts = cut(found.filter(F.size("spans") > 0).select("content", "spans", near.alias("near")).dropDuplicates(["content"]))
+    said = F.array_distinct(F.transform("words", lambda w: F.xxhash64(w["word"])))
+    texts = cut(found.filter(F.size("spans") > 0).select("content", "spans", said.alias("said")).dropDuplicates(["content"]))
     held = entities_of_texts(texts)
 
     # With every estimate at its highest, a word in more texts than this stays below the limit for any entity.
     highest = (F.col("with_entity") + 1) * F.pow(F.lit(total) / F.col("with_entity"), F.lit(1 - min(generalise_at, remove_at)))
     most = held.agg(F.max(highest)).first()[0] or 0.0
     rare = cut(word_counts(docs, copies).filter(F.col("with_word") <= most))
-    pairs = texts.select("content", F.explode("near").alias("h")).join(rare, "h").join(held, "content")
+    pairs = texts.select("content", F.explode("said").alias("h")).join(rare, "h").join(held, "content")
 
     of_family, of_entity = Window.partitionBy("h", "family"), Window.partitionBy("h", "family", "entity")
     counted = pairs.withColumn("family_too", F.sum("leads").over(of_family)).withColumn(
@@ -180,7 +179,7 @@ def find_private(docs: DataFrame, generalise_at: float = 0.8, remove_at: float =
     """
     docs = docs.select("doc_id", "text")
     keyed = entities(docs).withColumns({"node": text_key("doc_id", "text"), "content": F.xxhash64("text")})
-    words = F.when(F.size("spans") > 0, nearby_words())
+    words = F.when(F.size("spans") > 0, words_outside())
     found = cut(keyed.withColumn("words", words).select("node", "content", "doc_id", "spans", "words"))
     holding = found.filter(F.size("spans") > 0)
     revealing = cut(revealing_words(found, docs, generalise_at, remove_at))

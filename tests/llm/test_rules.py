@@ -152,3 +152,27 @@ def test_words_beside_an_entity_seen_once_are_taken_out(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     added = {r.doc_id: [s["value"] for s in r.added] for r in sanitise.find_private(df).collect()}
     assert {i: words for i, words in added.items() if words} == {0: ["zebulon"], 1: ["quentisha"], 2: ["oldroyd"], 3: ["zebulon"]}
+
+
+def test_words_far_from_an_entity_are_judged(spark):
+    # A made-up letter: the name stands in the greeting, the address in the signature.
+    filler = "the weather from the north at noon " * 200
+    rows = [(0, f"Dear Zebulon, {filler} zeb@example.com"), (1, filler)] + [(i, f"{filler} {i} dear") for i in range(100, 400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.added for r in sanitise.find_private(df).collect()}
+    assert [(s["value"], s["start"], s["end"]) for s in found[0]] == [("zebulon", 5, 12)]
+    assert not any(words for i, words in found.items() if i)
+
+
+def test_places_of_words_in_long_texts(spark):
+    import random
+
+    rng = random.Random(6)
+    parts = ["word", "é", "🙂", " ", "\n", "it's", "x-1", "9", "a@b.example", "ß" * 30]
+    texts = ["", "x" * 5000, None] + ["".join(rng.choice(parts) for _ in range(3000)) for _ in range(3)]
+    df = sanitise.entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in df.select("text", "spans", sanitise.words_outside().alias("words")).collect():
+        taken = [(s["start"], s["end"]) for s in r.spans]
+        want = [(m.group().lower(), m.start(), m.end()) for m in re.finditer(r"[^\W\d_](?:[^\W_]|['-]){2,}", r.text or "")]
+        want = [w for w in want if not any(w[1] < e and w[2] > s for s, e in taken)]
+        assert [tuple(w) for w in r.words or []] == want
