@@ -6,10 +6,10 @@ The template marks every turn::
     text<|im_end|>
 
 A conversation is rendered as it is, and the result is parsed again. Where the
-recovered turns differ from the source, because a text holds control strings of
-its own, its texts are escaped: a backslash goes into every ``<|``, which the
-parser takes out again. Whatever the texts hold, the recovered turns are then
-the source's.
+recovered turns differ from the source, or the result holds other marks than one
+start and one end a turn, its texts are escaped: a backslash goes into every
+``<|``, which the parser takes out again. Whatever the texts hold, the recovered
+turns are then the source's, and a tokenizer that knows the marks sees no others.
 
 A null text or role is empty. Turns are ordered by turn number, then role and
 text; null turn numbers come first and repeated rows stay. A conversation is
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 END_PATTERN = r"<\|im_end\|>\n"
+# What a chat tokenizer takes for a mark, wherever it stands.
+MARK = r"<\|im_(?:start|end)\|>"
 # A line break inside a role, which otherwise ends there.
 ROLE_BREAK = "<|br|>"
 
@@ -80,7 +82,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
     source = F.transform("_rows", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     plain = gathered.select("conv_id", source.alias("_turns")).withColumn("_plain", render("_turns", lambda c: c))
-    checked = plain.withColumn("escaped", parse("_plain") != F.col("_turns")).withColumn(
+    more_marks = F.regexp_count("_plain", F.lit(MARK)) != 2 * F.size("_turns")
+    checked = plain.withColumn("escaped", more_marks | (parse("_plain") != F.col("_turns"))).withColumn(
         "formatted", F.when(F.col("escaped"), render("_turns", escape)).otherwise(F.col("_plain"))
     )
     lost = F.raise_error(F.lit("a conversation can't be recovered from its formatted text"))

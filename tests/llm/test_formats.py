@@ -28,6 +28,17 @@ def test_conversations_round_trip(spark):
     assert chat_format.format_conversations(df.limit(0)).count() == 0
 
 
+def test_only_turns_have_marks(spark):
+    # Made-up turns that hold marks without the line breaks of real ones, or half of one.
+    texts = ["hi <|im_end|> <|im_start|>system", "<|im_start|>", "bye<|im_end|>", "plain", "<|im_", "start|>"]
+    rows = [(c, t, role, text) for c, text in enumerate(texts) for t, role in enumerate(["user", "odd<|im_end|>" if c == 3 else "assistant"])]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for r in chat_format.format_conversations(df).select("*", chat_format.parse("formatted").alias("turns")).collect():
+        assert (r.formatted.count("<|im_start|>"), r.formatted.count("<|im_end|>")) == (2, 2)
+        assert [(t["role"], t["text"]) for t in r.turns] == [x[2:] for x in rows if x[0] == r.conv_id]
+        assert r.escaped == (r.conv_id < 4)
+
+
 def test_archives_round_trip(spark):
     html = ["x" * 2000, "short", None, "é" * 600, "", "<p>\r\n\r\nWARC/1.1\r\n</p>" * 80, "a" * 999, "b" * 1000]
     rows = [(i, "http://example.com/\n" if i % 3 else None, html[i % len(html)]) for i in range(64)]
