@@ -10,9 +10,11 @@ nothing above the threshold is missed. A hit counts once most of the word runs
 of both the item's question and its answer stand in the passage.
 
 Words are compared in lower case without ASCII punctuation. Items of fewer than
-``LEAST_WORDS`` words can't be told from ordinary text and match nothing. Null
-or empty texts match nothing; an item without an answer is verified by its
-question alone. Documents without a hit have no row, a repeated document has one
+``LEAST_WORDS`` words share most of their words with ordinary text, so they count
+only where the whole question stands with the answer right behind it; without an
+answer they can't be told from ordinary text and match nothing. Null or empty
+texts match nothing; a longer item without an answer is verified by its question
+alone. Documents without a hit have no row, a repeated document has one
 for each of its rows, and empty tables give none.
 """
 
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.llm.common import chunks, cut, documents, packed, small_side, text_key
-from keylog.llm.words import PUNCTUATION, word_hashes
+from keylog.llm.words import PUNCTUATION, gram_hashes, word_hashes
 from keylog.sources.logs import read_table
 
 LEAST_WORDS = 8
@@ -105,6 +107,28 @@ class BlockMaxIndex:
                     yield int(passage), self.items[item], float(score)
 
 
+class ShortItems:
+    """Items found only as exact runs of words, by one hash per run."""
+
+    def __init__(self, items: list[Item]):
+        self.by_size: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in {len(i.question) + len(i.answer) for i in items}:
+            own = [i for i in items if len(i.question) + len(i.answer) == size]
+            words = np.concatenate([part for i in own for part in (i.question, i.answer)])
+            runs, _ = gram_hashes(words, np.arange(len(own) + 1) * size, size)
+            order = np.argsort(runs)
+            self.by_size[size] = runs[order], np.array([i.item_id for i in own])[order]
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """``(text number, item_id)`` of every item that stands in a text."""
+        for size, (wanted, ids) in self.by_size.items():
+            runs, run_bounds = gram_hashes(words, bounds, size)
+            at = np.flatnonzero(np.isin(runs, wanted))
+            for text, run in zip(np.searchsorted(run_bounds, at, side="right") - 1, runs[at]):
+                for k in range(*(np.searchsorted(wanted, run, side=side) for side in ("left", "right"))):
+                    yield int(text), int(ids[k])
+
+
 def run_overlap(wanted: np.ndarray, passage: np.ndarray) -> float:
     """Share of the runs of ``RUN`` words (or of all, if fewer) that also stand in the passage."""
     n = min(RUN, len(wanted))
@@ -118,18 +142,22 @@ def normal_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([t.lower() for t in texts], PUNCTUATION)
 
 
-def index_items(rows: list) -> tuple[list[BlockMaxIndex], int]:
-    """Indexes over ``(item_id, question, answer)`` rows, and the words of the longest item."""
+def index_items(rows: list) -> tuple[list[BlockMaxIndex], int, ShortItems]:
+    """Indexes over ``(item_id, question, answer)`` rows, the words of the longest item, and the short items."""
     words, at = normal_words([t or "" for r in rows for t in (r["question"], r["answer"])])
     items = [
         Item(r["item_id"], words[at[2 * i] : at[2 * i + 1]], words[at[2 * i + 1] : at[2 * i + 2]]) for i, r in enumerate(rows)
     ]
-    items = [i for i in items if len(i.question) and len(i.question) + len(i.answer) >= LEAST_WORDS]
+    is_short = lambda i: len(i.question) + len(i.answer) < LEAST_WORDS
+    short = ShortItems([i for i in items if is_short(i) and len(i.question) and len(i.answer)])
+    items = [i for i in items if len(i.question) and not is_short(i)]
     shards = [BlockMaxIndex(items[k : k + SHARD_ITEMS]) for k in range(0, len(items), SHARD_ITEMS)]
-    return shards, max((len(i.question) + len(i.answer) for i in items), default=0)
+    return shards, max((len(i.question) + len(i.answer) for i in items), default=0), short
 
 
-def find_items(texts: list[str], shards: list[BlockMaxIndex], longest: int, threshold: float, overlap: float):
+def find_items(
+    texts: list[str], shards: list[BlockMaxIndex], longest: int, short: ShortItems, threshold: float, overlap: float
+):
     """``(text number, item_id, score, question_overlap, answer_overlap)``, the best passage per text and item."""
     words, bounds = normal_words(texts)
     stretch = max(64, longest)
@@ -140,7 +168,7 @@ def find_items(texts: list[str], shards: list[BlockMaxIndex], longest: int, thre
     part = (np.arange(len(words)) - bounds[owner]) // stretch + offset[owner]
     text_of = np.repeat(np.arange(len(texts)), parts)
     follows = np.r_[text_of[1:] == text_of[:-1], False] if len(text_of) else np.zeros(0, dtype=bool)
-    best: dict[tuple[int, int], tuple] = {}
+    best: dict[tuple[int, int], tuple] = {found: (1.0, 1.0, 1.0) for found in short.search(words, bounds)}
     for shard in shards:
         for passage, item, score in shard.search(words, part, len(text_of), follows, threshold):
             text = int(text_of[passage])
@@ -169,11 +197,11 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.7, over
         index = spark.sparkContext.broadcast(index_items(rows))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            shards, longest = index.value
+            shards, longest, short = index.value
             for batch in batches:
                 ids, hits = batch.column("doc_id").to_pylist(), []
                 for start, part in chunks(batch.column("text")):
-                    hits += [(ids[start + t], *rest) for t, *rest in find_items(part, shards, longest, threshold, overlap)]
+                    hits += [(ids[start + t], *rest) for t, *rest in find_items(part, shards, longest, short, threshold, overlap)]
                 columns = list(zip(*hits)) or [()] * 5
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
                 names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
