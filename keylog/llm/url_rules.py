@@ -30,6 +30,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Rules held by one expression; more rules make more expressions, whose finds are compared.
 RULES_AT_ONCE = 50_000
 
+# Words of rules sent to every task to be counted; more are joined to the counts of all words.
+WORDS_TO_BROADCAST = 100_000
+
 # The news sites' own list: whole top-level domains, and the languages of example sites that differ from it.
 SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -63,7 +66,11 @@ def word_counts(urls: DataFrame, place: Column, words: set[str]) -> dict[str, in
     """How many rows hold each of ``words``; at most one number for each word comes back."""
     known = urls.sparkSession.createDataFrame([(w,) for w in sorted(words)], "word string")
     found = urls.select(F.explode(F.array_distinct(F.split(place, "[^A-Za-z0-9]+"))).alias("word"))
-    return {r.word: r["count"] for r in found.join(known, "word").groupBy("word").count().collect()}
+    if len(words) <= WORDS_TO_BROADCAST:
+        counts = found.join(F.broadcast(known), "word").groupBy("word").count()
+    else:
+        counts = found.groupBy("word").count().join(known, "word")
+    return {r.word: r["count"] for r in counts.collect()}
 
 
 def filed(rules: Sequence[str], counts: Mapping[str, int]) -> dict[str, list[str]]:
