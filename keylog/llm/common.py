@@ -17,9 +17,20 @@ from keylog.sources.logs import read_table
 CHUNK_BYTES = 1_000_000
 
 
+# Texts sent to a Python worker at once; Spark's own limit counts rows, whatever their length.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20)
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose rows go to Python workers in batches of bounded size unless the session says otherwise."""
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return df
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table: doc_id, text, lang, source, n_chars."""
-    return read_table(spark, data_dir, "documents")
+    return in_small_batches(read_table(spark, data_dir, "documents"))
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -28,7 +39,7 @@ def cut(df: DataFrame) -> DataFrame:
     Lost executors cost no more than the steps since the last cut, and Spark
     knows the real size of what it reads, so it can choose joins by it.
     """
-    spark = df.sparkSession
+    spark = in_small_batches(df).sparkSession
     path = fresh_dir(spark, "cut")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -56,6 +67,8 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Itera
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield start, [text or "" for text in texts.slice(start, stop - start).to_pylist()]
         start = stop
+    # Workers serve later steps as well, so buffers of past batches go back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
