@@ -69,7 +69,7 @@ def letter_counts(texts: list[str]) -> np.ndarray:
 def train_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, epochs: int = 15) -> np.ndarray:
     """Weights of a linear support vector machine for labels +1 and -1, by dual coordinate descent."""
     weights, alpha = np.zeros(x.shape[1]), np.zeros(len(x))
-    norm = (x * x).sum(axis=1)
+    norm = np.einsum("ij,ij->i", x, x)
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(x)):
@@ -136,6 +136,18 @@ class LanguageModel:
         return names.tolist(), scores
 
 
+def packed_counts(row: np.ndarray) -> bytes:
+    """The places and values of a text's letter counts that aren't zero."""
+    place = np.flatnonzero(row)
+    return place.astype("<u2").tobytes() + row[place].astype("<f4").tobytes()
+
+
+def unpack_counts(packed: bytes, row: np.ndarray) -> None:
+    """Put packed letter counts into ``row``, which holds zeros."""
+    n = len(packed) // 6
+    row[np.frombuffer(packed, dtype="<u2", count=n)] = np.frombuffer(packed, dtype="<f4", offset=2 * n)
+
+
 def train(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     """Learn from at most ``per_language`` texts of each language of ``(doc_id, text, lang)`` rows.
 
@@ -151,16 +163,20 @@ def train(labelled: DataFrame, per_language: int = SAMPLE) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in chunks(batch.column("text")):
-                rows = [row.astype(np.float32).tobytes() for row in letter_counts(part)]
+                rows = [packed_counts(row) for row in letter_counts(part)]
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(start, len(part)), pa.array(rows, pa.binary())], ["lang", "counts"])
 
     chosen = small_side(cut(chosen))
     sample = labelled.join(chosen, ["doc_id", "lang"], "left_semi").select("lang", "text").mapInArrow(count, "lang string, counts binary")
     rows = sample.orderBy("lang", "counts").toArrow()
     labels = np.array(rows.column("lang").to_pylist(), dtype=object)
-    x = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
+    x = np.zeros((len(labels), FEATURES), dtype=np.float32)
+    for row, counts in zip(x, rows.column("counts")):
+        unpack_counts(counts.as_py(), row)
     seen = x.any(axis=1)
-    return LanguageModel.fit(x[seen], labels[seen]) if seen.any() else LanguageModel(Duels([]), [])
+    if not seen.all():
+        x, labels = x[seen], labels[seen]
+    return LanguageModel.fit(x, labels) if len(x) else LanguageModel(Duels([]), [])
 
 
 def predicted(text: str | Column, model: LanguageModel) -> Column:
