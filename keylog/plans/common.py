@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keylog.functions.keys import composite_key
-from keylog.functions.payloads import decode, decodes, field_text
+from keylog.functions.payloads import decode, decodes, field_text, strict_decode
 from keylog.operators.asof import as_of_join
 from keylog.operators.joins import lookup_join
 from keylog.operators.tables import latest_table
@@ -40,8 +40,12 @@ def latest_with_fields(
 
 
 def counted_reads(spark: SparkSession, data_dir: str, ts: bool = False) -> DataFrame:
-    """Reads with a reader id and an article id, as ``user_id`` and ``article_id``."""
-    reads = logs(spark, data_dir, READS)
+    """Reads of the reads log with a reader id and an article id."""
+    return named_reads(logs(spark, data_dir, READS), ts)
+
+
+def named_reads(reads: DataFrame, ts: bool = True) -> DataFrame:
+    """Reads (batch or stream) with a reader id and an article id, as ``user_id`` and ``article_id``."""
     cols = [*RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id")]
     if ts:
         cols.append("record_ts")
@@ -95,8 +99,17 @@ def versions(spark: SparkSession, data_dir: str, name: str, key_as: str, names:
     return versions_of(logs(spark, data_dir, name), key_as, names)
 
 
+def checked_versions(log: DataFrame, key_as: str, names: Sequence[str], what: str) -> DataFrame:
+    """Table versions as of ``versions_of``, but a value that doesn't decode fails the query."""
+    doc = strict_decode("record_value", what)
+    # The key depends on the check, so that no filter on keys goes ahead of it.
+    key = F.when(F.col("record_value").isNull() | doc.isNotNull(), F.col("record_key"))
+    return versions_of(log.withColumn("record_key", key), key_as, names)
+
+
 def versions_of(log: DataFrame, key_as: str, names: Sequence[str]) -> DataFrame:
     """Table versions of a JSON log (batch or stream) with the named field texts."""
+    ensure_settings(log.sparkSession)
     log = log.filter(F.col("record_key").isNotNull())
     doc = decode(F.col("record_value"))
     return log.select(

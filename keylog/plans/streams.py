@@ -11,14 +11,12 @@ folder under ``spark.checkpoint.dir`` and return the outputs read back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from keylog.functions.payloads import field_text, strict_decode
-from keylog.operators.counts import count_by
 from keylog.plans.articles import (
     ROUTED_SCHEMA,
     ROUTE_NAMES,
@@ -30,19 +28,19 @@ from keylog.plans.articles import (
 )
 from keylog.plans.common import (
     RECORD_ID,
+    checked_versions,
     logs,
-    reads_as_of_users,
-    reads_as_of_users_and_articles,
-    reads_with_users,
+    named_reads,
     site_country,
+    versions_of,
 )
 from keylog.session import ensure_settings, fresh_dir
-from keylog.sinks.console import console_line, print_lines
 from keylog.sinks.outputs import add_empty_routes, read_output
 from keylog.sources.logs import ARTICLES, LOG_SCHEMA, READS, USERS, stream_table
-from keylog.streaming.jobs import append_to_files, count_updates, count_writer, fan_out, latest_updates
-from keylog.streaming.runner import ensure_streaming_settings, run_to_end, start_job, wait_for
-from keylog.streaming.sinks import batch_path, batch_writer, last_per_key, read_batches
+from keylog.streaming.jobs import append_to_files, count_updates, count_writer, fan_out, latest_updates, start_totals
+from keylog.streaming.runner import ensure_streaming_settings, start_job, wait_for
+from keylog.streaming.sinks import last_per_key, read_batches
+from keylog.streaming.tables import stream_as_of_join, stream_latest_counts
 
 LATEST_SCHEMA = "record_key STRING, record_value STRING, topic_partition INT, log_offset BIGINT, op STRING"
 ENRICHED_SCHEMA = (
@@ -56,12 +54,12 @@ ENRICHED_SCHEMA = (
 MAX_FILES_CONF = "spark.keylog.stream.maxFilesPerTrigger"
 
 
-def log_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def log_stream(spark: SparkSession, data_dir: str, name: str, limited: bool = True) -> DataFrame:
     """One keyed log as a stream, with the session set up for decoding and state."""
     ensure_settings(spark)
     ensure_streaming_settings(spark)
     limit = spark.conf.get(MAX_FILES_CONF, None)
-    return stream_table(spark, data_dir, name, max_files_per_trigger=int(limit) if limit else None)
+    return stream_table(spark, data_dir, name, max_files_per_trigger=int(limit) if limit and limited else None)
 
 
 def final_counts(spark: SparkSession, run: str, key: str, count_name: str) -> DataFrame:
@@ -186,62 +184,48 @@ def table_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- enrichment against changing tables -------------------------------------
 
-# Reads are the stream; the logs of users and articles are tables of versions with
-# their times. Each batch of reads is joined to the version current at each read by
-# the batch as-of join, so the result doesn't depend on how reads are cut into
-# batches, and no key's history is held in one task. A version has to be in its log
-# before the reads that follow it are processed.
+# Reads are the stream; users and articles are tables kept in state from their own logs.
+# Each read sees the version current at its time, so results don't depend on how records
+# are cut into batches, as long as a version is in its log before the reads that follow it
+# are processed. These jobs take their logs as streams, from files or from topics.
 
 
-def _enriched_writer(
-    spark: SparkSession,
-    data_dir: str,
-    run: str,
-    enrich: Callable[[SparkSession, DataFrame], DataFrame],
-    written: Callable[[SparkSession, int], None] | None = None,
-) -> DataStreamWriter:
-    """Write ``enrich`` of every new batch of reads to its own folder under ``run/out``, then call ``written``."""
-    reads = log_stream(spark, data_dir, READS).filter(F.col("record_key").isNotNull() & F.col("record_value").isNotNull())
-    reads = reads.select(*RECORD_ID, F.col("record_key").alias("user_id"), F.col("record_value").alias("article_id"), "record_ts")
-    write = batch_writer(f"{run}/out")
+def enriched_reads(
+    reads: DataFrame, users: DataFrame, articles: DataFrame, article_names: Sequence[str] = ("site", "title"), counted: bool = False
+) -> DataFrame:
+    """Each read with the country of its user and the named texts of its article, as current at its time.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write(enrich(batch.sparkSession, batch), batch_id)
-            if written is not None:
-                written(batch.sparkSession, batch_id)
-        finally:
-            batch.unpersist()
-
-    return reads.writeStream.foreachBatch(process)
-
-
-def _summed_counts(spark: SparkSession, run: str, key: str, count_name: str) -> DataFrame:
-    """Totals over the counts of all batches so far."""
-    counts = read_batches(spark, f"{run}/out", f"{key} STRING, {count_name} BIGINT")
-    return count_by(counts, key, key, count_name, counted=count_name)
+    With ``counted``, equal pairs of country and texts come with their number ``n`` instead.
+    """
+    named = stream_as_of_join(named_reads(reads), versions_of(users, "_user_key", ["country"]), "user_id", "_user_key", ["country"])
+    keep = ["country"] if counted else [*RECORD_ID, "user_id", "article_id", "country"]
+    versions = versions_of(articles, "_article_key", article_names)
+    return stream_as_of_join(named, versions, "article_id", "_article_key", article_names, keep=keep, counted=counted)
 
 
-def _totals_printer(run: str, key: str, count_name: str, label: str) -> Callable[[SparkSession, int], None]:
-    """Print the new total of every key that a batch changed."""
+def country_totals(reads: DataFrame, users: DataFrame, run: str, echo_label: str | None = None) -> None:
+    """Keep the number of reads per country of the user current at each read, under ``run``."""
+    versions = versions_of(users, "_user_key", ["country"])
+    counts = stream_as_of_join(named_reads(reads), versions, "user_id", "_user_key", ["country"], keep=[], counted=True)
+    wait_for(*start_totals(counts, "country", "reads", run, echo_label))
 
-    def show(session: SparkSession, batch_id: int) -> None:
-        changed = session.read.parquet(batch_path(f"{run}/out", batch_id)).select(key)
-        totals = _summed_counts(session, run, key, count_name).join(changed, key, "left_semi")
-        print_lines(totals.select(console_line(label, F.col(key), F.col(count_name)).alias("line")))
 
-    return show
+def site_country_totals(reads: DataFrame, users: DataFrame, articles: DataFrame, run: str, echo_label: str | None = None) -> None:
+    """Keep the flagship count, reads per site and country as current at each read, under ``run``."""
+    counts = site_country(enriched_reads(reads, users, articles, ["site"], counted=True)).select("site_country", "n")
+    wait_for(*start_totals(counts, "site_country", "reads", run, echo_label))
 
 
-def reads_by_country_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Reads per country of the user current at each read, counted by a resumable stream."""
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's log as a stream, all new records at once: they must be there before the reads that follow them."""
+    return log_stream(spark, data_dir, name, limited=False)
 
-    def count(session: SparkSession, reads: DataFrame) -> DataFrame:
-        return count_by(reads_as_of_users(session, data_dir, ["country"], reads=reads), "country", "country", "reads")
 
-    run_to_end(_enriched_writer(spark, data_dir, run, count), f"{run}/checkpoint")
-    return _summed_counts(spark, run, "country", "reads")
+def reads_by_country_run(spark: SparkSession, data_dir: str, run: str, echo: bool = True) -> DataFrame:
+    """Reads per country of the user current at each read, counted by a resumable stream; the last total per country."""
+    label = "reads-by-country" if echo else None
+    country_totals(log_stream(spark, data_dir, READS), table_stream(spark, data_dir, USERS), run, label)
+    return final_counts(spark, run, "country", "reads")
 
 
 def reads_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,16 +233,11 @@ def reads_by_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads_by_country_run(spark, data_dir, fresh_dir(spark, "reads-by-country"))
 
 
-def reads_by_site_and_country_run(spark: SparkSession, data_dir: str, run: str, echo: bool = False) -> DataFrame:
-    """The flagship count over reads as a stream, resumable; the total per key. ``echo`` prints changed totals."""
-
-    def count(session: SparkSession, reads: DataFrame) -> DataFrame:
-        joined = site_country(reads_as_of_users_and_articles(session, data_dir, ["country"], ["site"], reads=reads))
-        return count_by(joined, "site_country", "site_country", "reads")
-
-    show = _totals_printer(run, "site_country", "reads", "reads-by-site-and-country") if echo else None
-    run_to_end(_enriched_writer(spark, data_dir, run, count, show), f"{run}/checkpoint")
-    return _summed_counts(spark, run, "site_country", "reads")
+def reads_by_site_and_country_run(spark: SparkSession, data_dir: str, run: str, echo: bool = True) -> DataFrame:
+    """The flagship count over reads as a stream, resumable; the last total per key. ``echo`` prints changed totals."""
+    reads, users, articles = (log_stream(spark, data_dir, READS), *[table_stream(spark, data_dir, t) for t in (USERS, ARTICLES)])
+    site_country_totals(reads, users, articles, run, "reads-by-site-and-country" if echo else None)
+    return final_counts(spark, run, "site_country", "reads")
 
 
 def reads_by_site_and_country_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,14 +246,10 @@ def reads_by_site_and_country_stream(spark: SparkSession, data_dir: str) -> Data
 
 
 def reads_enriched_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Reads enriched as of their time, written per batch by a resumable stream, read back."""
-    names = [*RECORD_ID, "user_id", "article_id", "country", "site", "title"]
-
-    def enrich(session: SparkSession, reads: DataFrame) -> DataFrame:
-        return reads_as_of_users_and_articles(session, data_dir, ["country"], ["site", "title"], reads=reads).select(*names)
-
-    run_to_end(_enriched_writer(spark, data_dir, run, enrich), f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/out", ENRICHED_SCHEMA).select(*names)
+    """Reads enriched as of their time, appended to files by a resumable stream, read back."""
+    reads, users, articles = (log_stream(spark, data_dir, READS), *[table_stream(spark, data_dir, t) for t in (USERS, ARTICLES)])
+    append_to_files(enriched_reads(reads, users, articles), f"{run}/out", f"{run}/checkpoint")
+    return read_output(spark, f"{run}/out", ENRICHED_SCHEMA)
 
 
 def reads_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,70 +260,58 @@ def reads_enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- two counts in one application ------------------------------------------
 
 
-def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    """Articles per site and reads per country as two queries with their own state, printed as they change.
+def two_counts(spark: SparkSession, run: str, articles: DataFrame, country_counts: DataFrame) -> DataFrame:
+    """Records per site of a log of articles and the given read counts per country, as queries with their own state.
 
-    Decoding is validating: a malformed article or user payload fails the
-    query that reads it. Reads take the user current at their time; unknown,
-    deleted or country-less users count as ``unknown``.
+    Both print changed totals. A malformed article payload fails the application before its batch is counted.
     """
-    articles = log_stream(spark, data_dir, ARTICLES)
     sites = articles.select(field_text(strict_decode("record_value", "article payload"), "site").alias("group_key"))
     site_counts = count_writer(sites, "group_key", "total", f"{run}/articles_by_site/updates", "articles-by-site")
+    first = start_job(site_counts, f"{run}/articles_by_site/checkpoint")
+    try:
+        wait_for(first, *start_totals(country_counts, "group_key", "total", f"{run}/reads_by_country", "reads-by-country"))
+    finally:
+        first.stop()
+    metrics = [
+        final_counts(spark, f"{run}/{metric}", "group_key", "total").select(F.lit(metric).alias("metric"), "group_key", "total")
+        for metric in ("articles_by_site", "reads_by_country")
+    ]
+    return metrics[0].unionByName(metrics[1]).filter("total > 0")
 
-    def count(session: SparkSession, reads: DataFrame) -> DataFrame:
-        require_decodable(logs(session, data_dir, USERS), USERS)
-        joined = reads_as_of_users(session, data_dir, ["country"], how="left", reads=reads)
-        return count_by(joined, F.coalesce(F.col("country"), F.lit("unknown")), "group_key", "total")
 
-    countries = f"{run}/reads_by_country"
-    show = _totals_printer(countries, "group_key", "total", "reads-by-country")
-    wait_for(
-        start_job(site_counts, f"{run}/articles_by_site/checkpoint"),
-        start_job(_enriched_writer(spark, data_dir, countries, count, show), f"{countries}/checkpoint"),
-    )
+def checked_users(users: DataFrame) -> DataFrame:
+    """Countries of users as a stream of table versions; a malformed user payload fails the query that reads it."""
+    return checked_versions(users, "_user_key", ["country"], "user payload")
+
+
+def latest_country_counts(reads: DataFrame, users: DataFrame) -> DataFrame:
+    """Changes of the number of reads per country of their reader's latest record, from two logs as streams."""
+    return stream_latest_counts(named_reads(reads), checked_users(users), "user_id", "_user_key", "country")
 
-    by_site = final_counts(spark, f"{run}/articles_by_site", "group_key", "total")
-    by_country = _summed_counts(spark, countries, "group_key", "total")
-    return by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
-        by_country.select(F.lit("reads_by_country").alias("metric"), "group_key", "total")
+
+def site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """Articles per site and reads per country of the user current at each read, printed as they change.
+
+    Decoding is validating. Unknown, deleted or country-less users count as ``unknown``.
+    """
+    reads = named_reads(log_stream(spark, data_dir, READS))
+    counts = stream_as_of_join(
+        reads, checked_users(table_stream(spark, data_dir, USERS)), "user_id", "_user_key", ["country"], how="left", keep=[], counted=True
     )
+    counts = counts.select(F.coalesce("country", F.lit("unknown")).alias("group_key"), "n")
+    return two_counts(spark, run, log_stream(spark, data_dir, ARTICLES), counts)
 
 
 def latest_site_and_country_counts_run(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """The two counts with reads under the country of their reader's latest record.
 
-    Reads are counted per reader as they arrive and take the country known when
-    totals are printed or returned, so a user who moves takes all reads along. A
-    malformed article or user payload fails the run before anything is counted.
+    A user who moves takes all reads along: both countries' totals change. Payloads that are
+    there at the start are checked before anything is counted, later ones before their batch is.
     """
     require_decodable(logs(spark, data_dir, ARTICLES), ARTICLES)
     require_decodable(logs(spark, data_dir, USERS), USERS)
-    sites = counted_sites(log_stream(spark, data_dir, ARTICLES)).select(F.col("site").alias("group_key"))
-    site_counts = count_writer(sites, "group_key", "total", f"{run}/articles_by_site/updates", "articles-by-site")
-    readers = f"{run}/reads_by_country"
-
-    def per_reader(session: SparkSession, reads: DataFrame) -> DataFrame:
-        return count_by(reads, "user_id", "user_id", "n")
-
-    def by_country(session: SparkSession) -> DataFrame:
-        known = reads_with_users(
-            session, data_dir, ["country"], how="left", reads=_summed_counts(session, readers, "user_id", "n")
-        )
-        return count_by(known, F.coalesce(F.col("country"), F.lit("unknown")), "group_key", "total", counted="n")
-
-    def show(session: SparkSession, batch_id: int) -> None:
-        line = console_line("reads-by-country", F.col("group_key"), F.col("total"))
-        print_lines(by_country(session).select(line.alias("line")))
-
-    wait_for(
-        start_job(site_counts, f"{run}/articles_by_site/checkpoint"),
-        start_job(_enriched_writer(spark, data_dir, readers, per_reader, show), f"{readers}/checkpoint"),
-    )
-    by_site = final_counts(spark, f"{run}/articles_by_site", "group_key", "total")
-    return by_site.select(F.lit("articles_by_site").alias("metric"), "group_key", "total").unionByName(
-        by_country(spark).select(F.lit("reads_by_country").alias("metric"), "group_key", "total")
-    )
+    counts = latest_country_counts(log_stream(spark, data_dir, READS), table_stream(spark, data_dir, USERS))
+    return two_counts(spark, run, log_stream(spark, data_dir, ARTICLES), counts)
 
 
 def latest_site_and_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:

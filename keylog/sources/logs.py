@@ -83,10 +83,24 @@ def kafka_log(
         .options(**(options or {}))
         .load()
     )
-    return raw.select(
+    return from_topic(raw)
+
+
+def from_topic(records: DataFrame) -> DataFrame:
+    """Records with a topic's columns (``key, value, partition, offset, timestamp``) in the keyed-log layout.
+
+    Works on batches and streams, whatever they were read from.
+    """
+    return records.select(
         F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("record_value"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("record_ts"),
     )
+
+
+def to_topic(rows: DataFrame, key: str, value: str, topic: str | None = None) -> DataFrame:
+    """Two columns of ``rows`` as the text keys and values that a topic takes; null values stay null (deletes)."""
+    columns = [F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value")]
+    return rows.select(*columns, *([] if topic is None else [F.lit(topic).alias("topic")]))

@@ -10,24 +10,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keylog.functions.payloads import decodes
-from keylog.streaming.runner import ensure_streaming_settings, run_to_end, start
+from keylog.streaming.runner import ensure_streaming_settings, run_to_end, start, start_job, wait_for_first_batch
 from keylog.streaming.sinks import batch_path, batch_writer
 
 
-def append_to_files(stream: DataFrame, output: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
-    """Append every record once to Parquet files (exactly once through the sink's log)."""
+def file_writer(stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+    """A query that appends every record once to Parquet files (exactly once through the sink's log)."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", output)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    run_to_end(writer, checkpoint)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def append_to_files(stream: DataFrame, output: str, checkpoint: str, partition_by: Sequence[str] = ()) -> None:
+    """Append every record once to Parquet files."""
+    run_to_end(file_writer(stream, output, partition_by), checkpoint)
+
+
+def start_totals(
+    counts: DataFrame, key: str, count_name: str, run: str, echo_label: str | None = None
+) -> list[StreamingQuery]:
+    """Keep totals of the counts ``(key, n)`` that a stateful stream gives.
+
+    Spark keeps totals in a query of their own: the first query appends the counts to
+    files under ``run/counts``, the second one sums them in its state and writes the
+    new total of every changed key to ``run/updates``. Both run on if jobs are kept running.
+    """
+    first = start_job(file_writer(counts, f"{run}/counts"), f"{run}/counts-checkpoint")
+    wait_for_first_batch(first)
+    written = counts.sparkSession.readStream.schema(counts.schema).parquet(f"{run}/counts")
+    totals = count_writer(written, key, count_name, f"{run}/updates", echo_label, number="n")
+    return [first, start_job(totals, f"{run}/checkpoint")]
 
 
 def count_writer(
-    counted: DataFrame, key: str, count_name: str, output: str, echo_label: str | None = None
+    counted: DataFrame, key: str, count_name: str, output: str, echo_label: str | None = None, number: str | None = None
 ) -> DataStreamWriter:
-    """The running count of ``count_updates`` as a query that has not been started."""
+    """The running count of ``count_updates`` as a query that has not been started.
+
+    Rows that stand for several records name their number in the column ``number``.
+    """
     ensure_streaming_settings(counted.sparkSession)
-    totals = counted.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    total = F.count(F.lit(1)) if number is None else F.sum(number)
+    totals = counted.filter(F.col(key).isNotNull()).groupBy(key).agg(total.alias(count_name))
     write = batch_writer(output)
     if echo_label is None:
         return totals.writeStream.outputMode("update").foreachBatch(write)

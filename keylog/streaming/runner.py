@@ -64,6 +64,13 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def wait_for_first_batch(query: StreamingQuery) -> None:
+    """Wait until a query that keeps running has finished a batch, or until one that drains its input ends."""
+    drains = SparkSession.active().conf.get(INTERVAL_CONF, None) is None
+    while not query.awaitTermination(0.2) and (drains or query.lastProgress is None):
+        pass
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run one query until it ends; errors are raised here."""
     wait_for(start_job(writer, checkpoint))

@@ -160,7 +160,7 @@ def test_results_do_not_depend_on_the_batch_size(spark, runs, growing, odd_dir,
         countries = rows_of(streams.reads_by_country_run(spark, root, str(tmp_path / "countries")))
     finally:
         spark.conf.unset(streams.MAX_FILES_CONF)
-    assert len(os.listdir(tmp_path / "flagship" / "out")) > 1
+    assert os.path.exists(tmp_path / "flagship" / "counts-checkpoint" / "commits" / "1")
     assert same_bag(got, rows_of(asof.reads_by_site_and_country_as_of(spark, odd_dir)))
     assert same_bag(countries, rows_of(asof.reads_by_country_as_of(spark, odd_dir)))
 
