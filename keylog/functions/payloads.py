@@ -13,6 +13,8 @@ does not decode.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,9 +83,30 @@ def text(v: Column) -> Column:
     )
 
 
-def field_text(doc: Column, name: str) -> Column:
-    """Text of the top-level field ``name`` of a decoded document."""
-    return text(field(doc, name))
+def spelled_number(source: Column, name: str, number: Column) -> Column:
+    """A field's number as the payload ``source`` spells it, such as ``1.50`` or ``1e5``.
+
+    Decoding keeps a number's value but not its zeros. Its spelling is looked up behind the
+    field's name, outside of strings; of several with that value the last one is taken.
+    """
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    # Names stay, other strings go.
+    outside = F.regexp_replace(source, rf"({string}\s*:)|{string}", "$1")
+    found = F.regexp_extract_all(outside, F.lit(rf'"{re.escape(name)}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    same = F.filter(found, lambda t: t.try_cast("double") == number.try_cast("double"))
+    return F.coalesce(F.get(same, F.size(same) - 1), number.cast("string"))
+
+
+def field_text(doc: Column, name: str, source: Column | str | None = None) -> Column:
+    """Text of the top-level field ``name`` of a decoded document.
+
+    With ``source``, the payload it was decoded from, fractions keep their spelling, too.
+    """
+    value = field(doc, name)
+    if source is None:
+        return text(value)
+    fraction = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return F.when(fraction, spelled_number(_col(source), name, value)).otherwise(text(value))
 
 
 def string_field(doc: Column, path: str) -> Column:
@@ -95,7 +118,7 @@ def string_field(doc: Column, path: str) -> Column:
 def payload_texts(value: Column | str, names: list[str] | tuple[str, ...]) -> list[Column]:
     """Decode a payload once and return the text of each named field, aliased by name."""
     doc = decode(value)
-    return [field_text(doc, n).alias(n) for n in names]
+    return [field_text(doc, n, value).alias(n) for n in names]
 
 
 def _col(c: Column | str) -> Column:

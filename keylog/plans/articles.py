@@ -79,7 +79,7 @@ def site_titles_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_articles(log: DataFrame) -> DataFrame:
     """Each article record with its route; the value is kept when it decodes, else NULL."""
-    site = field_text(decode(F.col("record_value")), "site")
+    site = field_text(decode(F.col("record_value")), "site", "record_value")
     tagged = route(log, [(name, site == s) for name, s in ROUTES], UNKNOWN_ROUTE)
     return tagged.select(
         "route",
@@ -103,7 +103,7 @@ def route_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counted_sites(log: DataFrame) -> DataFrame:
     """Article records that have a site text, with that text as ``site``."""
-    return log.select(*RECORD_ID, "record_ts", field_text(decode(F.col("record_value")), "site").alias("site")).filter(
+    return log.select(*RECORD_ID, "record_ts", field_text(decode(F.col("record_value")), "site", "record_value").alias("site")).filter(
         F.col("site").isNotNull()
     )
 
@@ -127,14 +127,14 @@ def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article records whose site is the string ``cnn`` exactly, unchanged."""
     log = logs(spark, data_dir, ARTICLES)
-    site = field_text(decode(F.col("record_value")), "site")
+    site = field_text(decode(F.col("record_value")), "site", "record_value")
     return filter_records(log, site == "cnn").select(*RECORD_ID, "record_key", "record_value")
 
 
 def title_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article record with its value replaced by the title text."""
     log = logs(spark, data_dir, ARTICLES)
-    return map_values(log, field_text(decode(F.col("record_value")), "title"), "title").select(
+    return map_values(log, field_text(decode(F.col("record_value")), "title", "record_value"), "title").select(
         *RECORD_ID, "record_key", "title"
     )
 

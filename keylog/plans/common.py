@@ -27,7 +27,7 @@ def logs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def with_fields(df: DataFrame, names: Sequence[str], value: str = "record_value") -> DataFrame:
     """Add the text of each named top-level field of the JSON payload (decoded once)."""
     doc = decode(F.col(value))
-    return df.select("*", *[field_text(doc, n).alias(n) for n in names])
+    return df.select("*", *[field_text(doc, n, value).alias(n) for n in names])
 
 
 def latest_with_fields(
@@ -117,7 +117,7 @@ def versions_of(log: DataFrame, key_as: str, names: Sequence[str]) -> DataFrame:
         "record_ts",
         *RECORD_ID,
         decodes(F.col("record_value")).alias("_live"),
-        *[field_text(doc, n).alias(n) for n in names],
+        *[field_text(doc, n, "record_value").alias(n) for n in names],
     )
 
 

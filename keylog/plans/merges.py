@@ -22,8 +22,8 @@ def user_state_rows(log: DataFrame) -> DataFrame:
         F.col("record_key").alias("user_id"),
         "log_offset",
         decodes(F.col("record_value")).alias("_live"),
-        field_text(doc, "name").alias("name"),
-        field_text(doc, "country").alias("country"),
+        field_text(doc, "name", "record_value").alias("name"),
+        field_text(doc, "country", "record_value").alias("country"),
         F.col("record_ts").alias("updated_ts"),
     )
 

@@ -265,7 +265,7 @@ def two_counts(spark: SparkSession, run: str, articles: DataFrame, country_count
 
     Both print changed totals. A malformed article payload fails the application before its batch is counted.
     """
-    sites = articles.select(field_text(strict_decode("record_value", "article payload"), "site").alias("group_key"))
+    sites = articles.select(field_text(strict_decode("record_value", "article payload"), "site", "record_value").alias("group_key"))
     site_counts = count_writer(sites, "group_key", "total", f"{run}/articles_by_site/updates", "articles-by-site")
     first = start_job(site_counts, f"{run}/articles_by_site/checkpoint")
     try:

@@ -35,7 +35,7 @@ def decode_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``country`` field of every user payload flattened to text."""
     log = logs(spark, data_dir, USERS)
-    return log.select(*RECORD_ID, "record_key", field_text(decode(F.col("record_value")), "country").alias("country"))
+    return log.select(*RECORD_ID, "record_key", field_text(decode(F.col("record_value")), "country", "record_value").alias("country"))
 
 
 def flat_users(log: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def user_country_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         *RECORD_ID,
         "record_ts",
         doc.isNotNull().alias("live"),
-        field_text(doc, "country").alias("country"),
+        field_text(doc, "country", "record_value").alias("country"),
     )
     paired = with_previous(versions, "user_id", "log_offset", ["live", "country"])
     moved = (
