@@ -15,21 +15,33 @@ def approx_distinct_by(df: DataFrame, group: str, item: str, name: str, rsd: flo
     return df.groupBy(group).agg(F.approx_count_distinct(item, rsd).cast("double").alias(name))
 
 
+# Items a frequency sketch keeps. Its counts are too high by at most 3.5 rows in this many.
+TRACKED_ITEMS = 100_000
+
+
 def heavy_hitters(
     df: DataFrame,
     item: str,
     min_share: float,
     count_name: str = "count",
     share_name: str = "share",
+    tracked: int = TRACKED_ITEMS,
 ) -> DataFrame:
-    """Items holding at least ``min_share`` of the non-null ``item`` rows.
+    """Items holding at least ``min_share`` of the non-null ``item`` rows, with estimated counts.
 
-    Counts are exact: Spark counts partially within each task and merges the
-    partial counts, spilling if needed, so memory stays bounded. Shares are
-    relative to the total number of non-null rows.
+    One pass with a frequent-items sketch per task, merged at the end, so memory is
+    bounded however many different items there are. Counts are never too low, and exact
+    while there are fewer than ``tracked`` items. No item that reaches the share is
+    missed; one that falls short of it by less than the error may be listed.
     """
-    counts = df.filter(F.col(item).isNotNull()).groupBy(item).agg(F.count(F.lit(1)).cast("double").alias(count_name))
-    total = counts.agg(F.sum(count_name)).scalar()
-    return counts.filter(F.col(count_name) >= total * F.lit(min_share)).withColumn(
-        share_name, F.col(count_name) / total
+    most = min(tracked, int(2 / min_share) + 1)
+    found = (
+        df.select(F.col(item).alias("_item"))
+        .filter("_item is not null")
+        .agg(F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(_item, {most}, {tracked})").alias("_top"))
+        .select("_total", F.explode("_top").alias("_t"))
+    )
+    count = F.col("_t.count").cast("double")
+    return found.filter(count >= F.col("_total") * F.lit(min_share)).select(
+        F.col("_t.item").alias(item), count.alias(count_name), (count / F.col("_total")).alias(share_name)
     )

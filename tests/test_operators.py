@@ -225,3 +225,21 @@ def test_with_previous_across_chunks(spark):
             expected[(k, o)] = (prev is not None, prev)
             prev = v
     assert got == expected
+
+
+def test_heavy_hitters_with_a_small_sketch(spark):
+    import random
+    from collections import Counter
+
+    from keylog.operators.sketches import heavy_hitters
+
+    rng = random.Random(9)
+    items = [f"hot{i}" for i in range(12) for _ in range(300 + 40 * i)] + [f"rare{rng.random()}" for _ in range(40_000)] + [None] * 50
+    rng.shuffle(items)
+    exact, total = Counter(items), len(items) - 50
+    df = spark.createDataFrame([(x,) for x in items], "item string").repartition(5)
+    found = {r["item"]: (r["count"], r["share"]) for r in heavy_hitters(df, "item", 0.01, tracked=4096).collect()}
+    error = 3.5 * total / 4096
+    assert {i for i, n in exact.items() if i and n >= 0.01 * total} <= set(found)
+    assert all(exact[i] <= n <= exact[i] + error and share == n / total for i, (n, share) in found.items())
+    assert heavy_hitters(df.limit(0), "item", 0.01).count() == 0
