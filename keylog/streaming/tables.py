@@ -24,7 +24,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import IntegralType
@@ -125,6 +125,51 @@ class LatestCountProcessor(StatefulProcessor):
         yield pd.DataFrame([(group, n) for group, n in changes.items() if n], columns=["group_key", "n"])
 
 
+class FirstItemsProcessor(StatefulProcessor):
+    """Tells for each record whether its item is among the first few different ones of its key and period."""
+
+    def __init__(self, most: int):
+        self.most = most
+
+    def init(self, handle) -> None:
+        self.state = KeyedState(handle, "first")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["at_micros", *POSITION])
+        kept = self.state.get(batch["place"].unique())
+        changed, first, used = set(), [], []
+        for place, item in zip(batch["place"], batch["item"]):
+            items = kept.setdefault(place, [])
+            if item not in items and len(items) < self.most:
+                items.append(item)
+                changed.add(place)
+            first.append(item in items)
+            used.append(len(items))
+        for place in changed:
+            self.state.put(place, kept[place])
+        yield batch[[*POSITION, "owner", "item"]].assign(is_first=first, used=used)
+
+
+def first_items(stream: DataFrame, key: str, item: str, period: Column, most: int) -> DataFrame:
+    """Each record with ``is_first``, whether its item is among the first ``most`` different ones of its key in
+    its ``period``, and ``used``, how many there are so far.
+
+    Records are taken in the order of their times within a batch, and batches as they come. State
+    is at most ``most`` items for each key and period. All records of a key go through one
+    task of a batch, since each decision depends on the ones before; that task keeps only their columns here.
+    """
+    ensure_streaming_settings(stream.sparkSession)
+    buckets = int(stream.sparkSession.conf.get(BUCKETS_CONF, BUCKETS)) * int(stream.sparkSession.conf.get(SLICES_CONF, SLICES))
+    rows = stream.select(
+        F.pmod(F.xxhash64(key), F.lit(buckets)).alias("key_group"), F.concat_ws("|", period, key).alias("place"), F.col(key).alias("owner"),
+        F.col(item).alias("item"), F.unix_micros("record_ts").alias("at_micros"), *POSITION,
+    )
+    found = rows.groupBy("key_group").transformWithStateInPandas(
+        FirstItemsProcessor(most), "topic_partition int, log_offset long, owner string, item string, is_first boolean, used int", "append", "none"
+    )
+    return found.withColumnsRenamed({"owner": key, "item": item})
+
+
 def _grouped(
     stream: DataFrame, versions: DataFrame, stream_key: str, version_key: str, version_cols: Sequence[str], row_cols: Sequence[str]
 ) -> GroupedData:
