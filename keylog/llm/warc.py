@@ -177,6 +177,8 @@ def normalise(streams: DataFrame, folder: str) -> DataFrame:
                         out.write(member)
                         rows.append((target, at, len(member), fields["warc-record-id"].strip("<>")))
                         at += len(member)
+                if not rows:
+                    continue
                 columns = zip(("archive", "member_offset", "member_length", "record_id"), zip(*rows))
                 yield pa.RecordBatch.from_pydict({k: list(v) for k, v in columns})
 

@@ -1,5 +1,6 @@
 """Chat templates and web archives as exact round trips, languages by held-out accuracy."""
 
+import gzip
 import hashlib
 import random
 
@@ -86,3 +87,9 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= r.p["score"] <= 1 for r in found)
     nothing = language_id.train(df.limit(0))
     assert {r[0]["lang_pred"] for r in df.select(language_id.predicted("text", nothing)).collect()} == {"und"}
+
+
+def test_archive_without_records(spark, tmp_path):
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    streams = spark.createDataFrame([(str(tmp_path / "empty.warc.gz"),)], warc.STREAMS)
+    assert warc.normalise(streams, str(tmp_path / "archives")).count() == 0
