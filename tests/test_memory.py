@@ -6,6 +6,7 @@ import weakref
 import pandas as pd
 import pytest
 
+from keylog.plans import reads
 from keylog.streaming.tables import AsOfProcessor, FirstItemsProcessor, LatestCountProcessor
 
 
@@ -54,3 +55,8 @@ def test_stream_processors_do_not_hold_a_whole_batch(processor, column, expected
     found = pd.concat(list(processor.handleInputRows(("0",), parts(), None)))
     assert found[column].tolist() == expected
     assert max(held) <= 2
+
+
+def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
+    reads.reads_per_reader(spark, sf_small).explain()
+    assert ", 1000)" in capsys.readouterr().out
