@@ -6,7 +6,7 @@ import weakref
 import pandas as pd
 import pytest
 
-from keylog.plans import reads
+from keylog.plans import asof, reads
 from keylog.streaming.tables import AsOfProcessor, FirstItemsProcessor, LatestCountProcessor
 
 
@@ -60,3 +60,23 @@ def test_stream_processors_do_not_hold_a_whole_batch(processor, column, expected
 def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
     reads.reads_per_reader(spark, sf_small).explain()
     assert ", 1000)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        asof.join_users_as_of,
+    ],
+)
+def test_joins_of_large_tables_do_not_sort_records(spark, sf_small, capsys, job):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(broadcast, "-1")
+    try:
+        joined = job(spark, sf_small)
+        joined.collect()
+        joined.explain()
+    finally:
+        spark.conf.unset(broadcast)
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "ShuffledHashJoin" in plan
+    assert "SortMergeJoin" not in plan
