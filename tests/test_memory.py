@@ -6,7 +6,7 @@ import weakref
 import pandas as pd
 import pytest
 
-from keylog.plans import asof, reads
+from keylog.plans import asof, enrich, reads
 from keylog.streaming.tables import AsOfProcessor, FirstItemsProcessor, LatestCountProcessor
 
 
@@ -67,6 +67,7 @@ def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
     [
         asof.join_users_as_of,
         asof.join_users_as_of_left,
+        enrich.join_users_inner,
     ],
 )
 def test_joins_of_large_tables_do_not_sort_records(spark, sf_small, capsys, job):
