@@ -69,6 +69,7 @@ def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
         asof.join_users_as_of_left,
         enrich.join_users_inner,
         enrich.join_users_left,
+        asof.reads_by_country_daily,
     ],
 )
 def test_joins_of_large_tables_do_not_sort_records(spark, sf_small, capsys, job):
