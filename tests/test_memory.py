@@ -70,6 +70,7 @@ def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
         enrich.join_users_inner,
         enrich.join_users_left,
         asof.reads_by_country_daily,
+        asof.reads_by_country_as_of,
     ],
 )
 def test_joins_of_large_tables_do_not_sort_records(spark, sf_small, capsys, job):
