@@ -20,7 +20,8 @@ def reader_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     """
     gap = gap_minutes * MINUTE
     reads = counted_reads(spark, data_dir, ts=True).select("user_id", "article_id", F.unix_micros("record_ts").alias("at"))
-    reads = reads.withColumn("_day", F.floor(F.col("at") / F.lit(DAY)).cast("long"))
+    # Every read has a time; saying so lets Spark see that visits within and across days read the same shuffle.
+    reads = reads.withColumn("_day", F.floor(F.col("at") / F.lit(DAY)).cast("long")).filter("_day is not null")
     in_day = Window.partitionBy("user_id", "_day").orderBy("at")
     reads = reads.withColumn("_before", F.lag("at").over(in_day))
     begins = F.col("_before").isNull() | (F.col("at") - F.col("_before") >= gap)
