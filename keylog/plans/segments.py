@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,9 +29,16 @@ def reader_mixes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
     per_site = materialize(known.groupBy("user_id", "site").agg(F.sum("n").alias("n")), fresh_dir(spark, "reads-per-site"))
     # A publisher has few sites, so their names fit a list.
     sites = sorted(r["site"] for r in per_site.select("site").distinct().collect())
-    counts = per_site.groupBy("user_id").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("site", "n"))).alias("by_site"))
-    share = lambda site: F.coalesce(F.try_element_at("by_site", site), F.lit(0)) / F.col("total")
-    return counts.select("user_id", F.transform(F.lit(sites), share).alias("mix")), sites
+    counts = per_site.groupBy("user_id").agg(F.sum("n").alias("total"), F.collect_list(F.struct("site", "n")).alias("own"))
+
+    @F.arrow_udf("array<double>")
+    def mix(own: pa.Array, reads: pa.Array, total: pa.Array) -> pa.Array:
+        shares = np.zeros((len(own), len(sites)))
+        shares[pc.list_parent_indices(own), pc.index_in(pc.list_flatten(own), pa.array(sites))] = pc.list_flatten(reads)
+        shares /= total.to_numpy()[:, None]
+        return pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype="int32") * len(sites), shares.ravel())
+
+    return counts.select("user_id", mix("own.site", "own.n", "total").alias("mix")), sites
 
 
 def first_centres(mixes: DataFrame, k: int) -> np.ndarray:
@@ -72,9 +81,14 @@ def _clustered(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.G
 
 def nearest(centres: np.ndarray) -> Column:
     """The number, from 1, of the centre nearest to ``mix``."""
-    square = lambda x, c: (x - c) * (x - c)
-    distance = lambda c: F.aggregate(F.zip_with("mix", F.lit(c), square), F.lit(0.0), lambda total, d: total + d)
-    return F.array_min(F.array(*[F.struct(distance(c), F.lit(i)) for i, c in enumerate(centres.tolist(), 1)]))["col2"]
+
+    @F.arrow_udf("int")
+    def number(mixes: pa.Array) -> pa.Array:
+        points = mixes.flatten().to_numpy().reshape(len(mixes), centres.shape[1])
+        distance = np.stack([((points - c) ** 2).sum(1) for c in centres])
+        return pa.array(distance.argmin(0).astype("int32") + 1)
+
+    return number("mix")
 
 
 def cluster_mixes(mixes: DataFrame, k: int = SEGMENTS) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from keylog.plans.segments import cluster_mixes, reader_segments_run
+from keylog.plans.segments import cluster_mixes, nearest, reader_segments_run
 from tests import brute_force as bf
 from tests.compare import rows_of, table_rows
 
@@ -49,3 +49,11 @@ def test_few_different_mixes(spark, n):
     mixes = [([i / 20, 1 - i / 20], 10**i % 1009 + 1) for i in range(n)]
     found = rows_of(cluster_mixes(spark.createDataFrame(mixes, "mix array<double>, readers long")).select("segment"))
     assert {s for (s,) in found} == set(range(1, min(n, 8) + 1)) and len(found) == n
+
+
+def test_mixes_are_compared_with_centres_in_batches(spark, capsys):
+    mixes = spark.createDataFrame([([1.0, 0.0],), ([0.4, 0.6],), ([0.5, 0.5],)], "mix array<double>")
+    found = mixes.select(nearest(np.array([[0.0, 1.0], [1.0, 0.0]])).alias("segment"))
+    assert [s for (s,) in rows_of(found)] == [2, 1, 1]
+    found.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
