@@ -1,5 +1,6 @@
 """Work of one task stays small when its input is large."""
 
+import functools
 import gc
 import weakref
 
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from keylog.plans import asof, enrich, reads
+from keylog.streaming import tables
 from keylog.streaming.tables import AsOfProcessor, FirstItemsProcessor, LatestCountProcessor
 
 
@@ -57,6 +59,35 @@ def test_stream_processors_do_not_hold_a_whole_batch(processor, column, expected
     assert max(held) <= 2
 
 
+@pytest.mark.parametrize(
+    "processor",
+    [
+        FirstItemsProcessor(2),
+        AsOfProcessor(["country"], ["row_n"], False, False),
+        LatestCountProcessor("country", "unknown"),
+    ],
+)
+def test_stream_processors_look_at_few_keys_at_once(monkeypatch, processor):
+    keys = [str(i % 50) for i in range(1000)]
+    rows = pd.DataFrame({"table_key": keys, "place": keys, "owner": keys, "item": [str(i % 7) for i in range(1000)], "country": "Norway"})
+    rows = rows.assign(at_micros=range(1000), topic_partition=0, log_offset=range(1000), live=True, row_n=range(1000))
+    rows["is_version"] = rows["log_offset"] < 50
+
+    def result(most):
+        monkeypatch.setattr(tables, "shares", functools.partial(shares, most=most))
+        asked = []
+        processor.init(MapState())
+        get = processor.state.get
+        processor.state.get = lambda wanted: asked.append(len(wanted)) or get(wanted)
+        found = pd.concat(processor.handleInputRows(("0",), (rows[i : i + 100] for i in range(0, 1000, 100)), None))
+        return sorted(found.itertuples(index=False, name=None)), max(asked)
+
+    shares = tables.shares
+    (whole, all_keys), (dealt, some_keys) = result(1000), result(100)
+    assert whole == dealt
+    assert all_keys == 50 and some_keys < 20
+
+
 def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
     reads.reads_per_reader(spark, sf_small).explain()
     assert ", 1000)" in capsys.readouterr().out
