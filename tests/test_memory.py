@@ -6,7 +6,9 @@ import weakref
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from keylog.operators.joins import lookup_join
 from keylog.plans import asof, enrich, reads
 from keylog.streaming import tables
 from keylog.streaming.tables import AsOfProcessor, FirstItemsProcessor, LatestCountProcessor
@@ -88,6 +90,25 @@ def test_stream_processors_look_at_few_keys_at_once(monkeypatch, processor):
     assert all_keys == 50 and some_keys < 20
 
 
+def test_a_hot_key_is_split_where_joined_rows_are_shuffled_again(spark, capsys):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", size: "1k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast("string")
+        stream = spark.range(0, 40_000, 1, 8).select("id", key.alias("key"))
+        table = stream.groupBy(F.col("key").alias("own")).agg(F.max("id").alias("last"))
+        joined = lookup_join(stream, table, "key", "own", split_hot=True)
+        assert len(joined.collect()) == 40_000
+        joined.explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "(skew=true)" in capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
 def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
     reads.reads_per_reader(spark, sf_small).explain()
     assert ", 1000)" in capsys.readouterr().out
