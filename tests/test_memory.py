@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from keylog.operators.asof import as_of_join
 from keylog.operators.joins import lookup_join
 from keylog.plans import asof, enrich, reads
 from keylog.streaming import tables
@@ -90,7 +91,8 @@ def test_stream_processors_look_at_few_keys_at_once(monkeypatch, processor):
     assert all_keys == 50 and some_keys < 20
 
 
-def test_a_hot_key_is_split_where_joined_rows_are_shuffled_again(spark, capsys):
+@pytest.mark.parametrize("join", [lookup_join, functools.partial(as_of_join, version_cols=["last"])])
+def test_a_hot_key_is_split_where_joined_rows_are_shuffled_again(spark, capsys, join):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", size: "1k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"}
     before = {name: spark.conf.get(name, None) for name in settings}
@@ -100,7 +102,10 @@ def test_a_hot_key_is_split_where_joined_rows_are_shuffled_again(spark, capsys):
         key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast("string")
         stream = spark.range(0, 40_000, 1, 8).select("id", key.alias("key"))
         table = stream.groupBy(F.col("key").alias("own")).agg(F.max("id").alias("last"))
-        joined = lookup_join(stream, table, "key", "own", split_hot=True)
+        if join is not lookup_join:
+            stream = stream.withColumn("record_ts", F.timestamp_seconds("id"))
+            table = table.select("*", F.timestamp_seconds(F.lit(0)).alias("record_ts"), F.lit(0).alias("topic_partition"), F.lit(0).alias("log_offset"), F.lit(True).alias("_live"))
+        joined = join(stream, table, "key", "own", split_hot=True)
         assert len(joined.collect()) == 40_000
         joined.explain()
     finally:
