@@ -111,7 +111,7 @@ def site_country_counts(joined: DataFrame) -> DataFrame:
 def reads_by_country_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each counted read, its country's new running total."""
     reads = counted_reads(spark, data_dir, ts=True)
-    joined = reads_with_users(spark, data_dir, ["country"], reads=reads, split_hot=True).filter(F.col("country").isNotNull())
+    joined = reads_with_users(spark, data_dir, ["country"], reads=reads).filter(F.col("country").isNotNull())
     return running_totals(joined, "country").select(*RECORD_ID, "country", "total")
 
 
@@ -147,7 +147,7 @@ def unresolved_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     users = user_table(spark, data_dir, []).withColumn("_has_user", F.lit(True))
     articles = article_table(spark, data_dir, []).withColumn("_has_article", F.lit(True))
     j = lookup_join(reads, users, "user_id", "_user_key", how="left", split_hot=True).drop("_user_key")
-    j = lookup_join(j, articles, "article_id", "_article_key", how="left")
+    j = lookup_join(j, articles, "article_id", "_article_key", how="left", split_hot=True)
     has_user = F.col("_has_user").isNotNull()
     has_article = F.col("_has_article").isNotNull()
     missing = F.when(~has_user & ~has_article, "both").when(~has_user, "user").when(~has_article, "article")

@@ -2,6 +2,7 @@
 
 import functools
 import gc
+import re
 import weakref
 
 import pandas as pd
@@ -116,7 +117,7 @@ def test_a_hot_key_is_split_where_joined_rows_are_shuffled_again(spark, capsys,
 
 def test_shuffles_of_logs_begin_with_many_partitions(spark, sf_small, capsys):
     reads.reads_per_reader(spark, sf_small).explain()
-    assert ", 1000)" in capsys.readouterr().out
+    assert ", 200)" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
@@ -142,3 +143,32 @@ def test_joins_of_large_tables_do_not_sort_records(spark, sf_small, capsys, job)
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert "ShuffledHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [enrich.join_users_inner, enrich.join_users_left])
+def test_both_sides_of_a_join_of_reads_and_users_are_shuffled(spark, sf_small, capsys, job):
+    # Spark passes reads by a hash map, and splits a hot reader's, only then.
+    assert len(re.findall(r"hashpartitioning\(\w+#\d+, xxhash64\(", shuffled_plan(spark, capsys, job, sf_small))) == 2
+
+
+# Beyond 200 partitions, a task that reads a log holds all of its records before it writes them.
+@pytest.mark.parametrize(
+    "job",
+    [
+        enrich.join_users_left,
+    ],
+)
+def test_tasks_that_read_a_log_write_records_as_they_come(spark, sf_small, capsys, job):
+    partitions = re.findall(r"hashpartitioning\(.*, (\d+)\)", shuffled_plan(spark, capsys, job, sf_small))
+    assert partitions and max(map(int, partitions)) <= 200
+
+
+def shuffled_plan(spark, capsys, job, data_dir) -> str:
+    """The plan of a job whose tables are too large to broadcast."""
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(broadcast, "-1")
+    try:
+        job(spark, data_dir).explain()
+    finally:
+        spark.conf.unset(broadcast)
+    return capsys.readouterr().out
