@@ -158,6 +158,7 @@ def test_both_sides_of_a_join_of_reads_and_users_are_shuffled(spark, sf_small, c
         enrich.join_users_left,
         enrich.site_country_pairs,
         enrich.enriched_reads,
+        asof.reads_by_site_and_country_as_of,
     ],
 )
 def test_tasks_that_read_a_log_write_records_as_they_come(spark, sf_small, capsys, job):
