@@ -14,6 +14,20 @@ from collections.abc import Callable, Iterable
 BORDER = re.compile(r" (?=\S)")
 
 
+def joined_runs(pieces: list[str], most: int = 500) -> list[list[str]]:
+    """Consecutive pieces in runs that a tokenizer cuts at every piece's begin.
+
+    A piece that doesn't begin with a blank before a visible character begins a run.
+    """
+    runs: list[list[str]] = []
+    for piece in pieces:
+        if runs and len(runs[-1]) < most and BORDER.match(piece):
+            runs[-1].append(piece)
+        else:
+            runs.append([piece])
+    return runs
+
+
 class PieceMemo(dict):
     """Results per piece, computed for a whole batch's unseen pieces at once.
 

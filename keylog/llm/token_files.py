@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keylog.llm.common import chunks, documents
-from keylog.llm.pieces import PieceMemo
+from keylog.llm.pieces import PieceMemo, joined_runs
 from keylog.session import fresh_dir, shuffle_partitions
 
 # Parquet settings: format 2 pages (delta encoding beyond dictionaries), row groups of
@@ -48,12 +48,41 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        # Bytes that each token stands for: a byte-level vocabulary writes every byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.memo = PieceMemo(self.encode_pieces)
 
     def encode_pieces(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<i4").tobytes() for e in found]
+        """Each text's ids as little-endian 32-bit integers.
+
+        The library takes most of its time for each call's texts, not their words, so pieces
+        are encoded as joined runs. Their ids are then cut apart by the tokens' bytes.
+        """
+        runs = joined_runs(texts)
+        found: list[bytes] = []
+        for run, ids in zip(runs, self.ids(["".join(run) for run in runs])):
+            found += self.cut_apart(run, ids) or [i.tobytes() for i in self.ids(run)]
+        return found
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def cut_apart(self, run: list[str], ids: np.ndarray) -> list[bytes] | None:
+        """The ids of each piece of a run; None if they can't be told apart."""
+        if len(run) == 1:
+            return [ids.tobytes()]
+        text = "".join(run)
+        if any(s in text for s in self.special):
+            return None
+        ends = np.cumsum([len(piece.encode()) for piece in run])
+        reached = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+        cuts = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+            return None
+        data, at = ids.tobytes(), [0, *(4 * cuts).tolist()]
+        return [data[a:b] for a, b in zip(at[:-1], at[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [b"".join(found) for found in self.memo.look_up(texts, self.special)]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from keylog.llm.token_counts import RankMerger, token_count
-from keylog.llm.token_files import token_file_index
+from keylog.llm.token_files import Encoder, token_file_index
 from tests.llm.rows import SCHEMA, corpus, with_clashes
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -50,3 +50,16 @@ def test_token_files_round_trip(spark, library):
 
 def test_no_documents_give_no_rows(spark):
     assert token_file_index(spark.createDataFrame([], SCHEMA), FILE).count() == 0
+
+
+def test_rare_words_are_encoded_together(library, monkeypatch):
+    tokens = Encoder(FILE)
+    asked = []
+    ids = tokens.ids
+    monkeypatch.setattr(tokens, "ids", lambda texts: asked.extend(texts) or ids(texts))
+    # Made up: words that no corpus holds, odd blanks and the tokenizer's own control string.
+    texts = [" ".join(f"wörd{i}\n" for i in range(400)), "", " ", "  a b", "a\n\n b \t c", "x <|endoftext|> y", "é 漢字 😀 x  y"]
+    assert [np.frombuffer(found, "<i4").tolist() for found in tokens.encode(texts)] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts
+    ]
+    assert len(asked) < 30
