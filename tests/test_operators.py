@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 from hypothesis import HealthCheck, given, settings
@@ -101,6 +102,13 @@ def test_running_totals_cross_buckets(spark):
     assert got == expected
 
 
+def test_running_totals_keep_an_hour_of_a_key_together(spark, capsys):
+    df = spark.createDataFrame([(0, "k", T0, 0)], "topic_partition INT, key STRING, record_ts TIMESTAMP, log_offset BIGINT")
+    running_totals(df, "key").explain()
+    widths = re.findall(r"unix_micros\(record_ts#\d+\) as double\) / ([\d.E]+)", capsys.readouterr().out)
+    assert {float(w) for w in widths} == {3600e6}
+
+
 def test_interval_totals(spark):
     rows = [("a", T0 + timedelta(seconds=s)) for s in (0, 1, 4, 5, 12, 3)] + [("b", T0 + timedelta(seconds=7))]
     df = spark.createDataFrame(rows, "key STRING, record_ts TIMESTAMP")
